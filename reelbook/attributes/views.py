@@ -25,7 +25,8 @@ def attributes_wide(movies: DataFrame, attributes: DataFrame, *, keys: Sequence[
 
     The newest value has the latest ``created_at``, null being oldest, and then the highest id.
     """
-    newest = {key: f"max(IF(key_name = {literal(key)}, struct(created_at, id, key_value), NULL)).key_value" for key in keys}
+    version = "struct(created_at, id, key_value)"
+    newest = {key: f"max(IF(key_name = {literal(key)}, {version}, NULL)).key_value" for key in keys}
     tags = f"sort_array(collect_set(IF(key_name = '{TAG_KEY}', key_value, NULL)))"
     per_movie = (
         attributes.where("movie_id IS NOT NULL")

@@ -3,6 +3,7 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from reelbook.functions.sql import named
 from reelbook.ingest.deliveries import new_movies
@@ -30,7 +31,7 @@ def import_batches(
     # All pending batches are checked against the catalogue at once, so that it is read once and not once per batch.
     order = ["batch_no", "arrival_no"]
     planned = new_movies(pending.select(*order, *DELIVERED_COLUMNS), warehouse.movies.read(), order)
-    planned = materialize(planned.sortWithinPartitions("batch_no"))
+    planned = materialize(planned.withColumn("feed_name", F.lit(feed_name)).sortWithinPartitions("batch_no"))
 
     committed = []
     for batch_no in batch_numbers(pending):
@@ -47,13 +48,14 @@ def batch_numbers(arrivals: DataFrame) -> list[int]:
     return sorted(row.batch_no for row in arrivals.select("batch_no").distinct().collect())
 
 
-def batch_report(warehouse: Warehouse, arrivals: DataFrame) -> DataFrame:
+def batch_report(warehouse: Warehouse, arrivals: DataFrame, *, feed_name: str = "arrivals") -> DataFrame:
     """Reconcile a finished import: per batch the rows read, found in the table and skipped, and the table's size then.
 
-    It reads the audit column ``batch_no``, so run it before the table is next rewritten or takes another feed.
+    It reads audit columns, so run it before the table is next rewritten. The running total is over one row per batch.
     """
-    stored = warehouse.movies.read(batch_no="int")
-    found = stored.groupBy("batch_no").agg(*named(keyed="count(movie_id)", inserted="count(*)"))
+    stored = warehouse.movies.read(feed_name="string", batch_no="int")
+    own_batch = F.when(F.col("feed_name") == feed_name, F.col("batch_no")).alias("batch_no")
+    found = stored.groupBy(own_batch).agg(*named(keyed="count(movie_id)", inserted="count(*)"))
     rows_before = found.where("batch_no IS NULL").selectExpr("coalesce(sum(inserted), 0)").scalar()
     batches = arrivals.groupBy("batch_no").agg(*named(rows_read="count(*)")).join(found, "batch_no", "left").fillna(0)
     return batches.withColumn("rows_before", rows_before).selectExpr(

@@ -6,8 +6,9 @@ to six decimals, which keeps the order of floating-point sums during training ou
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.ml.feature import HashingTF, VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
+from pyspark.ml.feature import HashingTF, VectorAssembler, VectorSlicer
+from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,18 +37,10 @@ def revenue_forecast(movies: DataFrame, *, first_scored_year: int = 2020) -> Dat
 
     With nothing to learn from, a movie is expected to earn its budget.
     """
-    labelled = movies.withColumn("actual_log_revenue", F.expr("IF(revenue > 0, ln(revenue), NULL)"))
-    training, scored = _examples(
-        labelled, [*_BUDGET, *_RUNTIME], {"genres": 128, "production_companies": 256}, first_scored_year
+    examples = _examples(movies, "ln(revenue)", [*_BUDGET, *_RUNTIME], {"genres": 128, "production_companies": 256})
+    return _learn_and_score(examples, first_scored_year, "gaussian", untrained="ln(budget)").selectExpr(
+        "id", "budget", "label AS actual_log_revenue", "round(prediction, 6) AS predicted_log_revenue"
     )
-    if size := training.count():
-        learner = LinearRegression(
-            labelCol="actual_log_revenue", solver="normal", regParam=PRIOR_ROWS / size, standardization=False
-        )
-        scored = learner.fit(training).transform(scored)
-    else:
-        scored = scored.withColumn("prediction", F.ln("budget"))
-    return scored.selectExpr("id", "budget", "actual_log_revenue", "round(prediction, 6) AS predicted_log_revenue")
 
 
 def profitability_classifier(movies: DataFrame, *, first_scored_year: int = 2020) -> DataFrame:
@@ -55,30 +48,46 @@ def profitability_classifier(movies: DataFrame, *, first_scored_year: int = 2020
 
     With nothing to learn from, the chance is even.
     """
-    labelled = movies.withColumn("profitable", F.expr("IF(revenue > 0, revenue > budget, NULL)"))
-    training, scored = _examples(labelled, [*_BUDGET, *_RUNTIME, *_RECEPTION], {"genres": 128}, first_scored_year)
-    if size := training.count():
-        # Logistic regression by Newton's method, which takes a handful of passes where gradient descent takes dozens.
-        learner = GeneralizedLinearRegression(family="binomial", regParam=PRIOR_ROWS / size, maxIter=8, tol=1e-3)
-        scored = learner.fit(materialize(training.selectExpr("features", "double(profitable) AS label"))).transform(scored)
-    else:
-        scored = scored.withColumn("prediction", F.lit(0.5))
-    return scored.selectExpr("id", "profitable", "round(prediction, 6) AS probability")
-
-
-def _examples(
-    movies: DataFrame, figures: Sequence[str], lists: Mapping[str, int], first_scored_year: int
-) -> tuple[DataFrame, DataFrame]:
-    """The movies to learn from and those to score, with ``features``. ``lists`` gives each list's number of features."""
+    examples = _examples(movies, "double(revenue > budget)", [*_BUDGET, *_RUNTIME, *_RECEPTION], {"genres": 128})
+    return _learn_and_score(examples, first_scored_year, "binomial", untrained="0.5D").selectExpr(
+        "id", "label = 1 AS profitable", "round(prediction, 6) AS probability"
+    )
+
+
+def _examples(movies: DataFrame, label: str, figures: Sequence[str], lists: Mapping[str, int]) -> DataFrame:
+    """The movies with a budget, with ``features`` and, if their revenue is known, a ``label``.
+
+    ``lists`` gives the number of features that each list column is hashed into.
+    """
     numeric = {f"figure_{index}": f"double({figure})" for index, figure in enumerate(figures)}
     items = {f"{column}_items": item_set(column) for column in lists}
-    examples = movies.where("budget > 0").select("*", *named(**numeric, **items))
+    inputs = named(label=f"IF(revenue > 0, {label}, NULL)", **numeric, **items)
+    examples = movies.where("budget > 0").select("id", "budget", "release_year", *inputs)
     for column, width in lists.items():
-        hasher = HashingTF(inputCol=f"{column}_items", outputCol=f"{column}_hashed", numFeatures=width, binary=True)
+        hasher = HashingTF(inputCol=f"{column}_items", outputCol=column, numFeatures=width, binary=True)
         examples = hasher.transform(examples)
-    inputs = [*numeric, *(f"{column}_hashed" for column in lists)]
-    examples = VectorAssembler(inputCols=inputs, outputCol="features").transform(examples)
-    return (
-        examples.where(f"revenue > 0 AND release_year < {first_scored_year:d}"),
-        examples.where(f"release_year >= {first_scored_year:d}"),
+    return VectorAssembler(inputCols=[*numeric, *lists], outputCol="features").transform(examples)
+
+
+def _learn_and_score(examples: DataFrame, first_scored_year: int, family: str, untrained: str) -> DataFrame:
+    """Fit a ridge model to the earlier movies and add its ``prediction`` to the later ones.
+
+    It is solved by least squares, once or reweighted a few times, where gradient descent would take dozens of passes.
+    """
+    labelled = examples.where(f"label IS NOT NULL AND release_year < {first_scored_year:d}")
+    training = materialize(labelled.select("features", "label"))
+    scored = examples.where(f"release_year >= {first_scored_year:d}")
+    if training.isEmpty():
+        return scored.withColumn("prediction", F.expr(untrained))
+
+    # A constant feature would make the equations singular, and Spark would fall back on an inexact solver.
+    summary = training.agg(F.count("label"), F.avg("label"), Summarizer.variance(training.features))
+    size, mean, variances = summary.first()
+    varying = variances.toArray().nonzero()[0].tolist()
+    if not varying:
+        return scored.withColumn("prediction", F.lit(mean))
+    slicer = VectorSlicer(inputCol="features", outputCol="varying", indices=varying)
+    learner = GeneralizedLinearRegression(
+        family=family, featuresCol="varying", regParam=PRIOR_ROWS / size, maxIter=8, tol=1e-3
     )
+    return learner.fit(slicer.transform(training)).transform(slicer.transform(scored))

@@ -1,13 +1,17 @@
-"""A movie's main genre from its plot summary, by multinomial naive Bayes over hashed words."""
+"""A movie's main genre from its plot summary.
+
+The model is complement naive Bayes over word counts, which unlike the plain kind does not favour the common genres.
+See Rennie et al., "Tackling the poor assumptions of naive Bayes text classifiers" (2003).
+"""
 
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, RegexTokenizer
+from pyspark.ml.feature import CountVectorizer, RegexTokenizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Together these bound the model at a million weights. Rarer genres are typos and stray spellings, not worth predicting.
-PREDICTED_GENRES = 32
-WORD_FEATURES = 1 << 15
+# The model knows the commonest genres and words, which bounds it at about three million weights.
+PREDICTED_GENRES = 64
+VOCABULARY = 50_000
 
 
 def genre_from_overview(movies: DataFrame, *, first_scored_year: int = 2020) -> DataFrame:
@@ -19,9 +23,8 @@ def genre_from_overview(movies: DataFrame, *, first_scored_year: int = 2020) ->
     described = movies.where("overview != ''").selectExpr(
         "id", "overview", "release_year", "nullif(trim(substring_index(genres, ',', 1)), '') AS main_genre"
     )
-    words = RegexTokenizer(inputCol="overview", outputCol="words", pattern=r"[\p{L}\p{N}]+", gaps=False)
-    hasher = HashingTF(inputCol="words", outputCol="features", numFeatures=WORD_FEATURES, binary=True)
-    examples = hasher.transform(words.transform(described))
+    tokenizer = RegexTokenizer(inputCol="overview", outputCol="words", pattern=r"[\p{L}\p{M}\p{N}]+|\S", gaps=False)
+    examples = tokenizer.transform(described)
     is_training = f"coalesce(main_genre IS NOT NULL AND release_year < {first_scored_year:d}, false)"
     training, scored = examples.where(is_training), examples.where(f"NOT {is_training}")
 
@@ -32,7 +35,9 @@ def genre_from_overview(movies: DataFrame, *, first_scored_year: int = 2020) ->
             raise ValueError(f"no movie before {first_scored_year} has both an overview and a genre to learn from")
         return scored.selectExpr("id", "main_genre", "main_genre AS predicted_genre")
 
-    labelled = training.withColumn("label", F.array_position(F.lit(genres), F.col("main_genre")) - 1)
-    model = NaiveBayes(smoothing=0.1).fit(labelled.where("label >= 0"))
-    predicted = F.get(F.lit(genres), F.col("prediction").cast("int"))
-    return model.transform(scored).select("id", "main_genre", predicted.alias("predicted_genre"))
+    counter = CountVectorizer(inputCol="words", outputCol="features", vocabSize=VOCABULARY).fit(training)
+    names = F.split(F.lit(",".join(genres)), ",")
+    labelled = counter.transform(training).withColumn("label", F.array_position(names, F.col("main_genre")) - 1)
+    model = NaiveBayes(modelType="complement").fit(labelled.where("label >= 0"))
+    predicted = F.get(names, F.col("prediction").cast("int")).alias("predicted_genre")
+    return model.transform(counter.transform(scored)).select("id", "main_genre", predicted)

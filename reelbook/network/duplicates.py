@@ -26,4 +26,5 @@ def duplicate_movie_groups(movies: DataFrame, *, identifiers: Sequence[str] = ID
     members = connected_components(materialize(links.selectExpr("id AS a", "first_id AS b")))
     groups = members.groupBy("component").agg(*named(group_id="min(node)", group_size="count(*)"))
     grouped = lookup_join(members, measured(groups), ["component"], spread_by=["node"])
-    return movies.select("id", "movie_id", "title").join(grouped.selectExpr("node AS id", "group_id", "group_size"), "id")
+    by_id = grouped.selectExpr("node AS id", "group_id", "group_size")
+    return movies.select("id", "movie_id", "title").join(by_id, "id")

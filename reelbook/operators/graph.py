@@ -1,7 +1,9 @@
 """Connected components and PageRank on undirected graphs, as joins and aggregations."""
 
-from itertools import count
+from itertools import batched, count
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,41 +11,73 @@ from reelbook.functions.sql import named
 from reelbook.operators.joins import Salting, lookup_join
 from reelbook.operators.staging import materialize
 
-_ITERATIONS_PER_WRITE = 5
+# A task combines the edges of this many Arrow batches at a time, which by default is a million edges.
+COMBINED_BATCHES = 100
+
+_ITERATIONS_PER_WRITE = 10
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label each node of the edges ``(a, b)`` with one node of its component, giving ``(node, component)``.
 
-    The graph is contracted until no edge is left: every node merges into the neighbour, or stays itself, that comes
-    first in an order shuffled anew each time. A constant share of the nodes disappears in each step, so the steps get
-    cheaper and their number is logarithmic even for one long chain. See Bögeholz, Brand and Todor, "In-database
+    The graph is contracted until no edge is left. In each step the nodes are ranked anew at random, and each merges
+    into the first-ranked node that it is known to be connected to. A constant share of them disappears, so the steps
+    get cheaper and their number is logarithmic even for one long chain. See Bögeholz, Brand and Todor, "In-database
     connected component analysis" (2020).
     """
     merges = []
     for step in count():
-        merges.append(materialize(_merge_targets(edges, seed=step)))
-        contracted = _rename(_rename(edges, "a", merges[-1]), "b", merges[-1]).where("a != b")
-        edges = materialize(contracted.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
+        offers = _offers(edges.selectExpr("a", "b", f"xxhash64(a, {step}) AS rank_a", f"xxhash64(b, {step}) AS rank_b"))
+        merges.append(materialize(offers.groupBy("node").agg(*named(target="min_by(target, rank)"))))
+        moved = _follow(_follow(edges, "a", merges[-1]), "b", merges[-1]).where("merged_a != merged_b")
+        contracted = moved.selectExpr("least(merged_a, merged_b) AS a", "greatest(merged_a, merged_b) AS b")
+        edges = materialize(contracted.distinct())
         if edges.isEmpty():
             break
     labels = merges.pop()
     while merges:
-        labels = materialize(_rename(merges.pop(), "target", labels))
+        labels = materialize(_follow(merges.pop(), "target", labels).selectExpr("node", "merged_target AS target"))
     return labels.selectExpr("node", "target AS component")
 
 
-def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
-    earlier = f"IF(xxhash64(a, {seed}) <= xxhash64(b, {seed}), a, b)"
-    offers = edges.selectExpr(f"{earlier} AS target", "a", "b").selectExpr("explode(array(a, b)) AS node", "target")
-    return offers.groupBy("node").agg(*named(target=f"min_by(target, xxhash64(target, {seed}))"))
+def _offers(ranked_edges: DataFrame) -> DataFrame:
+    """Offer each node the first-ranked node that it reaches by the edges at hand, as ``(node, target, rank)``.
+
+    This is a step's map-side combine: a task sends one row per node instead of two per edge, and whole paths that lie
+    within its share of the edges collapse at once.
+    """
+
+    def combine(batches):
+        for chunk in batched(batches, COMBINED_BATCHES):
+            edges = pa.Table.from_batches(chunk)
+            ends = pa.concat_arrays(edges["a"].chunks + edges["b"].chunks).dictionary_encode()
+            a, b = np.split(ends.indices.to_numpy(), 2)
+            rank = np.empty(len(ends.dictionary), np.int64)
+            rank[a], rank[b] = edges["rank_a"].to_numpy(), edges["rank_b"].to_numpy()
+            by_rank = np.argsort(rank)
+            place = np.argsort(by_rank)
+
+            # Hang the later root of each edge under the earlier one and flatten, until no edge joins two trees.
+            root, a, b = np.arange(len(rank)), place[a], place[b]
+            while (a != b).any():
+                np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
+                while (root[root] != root).any():
+                    root = root[root]
+                a, b = root[a], root[b]
 
+            first = by_rank[root[place]]
+            yield pa.record_batch({"node": ends.dictionary, "target": ends.dictionary.take(first), "rank": rank[first]})
 
-def _rename(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
-    """Replace the nodes in a column by those that they were merged into, if any."""
-    targets = merges.selectExpr(f"node AS {column}", "target AS _renamed")
+    node_type = dict(ranked_edges.dtypes)["a"]
+    return ranked_edges.mapInArrow(combine, f"node {node_type}, target {node_type}, rank bigint")
+
+
+def _follow(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
+    """Add ``merged_<column>``: the node that the one in the column was merged into, or else itself."""
+    merged = f"merged_{column}"
+    targets = merges.selectExpr(f"node AS {column}", f"target AS {merged}")
     found = lookup_join(rows, targets, [column], "left", spread_by=rows.columns)
-    return found.withColumn(column, F.coalesce("_renamed", column)).drop("_renamed")
+    return found.withColumn(merged, F.coalesce(merged, column))
 
 
 def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
@@ -51,23 +85,35 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
 
     All nodes start with equal scores and are updated together, exactly ``iterations`` times. Scores sum to 1.
     """
-    arcs = materialize(edges.selectExpr("stack(2, a, b, b, a) AS (node, target)", "weight"))
-    nodes = materialize(arcs.groupBy("node").agg(*named(total_weight="sum(weight)")))
+    edges = materialize(edges)
+    ends = edges.selectExpr("explode(array(a, b)) AS node", "weight")
+    totals = ends.groupBy("node").agg(*named(total_weight="sum(weight)"))
+    # The iterations run on numbers, which are cheaper to shuffle and compare than names.
+    nodes = materialize(totals.withColumn("number", F.monotonically_increasing_id()))
     equal_share = 1 / max(nodes.count(), 1)
+    links = materialize(_links(edges, nodes))
 
     # The links are partitioned once, with hubs split up, and stay put. Only the scores move in each iteration.
-    salting = Salting(arcs, ["node"])
+    salting = Salting(links, ["number"])
     keys = salting.join_keys
-    links = salting.spread(arcs, ["target"]).join(salting.replicate(nodes), keys)
-    links = links.selectExpr(*keys, "target", "weight / total_weight AS share")
-    links = links.repartition(*keys).sortWithinPartitions(*keys).persist()
+    links = salting.spread(links, ["target"]).repartition(*keys).sortWithinPartitions(*keys).persist()
     try:
-        scores = nodes.select("node", F.lit(equal_share).alias("score"))
+        links.count()
+        scores = nodes.select("number", F.lit(equal_share).alias("score"))
         for iteration in range(1, iterations + 1):
-            inflow = links.join(salting.replicate(scores).hint("merge"), keys).groupBy(*named(node="target"))
+            inflow = links.join(salting.replicate(scores).hint("merge"), keys).groupBy(*named(number="target"))
             scores = inflow.agg(*named(score=f"{(1 - damping) * equal_share}D + {damping}D * sum(score * share)"))
             if iteration % _ITERATIONS_PER_WRITE == 0 or iteration == iterations:
                 scores = materialize(scores)
     finally:
         links.unpersist()
-    return nodes.join(scores, "node")
+    return nodes.join(scores, "number").drop("number")
+
+
+def _links(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Both directions of every edge by node number, each with the ``share`` of its source's score that it carries."""
+    for end in ("a", "b"):
+        facts = nodes.selectExpr(f"node AS {end}", f"number AS {end}_number", f"total_weight AS {end}_total")
+        edges = lookup_join(edges, facts, [end], spread_by=["a", "b"])
+    forth, back = "a_number, b_number, weight / a_total", "b_number, a_number, weight / b_total"
+    return edges.selectExpr(f"stack(2, {forth}, {back}) AS (number, target, share)")

@@ -1,10 +1,12 @@
 """The report book: the twelve standing reports, published by one job."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 
+from reelbook.functions.sql import literal, named
 from reelbook.plans.report import Report
 from reelbook.reports import breakdowns, credits, genres, inline, listings, rankings, years
-from reelbook.sources.local import from_records
 from reelbook.sources.table import publish
 from reelbook.sources.warehouse import Warehouse
 
@@ -34,9 +36,10 @@ def report_book(warehouse: Warehouse, results_folder: str) -> DataFrame:
 
     All reports see the same version of the warehouse. A rerun replaces the earlier outputs.
     """
-    tables = warehouse.movies.read(), warehouse.attributes.read()
+    tables = warehouse.read()
     contents = []
     for number, report in enumerate(BOOK, start=1):
         output = publish(report.build(*tables), f"{results_folder}/{number:02d}_{report.name}")
-        contents.append({"report_no": number, "report_name": report.name, "row_count": output.read().count()})
-    return from_records(warehouse.spark, contents, {"report_no": "int", "report_name": "string", "row_count": "bigint"})
+        entry = named(report_no=str(number), report_name=literal(report.name), row_count="count(*)")
+        contents.append(output.read().agg(*entry))
+    return reduce(DataFrame.union, contents).orderBy("report_no")

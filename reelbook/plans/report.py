@@ -7,12 +7,14 @@ from pyspark.sql import DataFrame
 
 
 class Report:
+    """Wraps any function that takes ``movies``, ``attributes`` or both, so that jobs can run all of them alike."""
+
     def __init__(self, function: Callable[..., DataFrame], **parameters: object):
         self.name = function.__name__
         self._function = function
         self._parameters = parameters
 
     def build(self, movies: DataFrame, attributes: DataFrame) -> DataFrame:
-        """The report over these tables; the attributes are passed on only if it takes them."""
-        tables = (movies, attributes) if "attributes" in signature(self._function).parameters else (movies,)
-        return self._function(*tables, **self._parameters)
+        tables = {"movies": movies, "attributes": attributes}
+        wanted = signature(self._function).parameters
+        return self._function(**{name: table for name, table in tables.items() if name in wanted}, **self._parameters)

@@ -2,11 +2,12 @@
 
 import re
 from collections import Counter
+from functools import reduce
 from importlib.resources import files
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from reelbook.sources.local import from_records
 from reelbook.sources.table import publish
 from reelbook.sources.warehouse import Warehouse
 
@@ -14,8 +15,6 @@ _COMMENT = r"--[^\n]*|/\*.*?\*/"
 _QUOTED = r"""\b[rR]'[^']*'|'(?:\\.|[^'\\])*'|"(?:\\.|[^"\\])*"|`[^`]*`"""
 _STATEMENT = re.compile(f"(?:{_COMMENT}|{_QUOTED}|[^;])+", re.DOTALL)
 
-_OUTCOME = {"statement_no": "int", "statement": "string", "output": "string", "row_count": "bigint"}
-
 
 def example_script() -> str:
     """A script to start from, which shows the idioms that catalogue questions need."""
@@ -34,17 +33,21 @@ def run_script(warehouse: Warehouse, script: str, results_folder: str, *, file_f
     Each result is published in ``<results_folder>/<output>``. A statement without one, such as ``CREATE TEMP VIEW``,
     has null for ``output`` and ``row_count``. The first statement that fails stops the script.
     """
+    statements = split_statements(script)
+    if not statements:
+        raise ValueError("the script has no statement")
     warehouse.expose()
     outcomes = []
-    for number, statement in enumerate(split_statements(script), start=1):
-        outcome = {"statement_no": number, "statement": statement}
+    for number, statement in enumerate(statements, start=1):
         result = warehouse.spark.sql(statement)
         if result.columns:
             output = f"statement_{number:03d}"
             saved = publish(result.toDF(*_distinct_names(result.columns)), f"{results_folder}/{output}", file_format)
-            outcome |= {"output": output, "row_count": saved.read().count()}
-        outcomes.append(outcome)
-    return from_records(warehouse.spark, outcomes, _OUTCOME)
+            outcome = saved.read().selectExpr(f"'{output}' AS output", "count(*) AS row_count")
+        else:
+            outcome = warehouse.spark.sql("SELECT string(NULL) AS output, bigint(NULL) AS row_count")
+        outcomes.append(outcome.select(F.lit(number).alias("statement_no"), F.lit(statement).alias("statement"), "*"))
+    return reduce(DataFrame.union, outcomes).orderBy("statement_no")
 
 
 def _distinct_names(names: list[str]) -> list[str]:

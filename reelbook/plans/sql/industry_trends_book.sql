@@ -11,7 +11,7 @@ SELECT release_year,
        count(*) FILTER (t.key_value = 'long') AS long_movies,
        count(*) FILTER (t.key_value = 'very_long') AS very_long_movies,
        round((sum(revenue - budget) * 1000)::HUGEINT // 1000000 / 10) / 100 AS total_profit_millions,
-       round(avg(revenue / budget)::DECIMAL(38, 10), 2)::DOUBLE AS avg_roi
+       round(sum(revenue * 1e12::HUGEINT // budget + 1) // count(*) // 1000000000 / 10) / 100 AS avg_roi
 FROM movies m
 LEFT JOIN movie_keyvalue r ON r.movie_id = m.movie_id AND r.key_name = 'rating_category'
 LEFT JOIN movie_keyvalue b ON b.movie_id = m.movie_id AND b.key_name = 'budget_category'

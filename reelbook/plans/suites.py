@@ -92,7 +92,7 @@ def full_report_suite(warehouse: Warehouse, results_folder: str, *, compare_stor
 
 def run_suite(warehouse: Warehouse, results_folder: str, suite: Suite, suite_id: int) -> DataFrame:
     """Time each report of a suite, append the runs to ``run_log`` and return them as read back."""
-    tables = warehouse.movies.read(), warehouse.attributes.read()
+    tables = warehouse.read()
     runs = []
     for category, reports in suite.items():
         for report in reports:
@@ -116,7 +116,7 @@ def run_suite(warehouse: Warehouse, results_folder: str, suite: Suite, suite_id:
 
 def storage_comparison_suite(warehouse: Warehouse, results_folder: str, *, suite_id: int | None = None) -> DataFrame:
     """Time three questions both ways, append the pairs with their verdicts to ``pair_log`` and return them."""
-    tables = warehouse.movies.read(), warehouse.attributes.read()
+    tables = warehouse.read()
     suite_id = suite_id or _next_id()
     pairs = []
     for question, reports in STORAGE_PAIRS.items():

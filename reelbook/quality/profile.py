@@ -1,18 +1,38 @@
-"""How well the catalogue's columns are filled."""
+"""How well the catalogue's columns are filled, and which of their values are hard to believe."""
+
+from collections.abc import Mapping
+from functools import reduce
+from itertools import batched
 
 from pyspark.sql import DataFrame
 
-from reelbook.functions.sql import named
+from reelbook.functions.sql import literal, named
 from reelbook.schemas import CATALOGUE, NUMERIC_COLUMNS
 
+IMPLAUSIBLE = {
+    "negative_amount": "budget < 0 OR revenue < 0",
+    "tiny_budget": "budget BETWEEN 1 AND 9999",
+    "rating_out_of_range": "vote_average NOT BETWEEN 0 AND 10",
+    "rating_without_votes": "vote_average > 0 AND vote_count = 0",
+    "runtime_out_of_range": "runtime NOT BETWEEN 0 AND 600",
+    "year_differs_from_date": "release_year != year(release_date)",
+    "revenue_before_release": "revenue > 0 AND status != 'Released'",
+}
+
+# The code that Spark generates for all 44 columns at once is too long for the JVM to compile.
+_COLUMNS_PER_SCAN = 15
+
 
 def column_fill_report(movies: DataFrame) -> DataFrame:
     """Per catalogue column, the rows that are null, blank or zero, and the share that is none of these.
 
-    An import fills a column that its export lacks with nulls and goes on; this is how to notice. It is one scan.
+    An import fills a column that its export lacks with nulls and goes on; this is how to notice.
     """
-    profiles = ", ".join(_profile(column, kind) for column, kind in CATALOGUE.items())
-    counts = movies.agg(*named(profiles=f"array({profiles})")).selectExpr("inline(profiles)")
+    scans = [
+        movies.agg(*named(profiles=f"array({', '.join(_profile(*column) for column in columns)})"))
+        for columns in batched(CATALOGUE.items(), _COLUMNS_PER_SCAN)
+    ]
+    counts = reduce(DataFrame.union, scans).selectExpr("inline(profiles)")
     filled_share = "try_divide(total_rows - null_rows - blank_rows - zero_rows, total_rows)"
     return counts.select("*", *named(filled_share=filled_share))
 
@@ -24,3 +44,9 @@ def _profile(column: str, kind: str) -> str:
         f"struct('{column}' AS column_name, count(*) AS total_rows, count(*) - count({column}) AS null_rows, "
         f"{blank} AS blank_rows, {zero} AS zero_rows)"
     )
+
+
+def implausible_figures(movies: DataFrame, *, rules: Mapping[str, str] = IMPLAUSIBLE) -> DataFrame:
+    """One row per movie and rule that it trips. Such figures fit their types, so imports let them into the reports."""
+    tripped = ", ".join(f"IF({condition}, {literal(rule)}, NULL)" for rule, condition in rules.items())
+    return movies.selectExpr("id", "movie_id", "title", f"explode(array({tripped})) AS rule").where("rule IS NOT NULL")

@@ -22,3 +22,7 @@ def check_attribute_references(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def column_fill_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.column_fill_report(read_table(spark, data_dir, "movies"))
+
+
+def implausible_figures(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.implausible_figures(read_table(spark, data_dir, "movies"))

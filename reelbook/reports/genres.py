@@ -67,7 +67,8 @@ def genre_rating_report(
 
 def _by_genre(movies: DataFrame, attributes: DataFrame, figures: Mapping[str, str], min_movies: int) -> DataFrame:
     """Aggregate over every item of ``genres``, empty and repeated ones too, and every stored rating label."""
-    weighted = with_label_weights(movies.where("genres != ''"), attributes, {RATING_KEY: ("excellent", "good", "average")})
+    counted = {RATING_KEY: ("excellent", "good", "average")}
+    weighted = with_label_weights(movies.where("genres != ''"), attributes, counted)
     genres = explode_items(weighted, "genres", "genre").groupBy("genre").agg(*named(**figures))
     return genres.where(f"total_movies >= {min_movies:d}")
 

@@ -9,6 +9,7 @@ from reelbook.functions.labels import BUDGET_KEY, RATING_KEY, RUNTIME_KEY
 from reelbook.functions.money import FINANCES_KNOWN, PROFIT, PROFITABILITY
 from reelbook.functions.sql import literals, named
 from reelbook.operators.joins import lookup_join
+from reelbook.operators.staging import is_small, materialize
 from reelbook.reports.rankings import descending, leaders, rated_above
 
 
@@ -71,6 +72,8 @@ def _labelled_leaders(movies: DataFrame, attributes: DataFrame, keys: Sequence[s
     ``limit`` labels per key. The attribute table is therefore only filtered, by at most ``limit`` ids.
     """
     best = leaders(movies, [by], limit)
+    if not (is_small(movies) and is_small(attributes)):
+        best = materialize(best)
     labels = attributes.where(f"key_name IN ({literals(keys)})").join(best.select("movie_id"), "movie_id", "left_semi")
     place = F.row_number().over(Window.partitionBy("movie_id", "key_name").orderBy(F.asc_nulls_last("key_value")))
     first_labels = labels.withColumn("place", place).where(f"place <= {limit:d}")

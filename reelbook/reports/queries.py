@@ -140,3 +140,7 @@ def approx_cast_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def frequent_cast_members(spark: SparkSession, data_dir: str) -> DataFrame:
     return cast.frequent_cast_members(read_table(spark, data_dir, "movies"))
+
+
+def weighted_top_rated(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rankings.weighted_top_rated(read_table(spark, data_dir, "movies"))

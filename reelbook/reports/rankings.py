@@ -6,7 +6,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelbook.functions.exact import rounded_ratio
+from reelbook.functions.exact import rounded_mean, rounded_ratio
 from reelbook.functions.money import PROFIT, SUCCESS_CATEGORY
 from reelbook.functions.sql import named
 
@@ -93,3 +93,18 @@ def financial_ranking(movies: DataFrame, *, budget_above: int = 1_000_000, limit
         "release_year",
         f"{SUCCESS_CATEGORY} AS success_category",
     )
+
+
+def weighted_top_rated(movies: DataFrame, *, prior_votes: int = 100, limit: int = 50) -> DataFrame:
+    """The best-rated movies once few votes count for little; ``top_rated`` is led by perfect scores from one voter.
+
+    ``weighted_rating`` is the mean of a movie's own votes and ``prior_votes`` more at the mean rating of all voted-on
+    movies. That mean and the result are each rounded to two decimals. The most voted come first among equals.
+    """
+    voted = movies.where("vote_count > 0 AND vote_average IS NOT NULL")
+    typical = voted.agg(F.expr(f"CAST({rounded_mean('vote_average')} AS DECIMAL(4,2))")).scalar()
+    weighted = rounded_ratio(f"vote_average * vote_count + typical * {prior_votes:d}", f"vote_count + {prior_votes:d}L")
+    listed = voted.withColumn("typical", typical).select(
+        "id", "movie_id", "title", "vote_average", "vote_count", *named(weighted_rating=weighted)
+    )
+    return leaders(listed, ["weighted_rating", "vote_count"], limit)

@@ -10,8 +10,9 @@ from reelbook.operators.quantiles import exact_quantiles
 from reelbook.operators.staging import measured
 
 # Aggregates over rows of (category, mean_time). The first name wins a tie.
-FASTEST_CATEGORY = "min_by(struct(category, mean_time), struct(mean_time, category)) FILTER (WHERE category IS NOT NULL)"
-SLOWEST_CATEGORY = "min_by(struct(category, mean_time), struct(-mean_time, category)) FILTER (WHERE category IS NOT NULL)"
+_FIRST_CATEGORY_BY = "min_by(struct(category, mean_time), struct({}, category)) FILTER (WHERE category IS NOT NULL)"
+FASTEST_CATEGORY = _FIRST_CATEGORY_BY.format("mean_time")
+SLOWEST_CATEGORY = _FIRST_CATEGORY_BY.format("-mean_time")
 
 FENCE_FACTOR = 1.5
 
@@ -49,9 +50,12 @@ def category_extremes(runs: DataFrame) -> DataFrame:
 
 def category_shares(runs: DataFrame) -> DataFrame:
     """Each category's runs and total time, also as percentages of those of all categories."""
-    categories = _categorised(runs).groupBy("category").agg(*named(run_count="count(*)", total_time="sum(execution_time)"))
+    totals = named(run_count="count(*)", total_time="sum(execution_time)")
+    categories = _categorised(runs).groupBy("category").agg(*totals)
     overall = categories.agg(F.expr("struct(sum(run_count) AS runs, sum(total_time) AS time)")).scalar()
-    shares = named(run_percent="run_count / overall.runs * 100", time_percent="try_divide(total_time, overall.time) * 100")
+    shares = named(
+        run_percent="run_count / overall.runs * 100", time_percent="try_divide(total_time, overall.time) * 100"
+    )
     return categories.withColumn("overall", overall).select("category", "run_count", "total_time", *shares)
 
 
@@ -76,7 +80,8 @@ def category_distribution(runs: DataFrame) -> DataFrame:
 def run_ordinals(runs: DataFrame) -> DataFrame:
     """Number the runs of each category from 0 in log order, across all suites."""
     listed = _categorised(runs).select("category", "seq", "test_name", "execution_time")
-    return with_ordinal(listed, ["category"], ["seq"]).select("category", "ordinal", "seq", "test_name", "execution_time")
+    numbered = with_ordinal(listed, ["category"], ["seq"])
+    return numbered.select("category", "ordinal", "seq", "test_name", "execution_time")
 
 
 def time_matrix(runs: DataFrame) -> DataFrame:

@@ -30,7 +30,8 @@ def read_exported_runs(export: Table) -> DataFrame:
 def read_result_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The files under a folder in the shape that ``load_result_files`` takes. The id is a hash of the path."""
     files = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
-    return files.select(*named(file_id="xxhash64(_metadata.file_path)", file_name="_metadata.file_path", file_text="value"))
+    path = "_metadata.file_path"
+    return files.select(*named(file_id=f"xxhash64({path})", file_name=path, file_text="value"))
 
 
 def load_result_files(files: DataFrame, folder: str) -> DataFrame:
@@ -50,6 +51,7 @@ def load_result_files(files: DataFrame, folder: str) -> DataFrame:
 
     spark = files.sparkSession
     Table(spark, f"{folder}/unsound_files").append(checked.where("runs IS NULL").drop("runs"))
+    is_local_time = full_match("run.timestamp", _LOCAL_TIME)
     typed = checked.selectExpr("file_id", "posexplode(runs) AS (position, run)").select(
         "file_id",
         *named(
@@ -58,7 +60,7 @@ def load_result_files(files: DataFrame, folder: str) -> DataFrame:
             test_name="run.test_name",
             execution_time="try_cast(run.execution_time AS DOUBLE)",
             row_count="try_cast(run.row_count AS BIGINT)",
-            finished_at=f"try_cast(IF({full_match('run.timestamp', _LOCAL_TIME)}, run.timestamp, NULL) AS TIMESTAMP_NTZ)",
+            finished_at=f"try_cast(IF({is_local_time}, run.timestamp, NULL) AS TIMESTAMP_NTZ)",
         ),
     )
     return Table(spark, f"{folder}/runs").append(typed)

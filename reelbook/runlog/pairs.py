@@ -1,6 +1,7 @@
 """Paired runs: one question timed with stored labels ("Key-Value") and with inline labels ("Traditional")."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from reelbook.functions.sql import named
 
@@ -11,13 +12,9 @@ KV_WON = f"{DECIDED} AND kv_time < traditional_time"
 
 def compare_pairs(pairs: DataFrame) -> DataFrame:
     """Add each pair's ``winner`` and the percentage of the slower time that it saved. A tie goes to inline labels."""
-    return pairs.select(
-        "*",
-        *named(
-            winner=f"CASE WHEN {KV_WON} THEN 'Key-Value' WHEN {DECIDED} THEN 'Traditional' END",
-            improvement=f"IF({DECIDED}, abs(kv_time - traditional_time) / greatest(kv_time, traditional_time) * 100, NULL)",
-        ),
-    )
+    winner = f"CASE WHEN {KV_WON} THEN 'Key-Value' WHEN {DECIDED} THEN 'Traditional' END"
+    saved = "abs(kv_time - traditional_time) / greatest(kv_time, traditional_time) * 100"
+    return pairs.withColumns({"winner": F.expr(winner), "improvement": F.expr(f"IF({DECIDED}, {saved}, NULL)")})
 
 
 def win_tally(pairs: DataFrame) -> DataFrame:
@@ -33,3 +30,21 @@ def win_tally(pairs: DataFrame) -> DataFrame:
     )
     outcome = named(kv_percent=kv_percent, traditional_percent=f"100 - {kv_percent}", verdict=verdict)
     return pairs.agg(*counts).select("*", *outcome)
+
+
+def fair_win_tally(pairs: DataFrame) -> DataFrame:
+    """Per question, the tally of only those pairs in which both sides were timed and both returned rows.
+
+    A lookup that matches nothing can be fast or slow for reasons of its own, and ``win_tally`` counts it all the same.
+    ``kv_time_ratio`` is the geometric mean of the stored labels' time over the inline labels' time.
+    """
+    fair = f"{DECIDED} AND kv_time > 0 AND kv_rows > 0 AND traditional_rows > 0"
+    return pairs.groupBy("test_name").agg(
+        *named(
+            total_pairs="count(*)",
+            empty_kv_results="count_if(kv_rows = 0)",
+            fair_pairs=f"count_if({fair})",
+            kv_wins=f"count_if({fair} AND {KV_WON})",
+            kv_time_ratio=f"exp(avg(IF({fair}, ln(kv_time) - ln(traditional_time), NULL)))",
+        )
+    )

@@ -73,3 +73,7 @@ def export_runs_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_result_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return json_logs.load_result_files(read_table(spark, data_dir, "result_files"), scratch_folder(spark, "results"))
+
+
+def fair_win_tally(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pairs.fair_win_tally(read_table(spark, data_dir, "paired_runs"))

@@ -33,7 +33,8 @@ def run_totals(runs: DataFrame) -> DataFrame:
 def run_extremes(runs: DataFrame) -> DataFrame:
     """The fastest and the slowest run, whole."""
     both = runs.agg(*named(fastest=fastest("struct(*)"), slowest=slowest("struct(*)"))).where("fastest IS NOT NULL")
-    return both.selectExpr("stack(2, 'fastest', fastest, 'slowest', slowest) AS (extreme, run)").select("extreme", "run.*")
+    extremes = both.selectExpr("stack(2, 'fastest', fastest, 'slowest', slowest) AS (extreme, run)")
+    return extremes.select("extreme", "run.*")
 
 
 def time_trend(runs: DataFrame) -> DataFrame:
@@ -56,8 +57,11 @@ def daily_slowdowns(runs: DataFrame, *, days: int = 7, factor: float = 2.0) -> D
     daily = runs.groupBy("test_name", *named(run_date="CAST(finished_at AS DATE)")).agg(
         *named(run_count="count(*)", total_time="sum(execution_time)")
     )
-    before = f"OVER (PARTITION BY test_name ORDER BY unix_date(run_date) RANGE BETWEEN {days:d} PRECEDING AND 1 PRECEDING)"
-    means = named(mean_time="total_time / run_count", baseline_time=f"sum(total_time) {before} / sum(run_count) {before}")
+    before = f"""OVER (PARTITION BY test_name ORDER BY unix_date(run_date)
+                       RANGE BETWEEN {days:d} PRECEDING AND 1 PRECEDING)"""
+    means = named(
+        mean_time="total_time / run_count", baseline_time=f"sum(total_time) {before} / sum(run_count) {before}"
+    )
     return (
         daily.select("test_name", "run_date", "run_count", *means)
         .withColumn("slowdown", F.expr("IF(baseline_time > 0, mean_time / baseline_time, NULL)"))

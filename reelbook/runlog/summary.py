@@ -8,7 +8,7 @@ from reelbook.operators.staging import measured
 from reelbook.runlog.categories import FASTEST_CATEGORY, SLOWEST_CATEGORY, four_decimals
 from reelbook.runlog.pairs import KV_WON, compare_pairs
 from reelbook.runlog.runs import fastest, slowest
-from reelbook.sources.table import publish
+from reelbook.sources.table import Table, publish
 
 # About 50 MB of JSON in one line.
 MAX_EMBEDDED_PAIRS = 250_000
@@ -29,10 +29,11 @@ def write_suite_summaries(runs: DataFrame, pairs: DataFrame, folder: str) -> Dat
     tallies = measured(pairs.groupBy("suite_id").agg(*named(comparisons="count(*)", kv_wins=f"count_if({KV_WON})")))
     embedded = compare_pairs(pairs)
     too_long = tallies.where(f"comparisons > {MAX_EMBEDDED_PAIRS}").select("suite_id")
-    if not too_long.isEmpty():
+    apart = Table(pairs.sparkSession, f"{folder}/long_comparisons")
+    if apart.exists or not too_long.isEmpty():
         too_long = measured(too_long)
-        apart = lookup_join(embedded, too_long, ["suite_id"], "left_semi", spread_by=["pair_id"])
-        publish(apart, f"{folder}/long_comparisons", "json")
+        listed_apart = lookup_join(embedded, too_long, ["suite_id"], "left_semi", spread_by=["pair_id"])
+        apart.replace(listed_apart, file_format="json")
         embedded = lookup_join(embedded, too_long, ["suite_id"], "left_anti", spread_by=["pair_id"])
     lists = embedded.groupBy("suite_id").agg(*named(listed=f"sort_array(collect_list({_PAIR}))"))
 
@@ -43,7 +44,9 @@ def write_suite_summaries(runs: DataFrame, pairs: DataFrame, folder: str) -> Dat
         "suite_id",
         "summary",
         "category_analysis",
-        *named(verdict=verdict, comparison_results="IF(comparisons IS NULL, array(), listed)", timestamp="localtimestamp()"),
+        *named(
+            verdict=verdict, comparison_results="IF(comparisons IS NULL, array(), listed)", timestamp="localtimestamp()"
+        ),
     )
     return publish(documents, f"{folder}/documents", "json").read()
 

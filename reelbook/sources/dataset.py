@@ -9,9 +9,14 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def read_as(spark: SparkSession, location: str, name: str) -> DataFrame:
+    """Read Parquet files with the declared schema of a table."""
+    return spark.read.schema(ddl(TABLES[name])).parquet(location)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one table with its declared schema."""
-    return spark.read.schema(ddl(TABLES[name])).parquet(table_path(data_dir, name))
+    """Read one table of a dataset."""
+    return read_as(spark, table_path(data_dir, name), name)
 
 
 def read_catalogue(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -39,6 +39,10 @@ class Load:
     folder: str
     partitioned: bool = False
 
+    @property
+    def borrowed(self) -> bool:
+        return "/" in self.folder
+
 
 class Table:
     """A table as of its latest commit when it was opened, plus the commits made through this object.
@@ -72,8 +76,14 @@ class Table:
 
     def folders(self, loads: Sequence[Load] | None = None) -> list[str]:
         """Locations of the given loads, by default of those that make up the table now."""
-        names = [load.folder for load in (self.loads if loads is None else loads)]
-        return [name if "/" in name else f"{self.location}/{name}" for name in names]
+        chosen = self.loads if loads is None else loads
+        return [load.folder if load.borrowed else f"{self.location}/{load.folder}" for load in chosen]
+
+    def superseded_folders(self) -> list[str]:
+        """The table's own loads that later commits have replaced, for a retention policy to remove in its own time."""
+        states = (json.loads(self._commits.read_text(_commit_name(version))) for version in range(1, self.version))
+        once_listed = {Load(**load) for state in states for load in state["loads"]}
+        return sorted(self.folders([load for load in once_listed - set(self.loads) if not load.borrowed]))
 
     def require(self) -> None:
         if not self.exists:
@@ -84,7 +94,7 @@ class Table:
         self.require()
         file_format = self._state["format"]
         reader = self.spark.read.schema(self._state["schema"]).options(**FORMAT_OPTIONS[file_format])
-        return reader.format(file_format).load(self.folders(loads))
+        return reader.format(file_format).load(self.folders(loads), recursiveFileLookup=True)
 
     def append(self, rows: DataFrame, marks: Marks | None = None, file_format: str = "parquet") -> DataFrame:
         """Add the rows, creating the table if need be, and return them as stored."""
@@ -114,13 +124,17 @@ class Table:
             "marks": {**self.marks, **(marks or {})},
         }
         try:
-            self._commits.create_text(f"{self.version + 1:010d}.json", json.dumps(state, indent=2))
+            self._commits.create_text(_commit_name(self.version + 1), json.dumps(state, indent=2))
         except FileExistsError as taken:
             raise ConcurrentWriteError(f"{self.location} has changed; run the job again") from taken
         self.version += 1
         self._state = state
 
 
+def _commit_name(version: int) -> str:
+    return f"{version:010d}.json"
+
+
 def publish(rows: DataFrame, location: str, file_format: str = "parquet") -> Table:
     """Write a result to its folder in place of the earlier one, which stays current if the write fails."""
     table = Table(rows.sparkSession, location)

@@ -174,6 +174,10 @@ class Warehouse:
             table.create()
         return self
 
+    def read(self) -> tuple[DataFrame, DataFrame]:
+        """The movies and their attributes."""
+        return self.movies.read(), self.attributes.read()
+
     def expose(self) -> None:
         """Make the two tables, as they are now, readable by name in this session."""
         for name, table in self.tables.items():

@@ -69,7 +69,8 @@ def update_yearly_totals(location: str, arrivals: DataFrame, marks: Marks) -> No
         touched = candidates.select("movie_id").distinct()
         earlier = lookup_join(versions.storage.read(), touched, ["movie_id"], "left_semi")
         candidates = candidates.union(earlier.selectExpr("movie_id", "version", "true"))
-    compared = candidates.groupBy("movie_id").agg(*named(version="max(version)", ousted="max(IF(stored, version, NULL))"))
+    newest = named(version="max(version)", ousted="max(IF(stored, version, NULL))")
+    compared = candidates.groupBy("movie_id").agg(*newest)
     revised = materialize(compared.where("version IS DISTINCT FROM ousted"))
 
     if not totals.has_reached(marks):
@@ -91,10 +92,13 @@ def _add_changes(totals: Table, changes: DataFrame) -> DataFrame:
     sums = changes.where(FINANCES_KNOWN).groupBy("release_year").agg(*named(**figures))
     if not totals.exists:
         return sums
-    return sums.unionByName(totals.read()).groupBy("release_year").agg(*named(**{name: f"sum({name})" for name in figures}))
+    added = named(**{name: f"sum({name})" for name in figures})
+    return sums.unionByName(totals.read()).groupBy("release_year").agg(*added)
 
 
-def read_yearly_totals(spark: SparkSession, location: str, *, first_year: int = 2000, last_year: int = 2023) -> DataFrame:
+def read_yearly_totals(
+    spark: SparkSession, location: str, *, first_year: int = 2000, last_year: int = 2023
+) -> DataFrame:
     """The current totals of the movies with known finances, for the years that have any."""
     totals = Table(spark, f"{location}/totals").read()
     return totals.where(f"movies > 0 AND release_year BETWEEN {first_year:d} AND {last_year:d}").selectExpr(

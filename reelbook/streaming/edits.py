@@ -27,7 +27,9 @@ def _current_values(spark: SparkSession, location: str) -> UpsertTable:
     return UpsertTable(spark, location, ["movie_id", "key_name"], ["edit_count"])
 
 
-def start_latest_attributes(spark: SparkSession, inbox: str, location: str, *, every: str | None = None) -> StreamingQuery:
+def start_latest_attributes(
+    spark: SparkSession, inbox: str, location: str, *, every: str | None = None
+) -> StreamingQuery:
     """Keep the current value of each movie and key at ``location``: the latest edit's, then the highest entry's."""
     latest = (
         _usable_entries(spark, inbox)
@@ -97,4 +99,5 @@ def add_to_trends(trends: Table, entries: DataFrame, movies: DataFrame, marks: M
 
 def read_attribute_trends(spark: SparkSession, location: str) -> DataFrame:
     """The current counts, with the mean rating of the movies behind them."""
-    return Table(spark, location).read().select(*_CELL, "entry_count", *named(avg_rating=rounded_ratio("ratings", "rated")))
+    avg_rating = named(avg_rating=rounded_ratio("ratings", "rated"))
+    return Table(spark, location).read().select(*_CELL, "entry_count", *avg_rating)

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -23,8 +24,17 @@ def read_inbox(spark: SparkSession, inbox: str, table: str, *, in_order: bool =
 
 
 def without_copies(stream: DataFrame, id_column: str) -> DataFrame:
-    """Each id's first row only, however long ago that came. The ids are kept in the state store."""
-    return stream.dropDuplicates([id_column])
+    """Each id's first row only, however long ago that came. The ids are kept in the state store.
+
+    In a stream ``dropDuplicates`` does not combine before its shuffle, so a flood of copies is first thinned out in
+    the tasks that read it.
+    """
+
+    def thin_out(batches):
+        for batch in batches:
+            yield batch.take(np.unique(batch[id_column], return_index=True)[1])
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([id_column])
 
 
 def start(

@@ -20,7 +20,9 @@ def _hours(spark: SparkSession, location: str) -> UpsertTable:
     return UpsertTable(spark, location, ["hour_start", "category"], ["run_count"])
 
 
-def start_hourly_run_stats(spark: SparkSession, inbox: str, location: str, *, every: str | None = None) -> StreamingQuery:
+def start_hourly_run_stats(
+    spark: SparkSession, inbox: str, location: str, *, every: str | None = None
+) -> StreamingQuery:
     """Keep statistics per clock hour and category at ``location``. A late run corrects its hour, however old."""
     figures = {
         "run_count": "count(*)",
@@ -49,7 +51,13 @@ def read_hourly_run_stats(spark: SparkSession, location: str) -> DataFrame:
 
 
 def start_slow_run_alerts(
-    spark: SparkSession, inbox: str, location: str, *, baseline_runs: int = 5, factor: float = 3.0, every: str | None = None
+    spark: SparkSession,
+    inbox: str,
+    location: str,
+    *,
+    baseline_runs: int = 5,
+    factor: float = 3.0,
+    every: str | None = None,
 ) -> StreamingQuery:
     """Append an alert at ``location`` for each run slower than ``factor`` times the mean of its report's last runs.
 
@@ -87,7 +95,8 @@ def _with_baseline(numbered: DataFrame, baseline_runs: int) -> DataFrame:
     size = max(RUNS_PER_BLOCK, baseline_runs)
     home = f"age DIV {size}"
     blocks = f"explode(IF(age % {size} < {baseline_runs:d}, array({home}, {home} - 1), array({home})))"
-    before = f"OVER (PARTITION BY test_name, block ORDER BY age ROWS BETWEEN 1 FOLLOWING AND {baseline_runs:d} FOLLOWING)"
+    before = f"""OVER (PARTITION BY test_name, block ORDER BY age
+                       ROWS BETWEEN 1 FOLLOWING AND {baseline_runs:d} FOLLOWING)"""
     baseline = f"IF(count(*) {before} = {baseline_runs:d}, avg(execution_time) {before}, NULL)"
     compared = numbered.withColumn("block", F.expr(blocks)).withColumn("baseline_time", F.expr(baseline))
     return compared.where(f"block = {home}").select(*_RUN, "baseline_time")

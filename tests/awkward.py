@@ -30,23 +30,42 @@ OTHER_ATTRIBUTES = {
     **{name: ["x"] for name in ("Rating_Category", "rating_category ", "", "a/b=%20", "clé", "k" * 300)},
     "__HIVE_DEFAULT_PARTITION__": ["x"],
 }
-GOOD_NUMBERS = ["7", "7.95", " 8 ", "+6.", ".5", "-2.5", "90.5", "99.94", "1.2e+01", "25E-1", "0e50", "-INF", "NA", "", None]
-BAD_NUMBERS = ["7,5", "1_000", "1.5d", " ", "0x1F", "8\n", "\t8", "1e", ".", " NA", "1e30", "9223372036854775808", "99.95"]
+ABSENT = ["-INF", "NA", "", None]
+GOOD_NUMBERS = ["7", "7.95", " 8 ", "+6.", ".5", "-2.5", "90.5", "99.94", "1.2e+01", "25E-1", "0e50", *ABSENT]
+BAD_NUMBERS = ["7,5", "1_000", "1.5d", " ", "0x1F", "8\n", "\t8", "1e", ".", " NA", "1e30", str(LARGEST + 1), "99.95"]
 CELLS = {
     "release_date": ["2020-02-29", "2021-02-29", "1999-12-31T23:59", "1999-12-31 \nlater", "1999-12-311", "2020", "NA"],
     "adult": ["true", "TRUE", " true", "yes", "1", "", None],
-    "title": ["Infinity", "NA", " NA", " ", 'Say "when"', '"', "a,b", "two\nlines", "gap\n\nhere", "\\", "\U0001f3ac" * 1001],
+    "title": [
+        "Infinity",
+        "NA",
+        " NA",
+        " ",
+        'Say "when"',
+        '"',
+        "a,b",
+        "two\nlines",
+        "gap\n\nhere",
+        "\\",
+        "\U0001f3ac" * 1001,
+    ],
 }
 
 
 def awkward_tables(seed=1):
     random = Random(seed)
     feed = [{**_attribute(random), "entry_id": 3 * n - 50, "edited_at": _moment(random)} for n in range(300)]
+    for entry in feed[10:30]:
+        entry["key_name"] = None
     runs = [_run(random, seq) for seq in range(-40, 1200, 4)]
     tables = {
         "movies": [{**_movie(random), "id": 2 * n - 9} for n in range(400)],
         "movie_keyvalue": [
-            {**_attribute(random), "id": 3 * n, "created_at": random.choice([None, _moment(random)])} for n in range(700)
+            {
+                **_attribute(random),
+                "id": 3 * n,
+                "created_at": random.choice([None, _moment(random)]),
+            } for n in range(700)
         ],
         "movie_arrivals": [_arrival(random, 10 * n - 30) for n in range(200)],
         "attribute_feed": feed + random.sample(feed, 30) + [feed[5]] * 150,
@@ -67,12 +86,15 @@ def _movie_id(random, highest=120):
 
 def _moment(random):
     """Around the hour that New York skips in spring."""
-    return datetime(2025, 3, 9, 2) + timedelta(days=random.choice([-9, -7, -1, 0, 0, 1]), minutes=30 * random.randint(-2, 2))
+    return datetime(2025, 3, 9, 2) + timedelta(
+        days=random.choice([-9, -7, -1, 0, 0, 1]), minutes=30 * random.randint(-2, 2)
+    )
 
 
 def _list(random, names, longest):
-    items = random.choices([*names, names[0], names[0].lower(), "", f"\t{names[1]}", f"{names[1]} "], k=longest)
-    return random.choice([None, "", " ", *[random.choice([",", ", ", " , "]).join(items[: random.randint(1, longest)])] * 12])
+    items = random.choices([*names, names[0], names[0].lower(), "", f"\t{names[1]}", f"{names[1]}\u00a0"], k=longest)
+    text = random.choice([",", ", ", " , "]).join(items[: random.randint(1, longest)])
+    return random.choice([None, "", " ", *[text] * 12])
 
 
 def _movie(random):
@@ -87,7 +109,9 @@ def _movie(random):
         "vote_count": random.choice([None, 0, 5, 5, -1, 2**31 - 1]),
         "popularity": random.choice([None, Decimal(0), Decimal("0.005"), Decimal("9999999.999")]),
         "release_date": random.choice([None, date(2020, 1, 1), date(2099, 11, 18), date(1500, 3, 1)]),
-        "release_year": random.choice([None, -5, 1999, 2000, 2010, 2015, 2018, 2020, 2020, 2020, 2023, 2024, 2**31 - 1]),
+        "release_year": random.choice(
+            [None, -5, 1999, 2000, 2010, 2015, 2018, 2020, 2020, 2020, 2023, 2024, 2**31 - 1]
+        ),
         "budget": random.choice(amounts),
         "revenue": random.choice(amounts),
         "runtime": random.choice([None, 0, -3, 59, 60, 90, 120, 180, 181, 2**31 - 1]),
@@ -99,14 +123,22 @@ def _movie(random):
         "music_composer": random.choice([None, *people[-3:]]),
         "imdb_id": random.choice([None, "", str(random.randrange(900))]),
         "tmdb_id": random.choice([None, "", str(random.randrange(900))]),
-        **{star: random.choice([None, " ", " Actor 0 ", f"Extra {random.randrange(99)}", *people]) for star in STAR_COLUMNS},
+        **{
+            star: random.choice([None, " ", " Actor 0 ", f"Extra {random.randrange(99)}", *people])
+            for star in STAR_COLUMNS
+        },
     }
 
 
 def _arrival(random, arrival_no):
     movie = {**_movie(random), "movie_id": random.choice([500, _movie_id(random, 300), _movie_id(random, 300)])}
     delivered = {name: movie.get(name) for name in DELIVERED_COLUMNS}
-    return {**delivered, "arrival_no": arrival_no, "batch_no": random.choice([-1, 0, 5]), "exported_at": _moment(random)}
+    return {
+        **delivered,
+        "arrival_no": arrival_no,
+        "batch_no": random.choice([-1, 0, 5]),
+        "exported_at": _moment(random),
+    }
 
 
 def _attribute(random):
@@ -122,7 +154,11 @@ def _attribute(random):
 
 def _cell(random, column):
     if column in NUMERIC_COLUMNS:
-        plausible = {"movie_id": str(random.randrange(100, 160)), "release_year": "2020.0", "budget": "5e7"}.get(column, "7")
+        plausible = {
+            "movie_id": str(random.randrange(100, 160)),
+            "release_year": "2020.0",
+            "budget": "5e7",
+        }.get(column, "7")
         return random.choice(BAD_NUMBERS if random.random() < 0.04 else [*GOOD_NUMBERS, *[plausible] * 25])
     return random.choice(CELLS.get(column, ["text", " padded ", "null", "", None]))
 
@@ -130,9 +166,27 @@ def _cell(random, column):
 def _archive(random):
     """Exports whose records interleave, under names that need escaping."""
     layouts = {
-        "z.csv": {"": "movie_id", "title": "title", "budget": "budget", "revenue": "revenue", "Release Year": "release_year"},
-        "a b+c%20/é.csv.3": {"adult": "adult", "x,\ny": "note", "": "note", "Unnamed: 0": "movie_id", "movie_id": "title"},
-        "_keyless": {"title": "title", "Title": "title", "id": "tmdb_id", "vote_average": "vote_average", "runtime": "runtime"},
+        "z.csv": {
+            "": "movie_id",
+            "title": "title",
+            "budget": "budget",
+            "revenue": "revenue",
+            "Release Year": "release_year",
+        },
+        "a b+c%20/é.csv.3": {
+            "adult": "adult",
+            "x,\ny": "note",
+            "": "note",
+            "Unnamed: 0": "movie_id",
+            "movie_id": "title",
+        },
+        "_keyless": {
+            "title": "title",
+            "Title": "title",
+            "id": "tmdb_id",
+            "vote_average": "vote_average",
+            "runtime": "runtime",
+        },
         "": {"title": "title"},
     }
     records = [(name, _csv_record(list(layout))) for name, layout in layouts.items()]
@@ -166,13 +220,28 @@ def _run(random, seq):
 
 def _pair(random, pair_id):
     times = {"kv_time": _time(random), "traditional_time": _time(random)}
-    return {"pair_id": pair_id, "suite_id": random.choice([1, 2, 99]), "test_name": "t", "kv_rows": 0, "traditional_rows": 5, **times}
+    return {
+        "pair_id": pair_id,
+        "suite_id": random.choice([1, 2, 99]),
+        "test_name": "t",
+        "kv_rows": 0,
+        "traditional_rows": 5,
+        **times,
+    }
 
 
 def _logs():
-    run = {"category": "Simple", "test_name": "é", "execution_time": 1e-7, "row_count": 3, "timestamp": "2025-03-09T02:30:00"}
+    run = {
+        "category": "Simple",
+        "test_name": "é",
+        "execution_time": 1e-7,
+        "row_count": 3,
+        "timestamp": "2025-03-09T02:30:00",
+    }
     unreadable = {"timestamp": "soon", "row_count": "many", "execution_time": [1], "note": {"test_name": "no"}}
-    sound = json.dumps([run, {**run, "timestamp": "2025-01-01T00:00:00.000001", "category": None}, {}, unreadable], indent=2)
+    sound = json.dumps(
+        [run, {**run, "timestamp": "2025-01-01T00:00:00.000001", "category": None}, {}, unreadable], indent=2
+    )
     return [
         *(sound, sound, f"\n {sound}\n", json.dumps([run], ensure_ascii=False), "[]"),
         *("", " ", "null", sound[:-1], sound[: len(sound) // 2], f"{sound}]", f"{sound} x", f"{sound}, {sound}"),

@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from reelbook.operators import joins, quantiles
+from reelbook.operators import graph, joins, quantiles
 from reelbook.reports import partnerships
 from reelbook.session import build_session
 from reelbook.sources import csv_exports, warehouse
@@ -55,7 +55,9 @@ def as_if_large(spark, monkeypatch):
     monkeypatch.setattr(csv_exports, "RECORDS_PER_PART", 70)
     monkeypatch.setattr(warehouse, "PARTITIONED_APPEND_BYTES", 0)
     monkeypatch.setattr(runs, "RUNS_PER_BLOCK", 8)
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    monkeypatch.setattr(graph, "COMBINED_BATCHES", 2)
+    limits = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.execution.arrow.maxRecordsPerBatch": "16"}
+    with settings(spark, limits):
         yield
 
 

@@ -1,7 +1,9 @@
 """Building small inputs and comparing results."""
 
+import json
 import math
 from contextlib import contextmanager
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -24,7 +26,9 @@ ARROW_TYPES = {
 
 
 def arrow_table(name, records):
-    return pa.Table.from_pylist(list(records), pa.schema({column: ARROW_TYPES[kind] for column, kind in TABLES[name].items()}))
+    return pa.Table.from_pylist(
+        list(records), pa.schema({column: ARROW_TYPES[kind] for column, kind in TABLES[name].items()})
+    )
 
 
 def frame(spark, name, *records):
@@ -42,6 +46,12 @@ def read_records(data_dir, name):
     return pq.read_table(table_path(data_dir, name)).to_pylist()
 
 
+def json_lines(table):
+    """The objects in a JSON table's current files, read without Spark."""
+    files = [file for folder in table.folders() for file in sorted(Path(folder.removeprefix("file:")).glob("*.json"))]
+    return [json.loads(line) for file in files for line in file.read_bytes().splitlines()]
+
+
 def run_sql(data_dir, sql):
     """Column names and rows of a DuckDB statement over a dataset."""
     with duckdb.connect() as connection:
