@@ -29,7 +29,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     for step in count():
         offers = _offers(edges.selectExpr("a", "b", f"xxhash64(a, {step}) AS rank_a", f"xxhash64(b, {step}) AS rank_b"))
         merges.append(materialize(offers.groupBy("node").agg(*named(target="min_by(target, rank)"))))
-        moved = _follow(_follow(edges, "a", merges[-1]), "b", merges[-1]).where("merged_a != merged_b")
+        moved = _follow(_follow(edges, "a", merges[-1]), "b", merges[-1], probe=edges).where("merged_a != merged_b")
         contracted = moved.selectExpr("least(merged_a, merged_b) AS a", "greatest(merged_a, merged_b) AS b")
         edges = materialize(contracted.distinct())
         if edges.isEmpty():
@@ -72,11 +72,11 @@ def _offers(ranked_edges: DataFrame) -> DataFrame:
     return ranked_edges.mapInArrow(combine, f"node {node_type}, target {node_type}, rank bigint")
 
 
-def _follow(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
+def _follow(rows: DataFrame, column: str, merges: DataFrame, probe: DataFrame | None = None) -> DataFrame:
     """Add ``merged_<column>``: the node that the one in the column was merged into, or else itself."""
     merged = f"merged_{column}"
     targets = merges.selectExpr(f"node AS {column}", f"target AS {merged}")
-    found = lookup_join(rows, targets, [column], "left", spread_by=rows.columns)
+    found = lookup_join(rows, targets, [column], "left", spread_by=rows.columns, probe=probe)
     return found.withColumn(merged, F.coalesce(merged, column))
 
 
@@ -112,8 +112,9 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
 
 def _links(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """Both directions of every edge by node number, each with the ``share`` of its source's score that it carries."""
+    numbered = edges
     for end in ("a", "b"):
         facts = nodes.selectExpr(f"node AS {end}", f"number AS {end}_number", f"total_weight AS {end}_total")
-        edges = lookup_join(edges, facts, [end], spread_by=["a", "b"])
+        numbered = lookup_join(numbered, facts, [end], spread_by=["a", "b"], probe=edges)
     forth, back = "a_number, b_number, weight / a_total", "b_number, a_number, weight / b_total"
-    return edges.selectExpr(f"stack(2, {forth}, {back}) AS (number, target, share)")
+    return numbered.selectExpr(f"stack(2, {forth}, {back}) AS (number, target, share)")

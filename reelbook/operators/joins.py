@@ -20,13 +20,20 @@ SALTS = 2_048
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", *, spread_by: Sequence[str] = ()
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    *,
+    spread_by: Sequence[str] = (),
+    probe: DataFrame | None = None,
 ) -> DataFrame:
     """The same as ``rows.join(lookup, on, how)``, for a lookup with one or a few rows per key.
 
     ``how`` is inner, left, left_semi or left_anti. If neither side can be broadcast, the hot keys of ``rows`` are
     salted by the ``spread_by`` columns, which should tell the rows of one key apart. Leave them out only if
-    ``rows`` also has just a few rows per key.
+    ``rows`` also has just a few rows per key. If ``rows`` is costly to compute, give as ``probe`` a cheaper DataFrame
+    with the same keys.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be joined as {how}")
@@ -39,7 +46,7 @@ def lookup_join(
         return rows.join(wanted, on, how)
     if not spread_by:
         return rows.join(lookup, on, how)
-    salting = Salting(rows, on)
+    salting = Salting(rows if probe is None else probe, on)
     return salting.spread(rows, spread_by).join(salting.replicate(lookup), salting.join_keys, how).drop("_salt")
 
 

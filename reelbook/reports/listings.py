@@ -68,17 +68,23 @@ def _best_fully_labelled(movies: DataFrame, attributes: DataFrame, keys: Sequenc
 def _labelled_leaders(movies: DataFrame, attributes: DataFrame, keys: Sequence[str], by: str, limit: int) -> DataFrame:
     """The first ``limit`` rows of the movies left-joined to their labels, one column per key, without that join.
 
-    Every movie gives at least one row, so only the first ``limit`` movies can appear, and of each only the first
-    ``limit`` labels per key. The attribute table is therefore only filtered, by at most ``limit`` ids.
+    Every row gives at least one row of the next join, so the list can be cut to ``limit`` before each of them.
     """
     best = leaders(movies, [by], limit)
-    if not (is_small(movies) and is_small(attributes)):
+    labels = attributes.where(f"key_name IN ({literals(keys)})").select("movie_id", "key_name", "key_value")
+    if not is_small(labels):
         best = materialize(best)
-    labels = attributes.where(f"key_name IN ({literals(keys)})").join(best.select("movie_id"), "movie_id", "left_semi")
-    place = F.row_number().over(Window.partitionBy("movie_id", "key_name").orderBy(F.asc_nulls_last("key_value")))
-    first_labels = labels.withColumn("place", place).where(f"place <= {limit:d}")
+        labels = materialize(_first_labels(labels, best, limit))
+    order = [*descending([by]), "id"]
     for key in keys:
-        values = first_labels.where(f"key_name = '{key}'").selectExpr("movie_id", f"key_value AS {key}")
-        best = best.join(values, "movie_id", "left")
-    ordered = best.select(*movies.columns, *keys).orderBy(*descending([by]), "id", *map(F.asc_nulls_last, keys))
-    return ordered.limit(limit)
+        values = labels.where(f"key_name = '{key}'").selectExpr("movie_id", f"key_value AS {key}")
+        order.append(F.asc_nulls_last(key))
+        best = best.join(values, "movie_id", "left").orderBy(*order).limit(limit)
+    return best.select(*movies.columns, *keys)
+
+
+def _first_labels(labels: DataFrame, best: DataFrame, limit: int) -> DataFrame:
+    """All labels that can make the list: the first ``limit`` per key of its movies. Each task cuts before shuffling."""
+    place = F.row_number().over(Window.partitionBy("movie_id", "key_name").orderBy(F.asc_nulls_last("key_value")))
+    theirs = labels.join(best.select("movie_id"), "movie_id", "left_semi")
+    return theirs.withColumn("place", place).where(f"place <= {limit:d}").drop("place")

@@ -110,11 +110,9 @@ class WarehouseTable:
         last_id = self._last_id()
         fresh_id = F.expr(f"coalesce(id, {last_id} + 1 + monotonically_increasing_id())")
         written = Observation()
-        numbered = arranged.sortWithinPartitions(*order).withColumn("id", fresh_id)
-        load = self.storage.stage(
-            numbered.observe(written, F.expr(f"greatest(max(id), {last_id}) AS {_LAST_ID}")),
-            partition_by=folder if partitioned else None,
-        )
+        highest = F.expr(f"greatest(max(id), {last_id}) AS {_LAST_ID}")
+        ordered = arranged.withColumn("id", fresh_id).observe(written, highest).sortWithinPartitions(*order)
+        load = self.storage.stage(ordered, partition_by=folder if partitioned else None)
         return StagedRows(load, written.get[_LAST_ID])
 
     def _last_id(self) -> int:
