@@ -15,27 +15,33 @@ def build_keyvalue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def populate_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Label the whole catalogue where labels are missing."""
     return labels.populate_attributes(Warehouse.sandbox(spark, data_dir)).select(*ATTRIBUTE)
 
 
 def refresh_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rewrite the attribute table so that it holds exactly the due labels, and return what changed."""
     return labels.refresh_labels(Warehouse.sandbox(spark, data_dir))
 
 
 def label_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cross table, per key, of the labels that the figures give now against those that are stored."""
     return labels.label_agreement(*read_catalogue(spark, data_dir))
 
 
 def append_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append a feed's entries and return them as stored, with their ``entry_id``."""
     feed = read_table(spark, data_dir, "attribute_feed")
     return upkeep.append_attributes(Warehouse.sandbox(spark, data_dir), feed).select("entry_id", "id", *ATTRIBUTE)
 
 
 def compact_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rewrite the table without keyless rows and with only the first of equal values, and return it as stored."""
     return upkeep.compact_attributes(Warehouse.sandbox(spark, data_dir))
 
 
 def attributes_wide(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every movie with the newest value of each key, its sorted set of tags and its number of attribute rows."""
     return views.attributes_wide(*read_catalogue(spark, data_dir))
 
 
@@ -46,4 +52,5 @@ def movies_matching_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def typed_attribute_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per key and declared type: how many values are null or don't fit the type, and a summary of those that do."""
     return views.typed_attribute_stats(read_table(spark, data_dir, "movie_keyvalue"))

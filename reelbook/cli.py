@@ -4,7 +4,7 @@ import argparse
 import ast
 import sys
 from argparse import Namespace
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -175,6 +175,11 @@ def _parameter(text: str) -> tuple[str, object]:
         raise argparse.ArgumentTypeError(f"expected NAME=LITERAL, such as limit=10, not {text!r}") from None
 
 
+def _glossary(functions: Mapping[str, Callable]) -> str:
+    entries = (f"  {name}\n      {function.__doc__.splitlines()[0]}" for name, function in functions.items())
+    return "\n".join(["names:", *entries])
+
+
 def build_parser() -> argparse.ArgumentParser:
     common = argparse.ArgumentParser(add_help=False)
     common.add_argument("--cores", type=int, help="run on this many cores of this machine")
@@ -184,11 +189,18 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="reelbook", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def command(name: str, run: Callable, *paths: str, names: Sequence[str] = (), tunable: bool = False):
-        arguments = commands.add_parser(name, help=run.__doc__, description=run.__doc__, parents=[common])
+    def command(name: str, run: Callable, *paths: str, names: Iterable[str] = (), tunable: bool = False):
+        arguments = commands.add_parser(
+            name,
+            help=run.__doc__,
+            description=run.__doc__,
+            epilog=_glossary(names) if isinstance(names, Mapping) else None,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+            parents=[common],
+        )
         arguments.set_defaults(run=run)
         if names:
-            arguments.add_argument("name", choices=names, metavar="name", help=", ".join(names))
+            arguments.add_argument("name", choices=list(names), metavar="name" if arguments.epilog else None)
         for path in paths:
             arguments.add_argument(path)
         if tunable:
@@ -208,17 +220,17 @@ def build_parser() -> argparse.ArgumentParser:
     command("label", label, "warehouse").add_argument("--refresh", action="store_true")
     command("compact", compact, "warehouse")
     command("check", check, "warehouse")
-    command("report", report, "warehouse", names=list(catalog.REPORTS), tunable=True)
+    command("report", report, "warehouse", names=catalog.REPORTS, tunable=True)
     command("book", report_book, "warehouse", "results")
     command("suite", suite, "warehouse", "results", names=("short", "full", "storage", "all"))
-    command("timings", timings, "results", names=[*catalog.RUN_ANALYSES, *catalog.PAIR_ANALYSES], tunable=True)
+    command("timings", timings, "results", names=catalog.RUN_ANALYSES | catalog.PAIR_ANALYSES, tunable=True)
     command("load-logs", load_logs, "logs", "results")
     command("sql", sql, "warehouse", "script", "results")
-    streams = command("stream", stream, "inbox", "location", names=list(STREAMS), tunable=True)
+    streams = command("stream", stream, "inbox", "location", names=STREAMS, tunable=True)
     streams.add_argument("--every", help='trigger interval, such as "1 minute"')
     streams.add_argument("--warehouse", help="where attribute_trends finds the movies")
     command("show", show, "location")
-    command("query", query, "dataset", names=list(catalog.dataset_queries()))
+    command("query", query, "dataset", names=catalog.dataset_queries())
     return parser
 
 

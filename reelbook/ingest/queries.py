@@ -27,15 +27,18 @@ def read_catalogue_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def header_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per export, what an import would miss or drop, and how many records are shorter or longer than the header."""
     return headers.header_drift_report(*split_archive(read_table(spark, data_dir, "catalogue_csv")))
 
 
 def clean_movie_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw export's valid rows in the catalogue's types; the invalid ones are quarantined."""
     quarantine = Table(spark, scratch_folder(spark, "quarantine"))
     return cleaning.clean_movie_rows(read_table(spark, data_dir, "raw_movies"), quarantine)
 
 
 def invalid_number_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every numeric cell of the raw export that the catalogue's types would refuse."""
     return cleaning.invalid_number_cells(read_table(spark, data_dir, "raw_movies"))
 
 
@@ -49,17 +52,20 @@ def import_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def append_new_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Insert the new arrivals and return them as stored."""
     arrivals = read_table(spark, data_dir, "movie_arrivals")
     inserted = deliveries.append_new_movies(Warehouse.sandbox(spark, data_dir), arrivals)
     return inserted.select("arrival_no", "id", *DELIVERED_COLUMNS)
 
 
 def skipped_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What ``append_new_movies`` would throw away, and in which columns that differs from the row that it keeps."""
     arrivals = read_table(spark, data_dir, "movie_arrivals")
     return deliveries.skipped_arrivals(arrivals, read_table(spark, data_dir, "movies"))
 
 
 def upsert_latest_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every movie its most recently exported values, inserting the unknown ones, and return the merged table."""
     arrivals = read_table(spark, data_dir, "movie_arrivals")
     merged = deliveries.upsert_latest_movies(Warehouse.sandbox(spark, data_dir), arrivals)
     return merged.select("stored_id", "arrival_no", *DELIVERED_COLUMNS, "star1")

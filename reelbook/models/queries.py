@@ -1,4 +1,4 @@
-"""The models, trained and scored on a dataset folder. Each is described where it is defined."""
+"""The models, trained and scored on a dataset folder."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -7,12 +7,15 @@ from reelbook.sources.dataset import read_table
 
 
 def revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict the logarithm of revenue for recent movies with a budget, from budget, runtime, genres and companies."""
     return finance.revenue_forecast(read_table(spark, data_dir, "movies"))
 
 
 def profitability_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chance that a recent movie with a budget earns more than that, given its reception, runtime and genres."""
     return finance.profitability_classifier(read_table(spark, data_dir, "movies"))
 
 
 def genre_from_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict the main genre, the first in ``genres``, of every movie with an overview that is not trained on."""
     return genre.genre_from_overview(read_table(spark, data_dir, "movies"))

@@ -1,4 +1,4 @@
-"""The link analyses over a dataset folder. Each is described where it is defined."""
+"""The link analyses over a dataset folder."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -7,12 +7,15 @@ from reelbook.sources.dataset import read_table
 
 
 def duplicate_movie_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that are tied to another by a chain of shared identifiers; ``group_id`` is the group's lowest id."""
     return duplicates.duplicate_movie_groups(read_table(spark, data_dir, "movies"))
 
 
 def costar_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each actor's circle: everyone reachable through shared movies, named after the first name in it."""
     return costars.costar_components(read_table(spark, data_dir, "movies"))
 
 
 def actor_influence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """PageRank of every actor who has a co-star."""
     return costars.actor_influence(read_table(spark, data_dir, "movies"))

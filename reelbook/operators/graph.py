@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from reelbook.functions.sql import named
 from reelbook.operators.joins import Salting, lookup_join
-from reelbook.operators.staging import materialize
+from reelbook.operators.staging import materialize, partitions_sized_for
 
 # A task combines the edges of this many Arrow batches at a time, which by default is a million edges.
 COMBINED_BATCHES = 100
@@ -90,10 +90,15 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     totals = ends.groupBy("node").agg(*named(total_weight="sum(weight)"))
     # The iterations run on numbers, which are cheaper to shuffle and compare than names.
     nodes = materialize(totals.withColumn("number", F.monotonically_increasing_id()))
-    equal_share = 1 / max(nodes.count(), 1)
     links = materialize(_links(edges, nodes))
+    with partitions_sized_for(links):
+        scores = _spread_scores(nodes, links, iterations, damping)
+    return nodes.join(scores, "number").drop("number")
+
 
-    # The links are partitioned once, with hubs split up, and stay put. Only the scores move in each iteration.
+def _spread_scores(nodes: DataFrame, links: DataFrame, iterations: int, damping: float) -> DataFrame:
+    """The links are partitioned once, with hubs split up, and stay put. Only the scores move in each iteration."""
+    equal_share = 1 / max(nodes.count(), 1)
     salting = Salting(links, ["number"])
     keys = salting.join_keys
     links = salting.spread(links, ["target"]).repartition(*keys).sortWithinPartitions(*keys).persist()
@@ -107,7 +112,7 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
                 scores = materialize(scores)
     finally:
         links.unpersist()
-    return nodes.join(scores, "number").drop("number")
+    return scores
 
 
 def _links(edges: DataFrame, nodes: DataFrame) -> DataFrame:

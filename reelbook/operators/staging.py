@@ -1,9 +1,15 @@
 """Intermediate results: what Spark knows about their size, and writing them down."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 
 from reelbook.sources.scratch import scratch_folder
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_FILE_BYTES_PER_PARTITION = 16 << 20
+
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once, into shared scratch space, and read them from there.
@@ -35,3 +41,19 @@ def measured(summary: DataFrame) -> DataFrame:
     written down it has a known size, and is broadcast if that allows.
     """
     return summary if is_small(summary) else materialize(summary)
+
+
+@contextmanager
+def partitions_sized_for(rows: DataFrame) -> Iterator[None]:
+    """Within the block, have the session shuffle into no more partitions than these rows or its cores can fill.
+
+    This is for work whose partitions adaptive execution cannot merge: streaming state and co-partitioned iterations.
+    """
+    spark = rows.sparkSession
+    configured = int(spark.conf.get(_SHUFFLE_PARTITIONS))
+    useful = max(spark.sparkContext.defaultParallelism, estimated_bytes(rows) // _FILE_BYTES_PER_PARTITION)
+    spark.conf.set(_SHUFFLE_PARTITIONS, min(configured, useful))
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_PARTITIONS, configured)

@@ -10,26 +10,31 @@ from reelbook.sources.warehouse import Warehouse
 
 
 def import_and_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Create the tables if absent, import, label whatever lacks labels, and publish ``industry_trends``."""
     folder, record_ids = unpack_archive(read_table(spark, data_dir, "catalogue_csv"))
     warehouse = Warehouse.sandbox(spark, data_dir)
     return chain.import_and_report(warehouse, folder, scratch_folder(spark, "results"), record_ids=record_ids)
 
 
 def report_book(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the twelve standing reports and list their sizes."""
     return book.report_book(Warehouse.sandbox(spark, data_dir), scratch_folder(spark, "results"))
 
 
 def short_report_suite(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Time the six-report suite and return its runs as logged."""
     runs = suites.short_report_suite(Warehouse.sandbox(spark, data_dir), scratch_folder(spark, "results"))
     return runs.select("run_no", "test_name", "row_count")
 
 
 def full_report_suite(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Time the seventeen-report suite, write its summary and list its runs as logged."""
     runs = suites.full_report_suite(Warehouse.sandbox(spark, data_dir), scratch_folder(spark, "results"))
     return runs.select("run_no", "category", "test_name", "row_count")
 
 
 def storage_comparison_suite(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Time three questions with stored and with inline labels, and list the pairs as logged."""
     pairs = suites.storage_comparison_suite(Warehouse.sandbox(spark, data_dir), scratch_folder(spark, "results"))
     return pairs.select("pair_no", "kv_report", "traditional_report", "kv_rows", "traditional_rows")
 

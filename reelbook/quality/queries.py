@@ -1,4 +1,4 @@
-"""The checks over a dataset folder. Each is described where it is defined."""
+"""The checks over a dataset folder."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -7,22 +7,27 @@ from reelbook.sources.dataset import read_catalogue, read_table
 
 
 def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeated ids, movie keys and labels in the stored tables, and repeated movie keys in the arrivals."""
     arrivals = read_table(spark, data_dir, "movie_arrivals")
     return constraints.check_unique_keys(*read_catalogue(spark, data_dir), arrivals)
 
 
 def check_required_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per feed entry and required column that is null in it."""
     return constraints.check_required_values(read_table(spark, data_dir, "attribute_feed"))
 
 
 def check_attribute_references(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored attributes and feed entries whose ``movie_id`` belongs to no movie."""
     feed = read_table(spark, data_dir, "attribute_feed")
     return constraints.check_attribute_references(*read_catalogue(spark, data_dir), feed)
 
 
 def column_fill_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per catalogue column, the rows that are null, blank or zero, and the share that is none of these."""
     return profile.column_fill_report(read_table(spark, data_dir, "movies"))
 
 
 def implausible_figures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per movie and rule that it trips."""
     return profile.implausible_figures(read_table(spark, data_dir, "movies"))

@@ -1,4 +1,4 @@
-"""The reports with their default parameters over a dataset folder. Each is described where it is defined."""
+"""The reports with their default parameters over a dataset folder."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -7,140 +7,175 @@ from reelbook.sources.dataset import read_catalogue, read_table
 
 
 def top_rated(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The best-rated movies, the most voted first among equals."""
     return rankings.top_rated(read_table(spark, data_dir, "movies"))
 
 
 def movies_of_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One year's movies by rating, the unrated ones first."""
     return rankings.movies_of_year(read_table(spark, data_dir, "movies"))
 
 
 def high_budget(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most expensive movies with their profit or loss."""
     return rankings.high_budget(read_table(spark, data_dir, "movies"))
 
 
 def long_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The longest movies."""
     return rankings.long_movies(read_table(spark, data_dir, "movies"))
 
 
 def recent_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest releases, with undated and announced ones first."""
     return rankings.recent_movies(read_table(spark, data_dir, "movies"))
 
 
 def text_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The best-rated movies that mention action or adventure in their title or overview."""
     return rankings.text_search(read_table(spark, data_dir, "movies"))
 
 
 def financial_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most profitable movies, with a success class and ``roi``, which is revenue (not profit) over budget."""
     return rankings.financial_ranking(read_table(spark, data_dir, "movies"))
 
 
 def movie_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The best-rated movies with their stored rating and budget labels, which are null where there are none."""
     return listings.movie_categories(*read_catalogue(spark, data_dir))
 
 
 def runtime_profitability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most profitable movies with their stored runtime label, if any, and a profitability class."""
     return listings.runtime_profitability(*read_catalogue(spark, data_dir))
 
 
 def rating_labels_kv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One year's best-rated movies that have a stored rating label, unrated ones first."""
     return listings.rating_labels_kv(*read_catalogue(spark, data_dir))
 
 
 def two_labels_kv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The best-rated recent movies that have both a stored rating and a stored budget label, unrated ones first."""
     return listings.two_labels_kv(*read_catalogue(spark, data_dir))
 
 
 def attribute_listing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All stored values of one year's movies under the given keys, one row each."""
     return listings.attribute_listing(*read_catalogue(spark, data_dir))
 
 
 def coarse_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All of one year's titles with three-tier rating and budget classes."""
     return inline.coarse_labels(read_table(spark, data_dir, "movies"))
 
 
 def coarse_labels_top(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The best-rated recent movies, unrated ones first, with the classes of ``coarse_labels``."""
     return inline.coarse_labels_top(read_table(spark, data_dir, "movies"))
 
 
 def rating_labels_inline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One year's best-rated movies with a five-tier rating label."""
     return inline.rating_labels_inline(read_table(spark, data_dir, "movies"))
 
 
 def rating_distribution_inline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recent movies per five-tier rating label, with their mean rating."""
     return inline.rating_distribution_inline(read_table(spark, data_dir, "movies"))
 
 
 def success_by_budget_tier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Budget tiers against success classes, with count, profit and exact median return."""
     return inline.success_by_budget_tier(read_table(spark, data_dir, "movies"))
 
 
 def yearly_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ratings, money, runtime and popularity of the movies with known finances, per year and latest first."""
     return years.yearly_report(read_table(spark, data_dir, "movies"))
 
 
 def industry_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly ratings, budgets, runtimes and returns of the movies with known finances, with counts of stored labels."""
     return years.industry_trends(*read_catalogue(spark, data_dir))
 
 
 def genre_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The best-rated genres among movies with known finances, with counts of stored rating labels and money figures."""
     return genres.genre_report(*read_catalogue(spark, data_dir))
 
 
 def genre_rating_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The best-rated genres among all recent movies, whether or not their finances are known."""
     return genres.genre_rating_report(*read_catalogue(spark, data_dir))
 
 
 def top_movies_per_genre_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most profitable movies of every genre in every year."""
     return genres.top_movies_per_genre_year(read_table(spark, data_dir, "movies"))
 
 
 def genre_year_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each genre and every year of the range: its movies, their share of the year's and the change in number."""
     return genres.genre_year_shares(read_table(spark, data_dir, "movies"))
 
 
 def company_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Production companies by total revenue."""
     return credits.company_report(read_table(spark, data_dir, "movies"))
 
 
 def actor_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Leading actors by total profit."""
     return credits.actor_report(read_table(spark, data_dir, "movies"))
 
 
 def crew_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The record of every crew member with enough movies in a role; ``roles`` are the columns that name them."""
     return credits.crew_report(read_table(spark, data_dir, "movies"))
 
 
 def company_partnerships(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pairs of companies that share at least three movies, and how those did."""
     return partnerships.company_partnerships(read_table(spark, data_dir, "movies"))
 
 
 def rating_budget_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored rating labels against stored budget labels, with each cell's size and unrounded means."""
     return breakdowns.rating_budget_matrix(*read_catalogue(spark, data_dir))
 
 
 def three_label_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All three stored labels against each other: the cells with enough movies, their size and rounded means."""
     return breakdowns.three_label_matrix(*read_catalogue(spark, data_dir))
 
 
 def attribute_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every attribute value, the movies with known finances behind it: how many, their rating and their money."""
     return breakdowns.attribute_summary(*read_catalogue(spark, data_dir))
 
 
 def attribute_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count and mean rating of every common attribute value, per release year."""
     return breakdowns.attribute_trends(*read_catalogue(spark, data_dir))
 
 
 def rating_distribution_kv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recent movies per stored rating label, with the mean rating behind each label."""
     return breakdowns.rating_distribution_kv(*read_catalogue(spark, data_dir))
 
 
 def approx_cast_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact credits and the estimated number of different people per year, for "unknown" years and for "all"."""
     return cast.approx_cast_per_year(read_table(spark, data_dir, "movies"))
 
 
 def frequent_cast_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The people with at least 0.2 percent of all cast credits, by estimate."""
     return cast.frequent_cast_members(read_table(spark, data_dir, "movies"))
 
 
 def weighted_top_rated(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The best-rated movies once few votes count for little; ``top_rated`` is led by perfect scores from one voter."""
     return rankings.weighted_top_rated(read_table(spark, data_dir, "movies"))

@@ -8,54 +8,67 @@ from reelbook.sources.scratch import scratch_folder
 
 
 def run_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, total, mean and exact median of all run times."""
     return runs.run_totals(read_table(spark, data_dir, "query_runs"))
 
 
 def run_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fastest and the slowest run, whole."""
     return runs.run_extremes(read_table(spark, data_dir, "query_runs"))
 
 
 def time_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every run with the least-squares line of time on result size."""
     return runs.time_trend(read_table(spark, data_dir, "query_runs"))
 
 
 def daily_slowdowns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each report's mean time per day against its mean over the week before."""
     return runs.daily_slowdowns(read_table(spark, data_dir, "query_runs"))
 
 
 def approx_time_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median and tail times per report from one mergeable sketch; a rank is off by at most 1/accuracy of the runs."""
     return runs.approx_time_quantiles(read_table(spark, data_dir, "query_runs"))
 
 
 def category_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run time and result size per category."""
     return categories.category_stats(read_table(spark, data_dir, "query_runs"))
 
 
 def category_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The categories with the least and the greatest rounded mean time."""
     return categories.category_extremes(read_table(spark, data_dir, "query_runs"))
 
 
 def category_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each category's runs and total time, also as percentages of those of all categories."""
     return categories.category_shares(read_table(spark, data_dir, "query_runs"))
 
 
 def category_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Box-plot figures per category: exact quartiles, whiskers and the number of runs beyond each fence."""
     return categories.category_distribution(read_table(spark, data_dir, "query_runs"))
 
 
 def run_ordinals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number the runs of each category from 0 in log order, across all suites."""
     return categories.run_ordinals(read_table(spark, data_dir, "query_runs"))
 
 
 def time_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per suite and category the run times in log order, padded with zeros to the suite's longest list."""
     return categories.time_matrix(read_table(spark, data_dir, "query_runs"))
 
 
 def compare_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add each pair's ``winner`` and the percentage of the slower time that it saved."""
     return pairs.compare_pairs(read_table(spark, data_dir, "paired_runs"))
 
 
 def win_tally(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The overall verdict on stored against inline labels."""
     return pairs.win_tally(read_table(spark, data_dir, "paired_runs"))
 
 
@@ -72,8 +85,10 @@ def export_runs_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_result_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the archived JSON logs into one run table, setting damaged files aside."""
     return json_logs.load_result_files(read_table(spark, data_dir, "result_files"), scratch_folder(spark, "results"))
 
 
 def fair_win_tally(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per question, the tally of only those pairs in which both sides were timed and both returned rows."""
     return pairs.fair_win_tally(read_table(spark, data_dir, "paired_runs"))

@@ -28,6 +28,7 @@ def stream_import_movies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_yearly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly totals, kept current while the arrivals revise movies."""
     location = scratch_folder(spark, "yearly-totals")
     history = read_table(spark, data_dir, "movie_arrivals")
     replay(history, "arrival_no", lambda inbox: arrivals.start_yearly_totals(spark, inbox, location))
@@ -35,6 +36,7 @@ def stream_yearly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_latest_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current value of every movie attribute, from a feed with late and repeated edits."""
     location = scratch_folder(spark, "latest-attributes")
     history = read_table(spark, data_dir, "attribute_feed")
     replay(history, "entry_id", lambda inbox: edits.start_latest_attributes(spark, inbox, location))
@@ -42,6 +44,7 @@ def stream_latest_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_attribute_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts of the feed's values per release year, kept current as entries arrive."""
     location = scratch_folder(spark, "attribute-trends")
     history, movies = read_table(spark, data_dir, "attribute_feed"), read_table(spark, data_dir, "movies")
     replay(history, "entry_id", lambda inbox: edits.start_attribute_trends(spark, inbox, location, lambda: movies))
@@ -49,6 +52,7 @@ def stream_attribute_trends(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_hourly_run_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run times per hour and category, corrected as late runs arrive."""
     location = scratch_folder(spark, "hourly-run-stats")
     history = read_table(spark, data_dir, "query_runs")
     replay(history, "seq", lambda inbox: runs.start_hourly_run_stats(spark, inbox, location))
@@ -56,6 +60,7 @@ def stream_hourly_run_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_slow_run_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The runs that took over three times the mean of their report's five runs before."""
     location = scratch_folder(spark, "slow-run-alerts")
     history = read_table(spark, data_dir, "query_runs")
     replay(history, "seq", lambda inbox: runs.start_slow_run_alerts(spark, inbox, location))

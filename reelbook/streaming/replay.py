@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from reelbook.operators.staging import partitions_sized_for
 from reelbook.sources.scratch import scratch_folder
 
 
@@ -22,4 +23,6 @@ def replay(history: DataFrame, order: str, start_job: Callable[[str], StreamingQ
         delivery = history if low is None else history.where(f"{order} > {low}")
         delivery = delivery if high is None else delivery.where(f"{order} <= {high}")
         delivery.write.mode("append").parquet(inbox)
-        start_job(inbox).awaitTermination()
+        with partitions_sized_for(history):
+            query = start_job(inbox)
+        query.awaitTermination()

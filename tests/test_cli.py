@@ -63,3 +63,9 @@ def test_logs_and_streams(run, sample_dir, tmp_path):
     shutil.copy(table_path(sample_dir, "query_runs"), tmp_path / "inbox")
     assert "2025-" in run("stream", "hourly_run_stats", tmp_path / "inbox", tmp_path / "hours")
     assert "verdict" in run("query", "win_tally", sample_dir)
+
+
+def test_help_describes_every_query(capsys):
+    with pytest.raises(SystemExit):
+        main(["query", "--help"])
+    assert "  long_movies\n      The longest movies.\n" in capsys.readouterr().out

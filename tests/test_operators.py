@@ -13,7 +13,7 @@ from reelbook.functions import exact
 from reelbook.operators import quantiles
 from reelbook.operators.joins import lookup_join
 from reelbook.operators.ordinals import with_ordinal
-from reelbook.operators.staging import materialize
+from reelbook.operators.staging import materialize, partitions_sized_for
 from reelbook.sources.scratch import scratch_folder, scratch_scope
 from tests.support import assert_same_rows, rows, settings
 
@@ -120,3 +120,13 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "stage")
+
+
+def test_partitions_are_lowered_only_for_small_data_and_only_for_a_while(spark):
+    setting = "spark.sql.shuffle.partitions"
+    with settings(spark, {setting: "200"}):
+        with partitions_sized_for(spark.range(10)):
+            assert int(spark.conf.get(setting)) == spark.sparkContext.defaultParallelism
+        assert spark.conf.get(setting) == "200"
+        with partitions_sized_for(spark.range(10**12)):
+            assert spark.conf.get(setting) == "200"
