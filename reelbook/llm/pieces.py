@@ -7,23 +7,28 @@ characters around it, so all beginnings are found at once.
 import sys
 
 import numpy as np
-import regex
+import pyarrow as pa
+import pyarrow.compute as pc
 
 from reelbook.llm.texts import Texts
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _CONTRACTIONS = (b"s", b"t", b"re", b"ve", b"m", b"ll", b"d")
+# The code points with the Unicode property White_Space.
+_WHITE_SPACE = [*range(0x9, 0xE), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
 _OTHER, _LETTER, _NUMBER, _SPACE = range(4)
 
 
 def character_classes() -> np.ndarray:
     """The class of every code point."""
     classes = np.full(sys.maxunicode + 1, _OTHER, np.uint8)
-    characters = np.arange(len(classes), dtype="<u4").tobytes().decode("utf-32-le", "surrogatepass")
-    for kind, pattern in ((_LETTER, r"\p{L}+"), (_NUMBER, r"\p{N}+"), (_SPACE, r"\s+")):
-        for match in regex.finditer(pattern, characters):
-            classes[match.start() : match.end()] = kind
+    code_points = np.r_[:0xD800, 0xE000 : len(classes)]
+    spelled = np.frombuffer(code_points.astype("<u4").tobytes().decode("utf-32-le").encode(), np.uint8)
+    characters = Texts(spelled, np.append(np.flatnonzero(spelled >> 6 != 0b10), len(spelled))).arrow().cast(pa.string())
+    for kind, belongs in ((_LETTER, pc.utf8_is_alpha), (_NUMBER, pc.utf8_is_numeric)):
+        classes[code_points[belongs(characters).to_numpy(zero_copy_only=False)]] = kind
+    classes[_WHITE_SPACE] = _SPACE
     return classes
 
 
