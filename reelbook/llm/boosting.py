@@ -1,5 +1,6 @@
 """Gradient-boosted trees for two classes, grown on histograms and stored as flat arrays."""
 
+import math
 from typing import NamedTuple
 
 import numpy as np
@@ -29,13 +30,18 @@ class BoostedTrees(NamedTuple):
 def fit_trees(
     samples: np.ndarray,
     labels: np.ndarray,
-    trees: int = 60,
+    trees: int = 100,
     depth: int = 4,
     bins: int = 64,
     learning_rate: float = 0.2,
-    ridge: float = 1.0,
+    ridge: float = 0.1,
+    feature_share: float = 0.25,
 ) -> BoostedTrees:
-    """Minimise the logistic loss by Newton steps. Without samples, every probability is one half."""
+    """Minimise the logistic loss by Newton steps. Without samples, every probability is one half.
+
+    Each tree sees a share of the features, the same on every run, so that the model does not stake all on a single one
+    that happens to separate a small training set.
+    """
     prior = float(np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 1)))
     inner = (trees, 2**depth - 1)
     model = BoostedTrees(prior, np.zeros(inner, np.int64), np.full(inner, np.inf), np.zeros((trees, 2**depth)))
@@ -44,13 +50,16 @@ def fit_trees(
     edges = np.stack([_bin_edges(values, bins) for values in samples.T])
     binned = np.column_stack([np.searchsorted(*pair) for pair in zip(edges, samples.T, strict=True)])
     margin, sample = np.full(len(labels), prior), np.arange(len(labels))
+    random = np.random.default_rng(0)
     for tree in range(trees):
+        visible = random.permutation(len(edges))[: math.ceil(feature_share * len(edges))]
         probability = _logistic(margin)
         slope, curvature = probability - labels, probability * (1 - probability)
         node = np.zeros(len(labels), np.int64)
         for nodes in (2**level for level in range(depth)):
-            feature, last_left = _best_splits(binned, node, (nodes, len(edges), bins), slope, curvature, ridge)
-            model.features[tree, nodes - 1 : 2 * nodes - 1] = feature
+            shape = (nodes, len(visible), bins)
+            best, last_left = _best_splits(binned[:, visible], node, shape, slope, curvature, ridge)
+            model.features[tree, nodes - 1 : 2 * nodes - 1] = feature = visible[best]
             model.thresholds[tree, nodes - 1 : 2 * nodes - 1] = edges[feature, last_left]
             node = 2 * node + (binned[sample, feature[node]] > last_left[node])
         step = np.bincount(node, slope, 2**depth) / (np.bincount(node, curvature, 2**depth) + ridge)

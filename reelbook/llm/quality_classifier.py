@@ -19,7 +19,7 @@ _SHARES = {
         *("n_symbols", "n_stops", "n_pauses", "n_exclamations"),
     ),
     "n_words": (
-        *("word_chars", "n_short_words", "n_lines", "n_distinct_words", "n_top_word"),
+        *("word_chars", "n_short_words", "n_letterless_words", "n_lines", "n_distinct_words", "n_top_word"),
         *("n_stutters", "n_repeat_pair_words", "n_repeat_words"),
     ),
     "n_lines": ("n_dup_lines",),

@@ -19,6 +19,7 @@ _KINDS = {
     "n_non_ascii": bytes(range(0xC0, 0x100)),
 }
 _KINDS["n_other"] = bytes(set(range(0x80)).difference(WHITE_SPACE, *_KINDS.values()))
+_LETTERS = _KINDS["n_lower"] + _KINDS["n_upper"] + _KINDS["n_non_ascii"]
 _KIND_OF_BYTE = bytes(
     next((kind for kind, members in enumerate(_KINDS.values()) if byte in members), len(_KINDS)) for byte in range(256)
 )
@@ -50,6 +51,7 @@ def _words(texts: Texts) -> Counts:
     return {
         "n_words": np.diff(bounds),
         "n_short_words": sums(np.diff(words.bounds) <= 3, bounds),
+        "n_letterless_words": sums(~_any_byte(words, _LETTERS), bounds),
         "n_distinct_words": sums(_is_first(singles), bounds),
         "n_top_word": top_word,
         "n_stutters": sums(np.diff(singles, prepend=-1) == 0, bounds),
@@ -60,12 +62,15 @@ def _words(texts: Texts) -> Counts:
 
 def _lines(texts: Texts) -> Counts:
     lines, bounds = texts.split(b"\n")
-    blank = lines.mapped(bytes(byte in WHITE_SPACE for byte in range(256)))
-    has_word = np.minimum.reduceat(blank, lines.bounds[:-1]) == 0
+    has_word = _any_byte(lines, b"".join(_KINDS.values()))
     is_repeat = ~_is_first(_numbered_within_texts(lines, bounds))
     return {"n_lines": sums(has_word, bounds), "n_dup_lines": sums(has_word & is_repeat, bounds)}
 
 
+def _any_byte(parts: Texts, wanted: bytes) -> np.ndarray:
+    return np.maximum.reduceat(parts.mapped(bytes(byte in wanted for byte in range(256))), parts.bounds[:-1]) > 0
+
+
 def _numbered_within_texts(parts: Texts, bounds: np.ndarray) -> np.ndarray:
     """Numbers in order of first appearance, which are equal only for equal parts of the same text."""
     return pd.factorize(owners(bounds) * len(parts) + parts.arrow().dictionary_encode().indices.to_numpy())[0]
