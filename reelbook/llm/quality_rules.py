@@ -30,9 +30,9 @@ _LONGEST_NOTICE = 200
 
 
 def badly_punctuated(line: Column) -> Column:
-    """No sentence ends anywhere in the line, or over 15% of it, and at least four characters, are noisy marks."""
+    """No sentence ends anywhere in the line, or over 15% of it, and at least six characters, are noisy marks."""
     noise = F.regexp_count(line, F.lit(_NOISE_MARK))
-    return ~line.rlike(_SENTENCE_MARK) | (noise > F.greatest(F.lit(3), 0.15 * F.length(line)))
+    return ~line.rlike(_SENTENCE_MARK) | (noise > F.greatest(F.lit(5), 0.15 * F.length(line)))
 
 
 def is_navigation(line: Column) -> Column:
