@@ -69,8 +69,6 @@ def _page(html: pa.Scalar) -> Page:
 
 def _article(page: Page, winners: Sequence[str], separator: str) -> tuple[str, str | None, bool]:
     """A page that follows a winning template but leaves its container empty has no article."""
-    present = [path for path in winners if page.has_path(path)]
-    for path in present or filter(None, [page.best_path()]):
-        if blocks := page.blocks_at(path):
-            return separator.join(blocks), path, bool(present)
-    return "", None, bool(present)
+    agreed = next(filter(page.has_path, winners), None)
+    path = agreed or page.best_path()
+    return separator.join(page.blocks_at(path) if path else ()), path, agreed is not None

@@ -2,7 +2,6 @@
 
 import re
 from collections import defaultdict
-from collections.abc import Sequence
 from html import unescape
 from typing import NamedTuple
 
@@ -100,13 +99,15 @@ class Page:
         return bool(self._at(path))
 
     def blocks_at(self, path: str) -> list[str]:
-        """The text blocks in the containers at a path, without furniture, after a headline that stands just before."""
+        """The text blocks in the containers at a path, without furniture, after the headline and lead before them."""
         containers = self._at(path)
         if len(containers) > 1 and containers[0].tag.step in ("div", "td"):
             # Without a name, the path cannot tell the article from its neighbours.
             least = max(container.score for container in containers) / 2
             containers = [container for container in containers if container.score >= least]
-        return [block for element in self._with_headline(containers) for block in self._blocks(element)]
+        if containers and not containers[0].has_headline:
+            containers = self._opening(containers[0]) + containers
+        return [block for element in containers for block in self._blocks(element)]
 
     def _parse(self, html: str) -> None:
         current, position, runs = self._elements[0], 0, self._runs
@@ -192,13 +193,18 @@ class Page:
             number = self._paths.get((number, step))
         return [each for each in self._elements if each.is_block and each.path == number and not each.is_dropped]
 
-    def _with_headline(self, containers: Sequence[_Element]) -> Sequence[_Element]:
-        if containers and not containers[0].has_headline:
-            before = filter(None, reversed(self._runs[: containers[0].first_run]))
-            block = next((element.block for element, text in before if text.strip() and not element.is_dropped), None)
-            if block and block.tag.name == "h1" and not block.link_chars:
-                return [block, *containers]
-        return containers
+    def _opening(self, container: _Element) -> list[_Element]:
+        """A headline just before a container, or one among its siblings together with the paragraphs that follow it."""
+        opening = []
+        for element, text in filter(None, reversed(self._runs[: container.first_run])):
+            if text.isspace() or element.is_dropped or opening[-1:] == [element.block]:
+                continue
+            opening.append(block := element.block)
+            if block.tag.name == "h1" and not block.link_chars:
+                return opening[::-1]
+            if block.tag.name not in ("p", "h2") or block.parent.block is not container.parent.block:
+                break
+        return []
 
     def _blocks(self, container: _Element) -> list[str]:
         blocks = [[]]
