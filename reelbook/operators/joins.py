@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelbook.operators.staging import is_small
+from reelbook.operators.staging import is_small, materialize
 
 # A key is hot from about HOT_KEY_ROWS rows on. Only the hottest MAX_HOT_KEYS are salted; each of the others then has
 # less than a thousandth of the rows and is joined in the ordinary way.
@@ -18,6 +18,13 @@ MAX_HOT_KEYS = 1_000
 PROBE_FRACTION = 0.001
 SALTS = 2_048
 
+# A batch's keys are covered by about this many ranges.
+KEY_RANGES = 16
+
+# The hot keys that recent probes found, by the hash of the probe's plan.
+_REMEMBERED_PROBES = 256
+_hot_keys: dict[int, list[int]] = {}
+
 
 def lookup_join(
     rows: DataFrame,
@@ -50,11 +57,24 @@ def lookup_join(
     return salting.spread(rows, spread_by).join(salting.replicate(lookup), salting.join_keys, how).drop("_salt")
 
 
+def narrowed_to(stored: DataFrame, batch: DataFrame, key: str, *, spread_by: Sequence[str] = ()) -> DataFrame:
+    """The rows of a large table that have one of the integer keys of a batch.
+
+    The ranges that those keys lie in are pushed into the scan, so files that are sorted by the key are mostly skipped.
+    """
+    keys = materialize(batch.where(f"{key} IS NOT NULL").select(key).distinct())
+    low, high = keys.selectExpr(f"coalesce(min({key}), 0)", f"coalesce(max({key}), 0)").first()
+    stretch = F.expr(f"{key} DIV {(high - low) // KEY_RANGES + 1}")
+    ranges = keys.groupBy(stretch).agg(F.min(key), F.max(key)).collect()
+    in_a_range = " OR ".join(f"{key} BETWEEN {first}L AND {last}L" for _, first, last in ranges)
+    return lookup_join(stored.where(in_a_range or "false"), keys, [key], "left_semi", spread_by=spread_by)
+
+
 class Salting:
     """The hot keys of a DataFrame, null included, and the two halves of a join that splits them.
 
     Hot keys are found in a sample, which affects how the work is spread but never the result. Without any, both
-    halves leave their input as it is.
+    halves leave their input as it is. Joins that probe the same rows share one pass over them.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]):
@@ -62,7 +82,7 @@ class Salting:
         key_hash = "xxhash64(" + ", ".join(f"try_cast({key} AS {types[key]})" for key in keys) + ")"
         counts = rows.selectExpr(f"{key_hash} AS key_hash").sample(PROBE_FRACTION, seed=0).groupBy("key_hash").count()
         hottest = counts.where(f"count >= {HOT_KEY_ROWS * PROBE_FRACTION}").orderBy(F.desc("count"))
-        hashes = [f"{row.key_hash}L" for row in hottest.take(MAX_HOT_KEYS)]
+        hashes = [f"{value}L" for value in _probe(hottest.limit(MAX_HOT_KEYS))]
         self._is_hot = f"{key_hash} IN ({', '.join(hashes)})" if hashes else None
         self.join_keys = [*keys, "_salt"] if hashes else list(keys)
 
@@ -77,3 +97,12 @@ class Salting:
         if not self._is_hot:
             return lookup
         return lookup.withColumn("_salt", F.expr(f"explode(IF({self._is_hot}, sequence(0, {SALTS - 1}), array(0)))"))
+
+
+def _probe(hottest: DataFrame) -> list[int]:
+    plan = hottest.semanticHash()
+    if (found := _hot_keys.get(plan)) is None:
+        if len(_hot_keys) >= _REMEMBERED_PROBES:
+            _hot_keys.clear()
+        found = _hot_keys[plan] = [row.key_hash for row in hottest.collect()]
+    return found

@@ -15,18 +15,14 @@ class Folder:
         self._path = self._fs.makeQualified(path)
         self.location: str = self._path.toString()
 
-    def exists(self) -> bool:
-        return self._fs.exists(self._path)
+    def exists(self, name: str | None = None) -> bool:
+        """Whether the folder, or an entry in it, exists."""
+        return self._fs.exists(self._new_path(self._path, name) if name else self._path)
 
     def depth(self) -> int:
         """Number of folder names in the location."""
         return self._path.depth()
 
-    def last_name(self, pattern: str) -> str | None:
-        """The last name, in sorted order, among the entries that match a glob pattern."""
-        matches = self._fs.globStatus(self._new_path(self._path, pattern))
-        return matches[len(matches) - 1].getPath().getName() if matches else None
-
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._new_path(self._path, name))
         try:

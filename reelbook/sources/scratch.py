@@ -4,6 +4,7 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from functools import cache
 
 from pyspark.sql import SparkSession
 
@@ -39,5 +40,9 @@ def _shared_folder(spark: SparkSession) -> str:
         return configured
     if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="reelbook-"))
-    return context.getCheckpointDir()
+    return _folder_of_this_machine()
+
+
+@cache
+def _folder_of_this_machine() -> str:
+    return tempfile.mkdtemp(prefix="reelbook-")

@@ -3,16 +3,19 @@
 Spark's ``append`` can leave half a load behind and its ``overwrite`` deletes before it writes. So every write here
 goes to a folder of its own, a *load*, and counts only once a small commit file lists it::
 
-    <table>/load=<random>/part-*.parquet
+    <table>/load-<random>/part-*.parquet
     <table>/_commits/0000000007.json
 
-Nothing is ever deleted: a replaced load is just no longer listed, and readers of it are not disturbed.
+Nothing is ever deleted: a replaced load is just no longer listed, and readers of it are not disturbed. A plain read of
+the table's folder does not descend into the loads, and so cannot mix them up. Give other programs ``Table.folders()``.
 """
 
 import json
 import uuid
-from collections.abc import Mapping, Sequence
+from bisect import bisect_left
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,9 +27,12 @@ _ISO_MICROSECONDS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
 FORMAT_OPTIONS = {
     "parquet": {},
-    "json": {"ignoreNullFields": False, "timestampNTZFormat": _ISO_MICROSECONDS},
+    "json": {"ignoreNullFields": "false", "timestampNTZFormat": _ISO_MICROSECONDS},
 }
 
+# So many loads that have been folded equally often are folded into one.
+LOADS_PER_FOLD = 8
+
 
 class ConcurrentWriteError(RuntimeError):
     """Another job committed to the table after this one had opened it."""
@@ -38,6 +44,7 @@ class Load:
 
     folder: str
     partitioned: bool = False
+    folds: int = 0
 
     @property
     def borrowed(self) -> bool:
@@ -54,9 +61,8 @@ class Table:
         self.spark = spark
         self._commits = Folder(spark, f"{location}/_commits")
         self.location = self._commits.location.removesuffix("/_commits")
-        latest = self._commits.last_name("*.json")
-        self.version = int(latest.removesuffix(".json")) if latest else 0
-        self._state = json.loads(self._commits.read_text(latest)) if latest else {"loads": [], "marks": {}}
+        self.version = _latest_version(self._commits)
+        self._state = self._state_at(self.version) if self.version else {"loads": [], "marks": {}}
 
     @property
     def exists(self) -> bool:
@@ -81,7 +87,7 @@ class Table:
 
     def superseded_folders(self) -> list[str]:
         """The table's own loads that later commits have replaced, for a retention policy to remove in its own time."""
-        states = (json.loads(self._commits.read_text(_commit_name(version))) for version in range(1, self.version))
+        states = map(self._state_at, range(1, self.version))
         once_listed = {Load(**load) for state in states for load in state["loads"]}
         return sorted(self.folders([load for load in once_listed - set(self.loads) if not load.borrowed]))
 
@@ -96,6 +102,14 @@ class Table:
         reader = self.spark.read.schema(self._state["schema"]).options(**FORMAT_OPTIONS[file_format])
         return reader.format(file_format).load(self.folders(loads), recursiveFileLookup=True)
 
+    def absent(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The rows whose keys the table does not hold yet. Keys must not be null."""
+        return rows.join(self.read().select(*keys).distinct(), list(keys), "left_anti") if self.exists else rows
+
+    def append_absent(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Add and return only the rows with new keys, so that doing it twice changes nothing."""
+        return self.append(self.absent(rows, keys).select(*rows.columns))
+
     def append(self, rows: DataFrame, marks: Marks | None = None, file_format: str = "parquet") -> DataFrame:
         """Add the rows, creating the table if need be, and return them as stored."""
         load = self.stage(rows, file_format)
@@ -106,10 +120,26 @@ class Table:
         """Make the rows the table's whole content. They may be computed from the table itself."""
         self.commit([self.stage(rows, file_format)], rows.schema.toDDL(), marks, file_format)
 
-    def stage(self, rows: DataFrame, file_format: str = "parquet", partition_by: str | None = None) -> Load:
+    def fold(self, arrange: Callable[[DataFrame], DataFrame]) -> None:
+        """Merge Parquet loads that have piled up. ``arrange`` may sort or combine their rows, but must keep their types.
+
+        Called after every append, it keeps the number of loads, and of rewrites per row, logarithmic.
+        """
+        for folds in range(max((load.folds for load in self.loads), default=0) + 1):
+            alike = [load for load in self.loads if load.folds == folds and not (load.partitioned or load.borrowed)]
+            if len(alike) >= LOADS_PER_FOLD:
+                merged = self.stage(arrange(self.spark.read.parquet(*self.folders(alike), mergeSchema=True)))
+                others = [load for load in self.loads if load not in alike]
+                self.commit([*others, Load(merged.folder, folds=folds + 1)], self._state["schema"])
+
+    def stage(
+        self, rows: DataFrame, file_format: str = "parquet", partition_by: str | None = None, **options: str
+    ) -> Load:
         """Write a load that no reader sees until it is committed."""
-        load = Load(f"load={self.version + 1}_{uuid.uuid4().hex}", partitioned=partition_by is not None)
-        writer = rows.write.format(file_format).options(**FORMAT_OPTIONS[file_format])
+        # Spark reads partitioned loads together only if their own names look like partitions too.
+        prefix = "load=" if partition_by else "load-"
+        load = Load(f"{prefix}{self.version + 1}_{uuid.uuid4().hex}", partitioned=partition_by is not None)
+        writer = rows.write.format(file_format).options(**FORMAT_OPTIONS.get(file_format, {}), **options)
         writer.save(f"{self.location}/{load.folder}", partitionBy=partition_by)
         return load
 
@@ -130,6 +160,19 @@ class Table:
         self.version += 1
         self._state = state
 
+    def _state_at(self, version: int) -> dict:
+        return json.loads(self._commits.read_text(_commit_name(version)))
+
+
+def _latest_version(commits: Folder) -> int:
+    """Commits are numbered without gaps, so the last is found by bisection and they are never listed."""
+
+    def is_missing(version: int) -> bool:
+        return not commits.exists(_commit_name(version))
+
+    beyond = next(filter(is_missing, (1 << power for power in count())))
+    return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_missing) - 1
+
 
 def _commit_name(version: int) -> str:
     return f"{version:010d}.json"

@@ -18,6 +18,9 @@ from reelbook.sources.table import Load, Marks, Table
 # A smaller append is only sorted: split by year as well, it would be a hundred tiny files.
 PARTITIONED_APPEND_BYTES = 1 << 30
 
+# The audit column of the movies that says which delivered row their values are from. Rewrites must carry it along.
+DELIVERY_STAMP = {"delivery": "struct<exported_at timestamp_ntz, arrival_no bigint>"}
+
 _LAST_ID = "last_id"
 
 
@@ -98,6 +101,10 @@ class WarehouseTable:
         loads = [*self.storage.loads, staged.load]
         self.storage.commit(loads, ddl(self.schema), {**(marks or {}), _LAST_ID: staged.last_id})
 
+    def fold(self) -> None:
+        """Merge the loads of frequent small appends, sorted by ``movie_id`` so that a lookup skips most of them."""
+        self.storage.fold(lambda rows: rows.orderBy("movie_id", "id"))
+
     def _write(self, rows: DataFrame, partitioned: bool) -> StagedRows:
         column, folder = self._layout.column, self._layout.folder_column
         # Rebalancing, unlike repartitioning, splits a hot year or key over many tasks and merges the small ones.
