@@ -1,27 +1,59 @@
 """Sums and means that are exact, so that reports do not depend on partitioning or row order.
 
-``avg`` would go through doubles for money and round twice for ratings. Here values are summed as wide decimals, and
-a fraction is rounded once, at the end. The optional ``weight`` says how many times a row counts, which lets a report
-work on pre-aggregated rows instead of multiplying them out in a join.
+``avg`` would go through doubles for money and round twice for ratings. Here values are summed exactly, and a fraction
+is rounded once, at the end. Wide decimals are several times slower to add than integers, so the catalogue's figures are
+cut into *limbs* of 21 bits, whose 64-bit sums have room for four trillion rows, and only those sums are widened.
 """
 
+from reelbook.functions.money import PROFIT
+
 MILLION = 1_000_000
 
+_LIMB_BITS = 21
+
+# The decimals of each figure, and the limbs that it fills as a whole number of its last decimal.
+_FIGURES = {
+    "vote_average": (1, 1),
+    "popularity": (3, 2),
+    "runtime": (0, 2),
+    **dict.fromkeys(["budget", "revenue", "profit", PROFIT, "whole_roi"], (0, 3)),
+}
+
 
 def total(value: str, weight: str | None = None) -> str:
-    """Sum of a value with at most three decimals; it may exceed 64 bits."""
+    """Sum of a value with at most three decimals; it may exceed 64 bits. A row counts ``weight`` times."""
+    if value in _FIGURES and not weight:
+        return _widened(value, list(subtotals(value).values()))
     wide = f"CAST({value} AS DECIMAL(35,3))"
     return f"sum({wide} * {weight})" if weight else f"sum({wide})"
 
 
+def subtotals(figure: str) -> dict[str, str]:
+    """A catalogue figure's sum as one narrow column per limb, for groups that ``total_of_subtotals`` will add up."""
+    decimals, count = _FIGURES[figure]
+    units = f"bigint(rint({figure} * 1e{decimals}))" if decimals else figure
+    shifted = [units, *(f"shiftright({units}, {_LIMB_BITS * limb})" for limb in range(1, count))]
+    limbs = [*(f"{low} & {2**_LIMB_BITS - 1}" for low in shifted[:-1]), shifted[-1]]
+    return {f"{figure}_{number}": f"sum({limb})" for number, limb in enumerate(limbs)}
+
+
+def total_of_subtotals(figure: str) -> str:
+    return _widened(figure, [f"sum({column})" for column in subtotals(figure)])
+
+
+def _widened(figure: str, limb_sums: list[str]) -> str:
+    decimals = _FIGURES[figure][0]
+    return "(" + " + ".join(f"{s} * {2 ** (_LIMB_BITS * n)}e-{decimals}BD" for n, s in enumerate(limb_sums)) + ")"
+
+
 def whole_total(value: str, weight: str | None = None) -> str:
     """Sum of an integer value, as ``decimal(38,0)``."""
     return f"CAST({total(value, weight)} AS DECIMAL(38,0))"
 
 
-def present(value: str, weight: str | None = None) -> str:
-    """Number of rows in which the value is not null."""
-    return f"sum(IF(({value}) IS NULL, 0, {weight}))" if weight else f"count({value})"
+def present(value: str, weight: str) -> str:
+    """Total weight of the rows in which the value is not null."""
+    return f"sum(IF(({value}) IS NULL, 0, {weight}))"
 
 
 def ratio(numerator: str, denominator: str) -> str:
@@ -41,27 +73,16 @@ def rounded_ratio(numerator: str, denominator: str, unit: int = 1) -> str:
     return f"CAST(round(try_divide({cut}, {divisor}), 2) AS DOUBLE)"
 
 
-def mean(value: str, weight: str | None = None) -> str:
+def mean(value: str) -> str:
     """Unrounded mean that skips nulls."""
-    return ratio(total(value, weight), present(value, weight))
+    return ratio(total(value), f"count({value})")
 
 
-def rounded_mean(value: str, weight: str | None = None, unit: int = 1) -> str:
+def rounded_mean(value: str, unit: int = 1) -> str:
     """Mean that skips nulls, rounded as ``rounded_ratio`` does."""
-    return rounded_ratio(total(value, weight), present(value, weight), unit)
+    return rounded_ratio(total(value), f"count({value})", unit)
 
 
-def rounded_total(value: str, weight: str | None = None, unit: int = 1) -> str:
+def rounded_total(value: str, unit: int = 1) -> str:
     """Sum, rounded as ``rounded_ratio`` does."""
-    return rounded_ratio(total(value, weight), "1", unit)
-
-
-def rounded_mean_of_ratios(numerator: str, denominator: str, weight: str | None = None) -> str:
-    """Rounded mean of each row's quotient of two positive integers.
-
-    Quotients such as 1/3 never end, so only their whole parts are summed exactly, and their fractions as doubles. Each
-    fraction is raised by 1e-12, more than its error, so that a mean which lies exactly on a half still rounds up.
-    """
-    wholes = total(f"{numerator} DIV {denominator}", weight)
-    fractions = f"sum(({numerator} % {denominator} / {denominator} + 1e-12) * {weight or 1})"
-    return rounded_ratio(f"{wholes} + floor({fractions}, 3)", present(f"{numerator} DIV {denominator}", weight))
+    return rounded_ratio(total(value), "1", unit)

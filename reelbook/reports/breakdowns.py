@@ -9,32 +9,35 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelbook.functions.exact import MILLION, ratio, rounded_ratio, total
+from reelbook.functions.exact import MILLION, ratio, rounded_ratio, subtotals, total, total_of_subtotals
 from reelbook.functions.labels import BUDGET_KEY, RATING_KEY, RUNTIME_KEY
 from reelbook.functions.money import FINANCES_KNOWN
-from reelbook.functions.sql import named
+from reelbook.functions.sql import literals, named
 from reelbook.operators.joins import lookup_join
+from reelbook.operators.staging import is_small, unsplit_if_small
+
+_RATINGS = total_of_subtotals("vote_average")
 
 
 def sums_per_movie(movies: DataFrame, figures: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """Per ``movie_id`` (and ``by``): its number of ``movies``, how many are ``rated``, and the sum of each figure."""
-    sums = {f"{figure}_sum": total(figure) for figure in figures}
+    """Per ``movie_id`` (and ``by``): its number of ``movies``, how many are ``rated``, and each figure's subtotals."""
+    sums = {name: limb for figure in figures for name, limb in subtotals(figure).items()}
     return movies.groupBy("movie_id", *by).agg(*named(movies="count(*)", rated="count(vote_average)", **sums))
 
 
 def _paired(attributes: DataFrame, sums: DataFrame) -> DataFrame:
-    rows = attributes.select("id", "movie_id", "key_name", "key_value")
+    rows = unsplit_if_small(attributes).select("id", "movie_id", "key_name", "key_value")
     return lookup_join(rows, sums, ["movie_id"], spread_by=["id"])
 
 
 def attribute_summary(movies: DataFrame, attributes: DataFrame) -> DataFrame:
     """For every attribute value, the movies with known finances behind it: how many, their rating and their money."""
-    sums = sums_per_movie(movies.where(FINANCES_KNOWN), ["vote_average", "budget", "revenue"])
+    sums = sums_per_movie(unsplit_if_small(movies).where(FINANCES_KNOWN), ["vote_average", "budget", "revenue"])
     figures = named(
         count="sum(movies)",
-        avg_rating=rounded_ratio("sum(vote_average_sum)", "sum(rated)"),
-        avg_budget_millions=rounded_ratio("sum(budget_sum)", "sum(movies)", MILLION),
-        avg_revenue_millions=rounded_ratio("sum(revenue_sum)", "sum(movies)", MILLION),
+        avg_rating=rounded_ratio(_RATINGS, "sum(rated)"),
+        avg_budget_millions=rounded_ratio(total_of_subtotals("budget"), "sum(movies)", MILLION),
+        avg_revenue_millions=rounded_ratio(total_of_subtotals("revenue"), "sum(movies)", MILLION),
     )
     values = _paired(attributes, sums).groupBy("key_name", "key_value").agg(*figures)
     return values.orderBy("key_name", F.desc("count"), F.asc_nulls_last("key_value"))
@@ -44,11 +47,11 @@ def attribute_trends(
     movies: DataFrame, attributes: DataFrame, *, first_year: int = 2015, last_year: int = 2023, min_count: int = 10
 ) -> DataFrame:
     """Count and mean rating of every common attribute value, per release year."""
-    in_range = movies.where(f"release_year BETWEEN {first_year:d} AND {last_year:d}")
+    in_range = unsplit_if_small(movies).where(f"release_year BETWEEN {first_year:d} AND {last_year:d}")
     return (
         _paired(attributes, sums_per_movie(in_range, ["vote_average"], by=["release_year"]))
         .groupBy("release_year", "key_name", "key_value")
-        .agg(*named(count="sum(movies)", avg_rating=rounded_ratio("sum(vote_average_sum)", "sum(rated)")))
+        .agg(*named(count="sum(movies)", avg_rating=rounded_ratio(_RATINGS, "sum(rated)")))
         .where(f"count >= {min_count:d}")
         .orderBy("release_year", "key_name", F.desc("count"), F.asc_nulls_last("key_value"))
     )
@@ -56,11 +59,11 @@ def attribute_trends(
 
 def rating_distribution_kv(movies: DataFrame, attributes: DataFrame, *, first_year: int = 2015) -> DataFrame:
     """Recent movies per stored rating label, with the mean rating behind each label."""
-    sums = sums_per_movie(movies.where(f"release_year >= {first_year:d}"), ["vote_average"])
+    sums = sums_per_movie(unsplit_if_small(movies).where(f"release_year >= {first_year:d}"), ["vote_average"])
     return (
         _paired(attributes.where(f"key_name = '{RATING_KEY}'"), sums)
         .groupBy(*named(category="key_value"))
-        .agg(*named(count="sum(movies)", avg_rating=ratio("sum(vote_average_sum)", "sum(rated)")))
+        .agg(*named(count="sum(movies)", avg_rating=ratio(_RATINGS, "sum(rated)")))
         .orderBy(F.desc("count"), F.asc_nulls_last("category"))
     )
 
@@ -82,18 +85,25 @@ def three_label_matrix(movies: DataFrame, attributes: DataFrame, *, min_count: i
 def _label_cells(movies: DataFrame, attributes: DataFrame, keys: Sequence[str], min_count: int) -> DataFrame:
     """Sums per combination of labels, largest first, over the movies with a budget and a row under every key.
 
-    Equal labels of a movie are counted before the join, and the counts multiply instead of the rows.
+    Equal labels of a movie are counted before the join, and the counts multiply instead of the rows. The counts of all
+    keys come from one scan and are partitioned once.
     """
-    combinations = sums_per_movie(movies.where("budget > 0"), ["vote_average", "budget"])
+    counted = unsplit_if_small(attributes).where(f"key_name IN ({literals(keys)})")
+    counted = counted.groupBy("movie_id", "key_name", "key_value").count()
+    counted = counted.repartition(1).hint("shuffle_hash") if is_small(attributes) else counted.repartition("movie_id")
+    combinations = sums_per_movie(unsplit_if_small(movies).where("budget > 0"), ["vote_average", "budget"])
     for key in keys:
-        labels = attributes.where(f"key_name = '{key}'").groupBy("movie_id", *named(**{key: "key_value"}))
-        combinations = combinations.join(labels.agg(*named(**{f"{key}_rows": "count(*)"})), "movie_id")
-    weight = " * ".join(f"{key}_rows" for key in keys)
+        # Unlike a filter, a generator is not pushed below the shuffle that the keys share.
+        own = f"explode(IF(key_name = '{key}', array(key_value), NULL)) AS {key}"
+        combinations = combinations.join(counted.selectExpr("movie_id", f"count AS {key}_rows", own), "movie_id")
+    alike = combinations.groupBy(*keys, *named(weight=" * ".join(f"{key}_rows" for key in keys))).agg(
+        *named(movies="sum(movies)", rated="sum(rated)", ratings=_RATINGS, budgets=total_of_subtotals("budget"))
+    )
     sums = named(
-        movie_count=f"sum(movies * {weight})",
-        rated=f"sum(rated * {weight})",
-        ratings=total("vote_average_sum", f"({weight})"),
-        budgets=total("budget_sum", f"({weight})"),
+        movie_count="sum(movies * weight)",
+        rated="sum(rated * weight)",
+        ratings=total("ratings", "weight"),
+        budgets=total("budgets", "weight"),
     )
-    cells = combinations.groupBy(*keys).agg(*sums).where(f"movie_count >= {min_count:d}")
+    cells = alike.groupBy(*keys).agg(*sums).where(f"movie_count >= {min_count:d}")
     return cells.orderBy(F.desc("movie_count"), *map(F.asc_nulls_last, keys))

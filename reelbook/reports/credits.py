@@ -12,6 +12,7 @@ from reelbook.functions.exact import MILLION, rounded_mean, rounded_total, total
 from reelbook.functions.lists import explode_items, item_set
 from reelbook.functions.money import FINANCES_KNOWN, PROFIT
 from reelbook.functions.sql import named
+from reelbook.operators.staging import unsplit_if_small
 from reelbook.schemas import STAR_COLUMNS
 
 CREW_ROLES = ("writer", "producers", "music_composer", "director_of_photography")
@@ -43,7 +44,7 @@ _CREW_FIGURES = {
 
 
 def _financed_since(movies: DataFrame, first_year: int) -> DataFrame:
-    return movies.where(f"{FINANCES_KNOWN} AND release_year >= {first_year:d}")
+    return unsplit_if_small(movies).where(f"{FINANCES_KNOWN} AND release_year >= {first_year:d}")
 
 
 def company_report(

@@ -5,17 +5,26 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelbook.functions.exact import MILLION, rounded_mean, rounded_total, whole_total
+from reelbook.functions.exact import MILLION, rounded_ratio
 from reelbook.functions.labels import RATING_KEY
 from reelbook.functions.lists import explode_items, item_set
 from reelbook.functions.money import FINANCES_KNOWN, PROFIT
 from reelbook.functions.sql import named
+from reelbook.operators.staging import unsplit_if_small
 from reelbook.reports.rankings import descending
-from reelbook.reports.weights import WEIGHT, label_count, with_label_weights
+from reelbook.reports.weights import (
+    MONEY_FIGURES,
+    label_count,
+    weighted_count,
+    weighted_figures,
+    weighted_mean,
+    weighted_total,
+    with_label_weights,
+)
 
 _RATING_FIGURES = {
-    "total_movies": f"sum({WEIGHT})",
-    "avg_rating": rounded_mean("vote_average", WEIGHT),
+    "total_movies": weighted_count(),
+    "avg_rating": weighted_mean("vote_average"),
     "excellent_movies": label_count(RATING_KEY, "excellent"),
 }
 
@@ -23,19 +32,19 @@ GENRE_FIGURES = {
     **_RATING_FIGURES,
     "good_movies": label_count(RATING_KEY, "good"),
     "average_movies": label_count(RATING_KEY, "average"),
-    "avg_budget_millions": rounded_mean("budget", WEIGHT, MILLION),
-    "avg_revenue_millions": rounded_mean("revenue", WEIGHT, MILLION),
-    "avg_runtime": rounded_mean("runtime", WEIGHT),
-    "avg_popularity": rounded_mean("popularity", WEIGHT),
-    "total_profit_millions": rounded_total(PROFIT, WEIGHT, MILLION),
+    "avg_budget_millions": weighted_mean("budget", MILLION),
+    "avg_revenue_millions": weighted_mean("revenue", MILLION),
+    "avg_runtime": weighted_mean("runtime"),
+    "avg_popularity": weighted_mean("popularity"),
+    "total_profit_millions": rounded_ratio(weighted_total("profit"), "1", MILLION),
 }
 
 GENRE_BOOK_FIGURES = {
     **_RATING_FIGURES,
     "good_movies": label_count(RATING_KEY, "good"),
-    "avg_budget": rounded_mean("budget", WEIGHT),
-    "avg_revenue": rounded_mean("revenue", WEIGHT),
-    "total_profit": whole_total(PROFIT, WEIGHT),
+    "avg_budget": weighted_mean("budget"),
+    "avg_revenue": weighted_mean("revenue"),
+    "total_profit": f"CAST({weighted_total('profit')} AS DECIMAL(38,0))",
 }
 
 
@@ -49,10 +58,9 @@ def genre_report(
     figures: Mapping[str, str] = GENRE_FIGURES,
 ) -> DataFrame:
     """The best-rated genres among movies with known finances, with counts of stored rating labels and money figures."""
-    financed = movies.where(f"{FINANCES_KNOWN} AND release_year >= {first_year:d}").select(
-        "id", "movie_id", "genres", "vote_average", "budget", "revenue", "runtime", "popularity"
-    )
-    genres = _by_genre(financed, attributes, figures, min_movies)
+    financed = unsplit_if_small(movies).where(f"{FINANCES_KNOWN} AND release_year >= {first_year:d}")
+    measures = financed.select("id", "movie_id", "genres", "revenue", *named(**MONEY_FIGURES))
+    genres = _by_genre(measures, attributes, figures, min_movies)
     return genres.orderBy(*descending(["avg_rating", "total_movies"]), "genre").limit(limit)
 
 
@@ -60,16 +68,17 @@ def genre_rating_report(
     movies: DataFrame, attributes: DataFrame, *, first_year: int = 2010, min_movies: int = 10, limit: int = 15
 ) -> DataFrame:
     """The best-rated genres among all recent movies, whether or not their finances are known."""
-    recent = movies.where(f"release_year >= {first_year:d}").select("id", "movie_id", "genres", "vote_average")
-    genres = _by_genre(recent, attributes, _RATING_FIGURES, min_movies)
+    recent = unsplit_if_small(movies).where(f"release_year >= {first_year:d}")
+    measures = recent.select("id", "movie_id", "genres", "vote_average")
+    genres = _by_genre(measures, attributes, _RATING_FIGURES, min_movies)
     return genres.orderBy(*descending(["avg_rating"]), "genre").limit(limit)
 
 
 def _by_genre(movies: DataFrame, attributes: DataFrame, figures: Mapping[str, str], min_movies: int) -> DataFrame:
     """Aggregate over every item of ``genres``, empty and repeated ones too, and every stored rating label."""
     counted = {RATING_KEY: ("excellent", "good", "average")}
-    weighted = with_label_weights(movies.where("genres != ''"), attributes, counted)
-    genres = explode_items(weighted, "genres", "genre").groupBy("genre").agg(*named(**figures))
+    weighted = with_label_weights(movies.where("genres != ''"), unsplit_if_small(attributes), counted)
+    genres = weighted_figures(explode_items(weighted, "genres", "genre").drop("genres"), "genre", figures)
     return genres.where(f"total_movies >= {min_movies:d}")
 
 

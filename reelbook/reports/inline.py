@@ -8,6 +8,7 @@ from reelbook.functions.labels import BUDGET, COARSE_BUDGET, COARSE_RATING, RATI
 from reelbook.functions.money import FINANCES_KNOWN, PROFIT, SUCCESS_CATEGORY
 from reelbook.functions.sql import named
 from reelbook.operators.quantiles import exact_quantiles
+from reelbook.operators.staging import unsplit_if_small
 from reelbook.reports.rankings import leaders
 
 _COARSE_LABELS = {"rating_category": COARSE_RATING.label, "budget_category": COARSE_BUDGET.label}
@@ -33,7 +34,8 @@ def rating_labels_inline(movies: DataFrame, *, year: int = 2020, limit: int = 10
 def rating_distribution_inline(movies: DataFrame, *, first_year: int = 2015) -> DataFrame:
     """Recent movies per five-tier rating label, with their mean rating. Unrated ones count as "poor"."""
     return (
-        movies.where(f"release_year >= {first_year:d}")
+        unsplit_if_small(movies)
+        .where(f"release_year >= {first_year:d}")
         .groupBy(*named(category=RATING.label))
         .agg(*named(count="count(*)", avg_rating=mean("vote_average")))
         .orderBy(F.desc("count"), "category")

@@ -9,7 +9,7 @@ from reelbook.functions.labels import BUDGET_KEY, RATING_KEY, RUNTIME_KEY
 from reelbook.functions.money import FINANCES_KNOWN, PROFIT, PROFITABILITY
 from reelbook.functions.sql import literals, named
 from reelbook.operators.joins import lookup_join
-from reelbook.operators.staging import is_small, materialize
+from reelbook.operators.staging import is_small, materialize, unsplit_if_small
 from reelbook.reports.rankings import descending, leaders, rated_above
 
 
@@ -59,7 +59,8 @@ def attribute_listing(
 
 def _best_fully_labelled(movies: DataFrame, attributes: DataFrame, keys: Sequence[str], limit: int) -> DataFrame:
     has_all = " AND ".join(f"bool_or(key_name = '{key}')" for key in keys)
-    labelled = attributes.where(f"key_name IN ({literals(keys)})").groupBy("movie_id").agg(*named(has_all=has_all))
+    labels = unsplit_if_small(attributes).where(f"key_name IN ({literals(keys)})")
+    labelled = labels.groupBy("movie_id").agg(*named(has_all=has_all))
     listed = movies.select("movie_id", "id", "title", "vote_average")
     eligible = lookup_join(listed, labelled.where("has_all"), ["movie_id"], "left_semi", spread_by=["id"])
     return _labelled_leaders(eligible, attributes, keys, "vote_average", limit).select("id", "title", *keys)

@@ -13,7 +13,7 @@ from reelbook.operators.staging import measured
 # A team of up to this many companies is paired as it stands, which gives at most 120 pairs.
 SMALL_TEAM = 16
 
-_RECORD = ["movies", "rated", "ratings", "profit"]
+_RECORD = ["movies", "rated", "ratings", "profits"]
 
 
 def company_partnerships(movies: DataFrame, *, min_shared: int = 3) -> DataFrame:
@@ -33,7 +33,7 @@ def company_partnerships(movies: DataFrame, *, min_shared: int = 3) -> DataFrame
                 movies="count(*)",
                 rated="count(vote_average)",
                 ratings=total("vote_average"),
-                profit=total(PROFIT),
+                profits=total(PROFIT),
             )
         )
     )
@@ -47,7 +47,7 @@ def company_partnerships(movies: DataFrame, *, min_shared: int = 3) -> DataFrame
     figures = named(
         movie_count="sum(movies)",
         avg_rating=rounded_ratio("sum(ratings)", "sum(rated)"),
-        total_profit_millions=rounded_total("profit", unit=MILLION),
+        total_profit_millions=rounded_total("profits", unit=MILLION),
     )
     return pairs.groupBy("company_a", "company_b").agg(*figures).where(f"movie_count >= {min_shared:d}")
 

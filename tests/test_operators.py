@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 
 from reelbook.functions import exact
 from reelbook.operators import quantiles
-from reelbook.operators.joins import lookup_join
+from reelbook.operators.joins import lookup_join, narrowed_to
 from reelbook.operators.ordinals import with_ordinal
 from reelbook.operators.staging import materialize, partitions_sized_for
+from reelbook.sources.dataset import read_table
 from reelbook.sources.scratch import scratch_folder, scratch_scope
-from tests.support import assert_same_rows, rows, settings
+from tests.support import assert_same_rows, physical_plan, read_records, rows, settings
 
 UNMERGED = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "16"}
 
@@ -102,9 +103,31 @@ def test_means_are_rounded_once_and_sums_exceed_64_bits(spark):
     assert rows(figures) == [(7.0, 20_001 * (2**63 - 1), None)]
 
 
-def test_a_mean_of_endless_quotients_that_lies_on_a_half_rounds_up(spark):
-    films = spark.createDataFrame([(1, 3), (1, 3), (1, 3), (1, 50)], "revenue long, budget long")
-    assert rows(films.selectExpr(exact.rounded_mean_of_ratios("revenue", "budget"))) == [(0.26,)]
+def test_limbs_add_up_to_the_exact_total_of_every_figure(spark, awkward_dir):
+    figures, movies = ["vote_average", "popularity", "runtime", "budget"], read_records(awkward_dir, "movies")
+    totals = read_table(spark, awkward_dir, "movies").selectExpr(*map(exact.total, figures))
+    assert rows(totals) == [tuple(sum(movie[figure] or 0 for movie in movies) for figure in figures)]
+
+
+def test_the_keys_of_a_batch_reach_the_scan_as_ranges(spark):
+    stored = materialize(spark.range(-5, 1_000).union(spark.range(1).selectExpr(f"{2**63 - 1}")))
+    batch = spark.createDataFrame([(3,), (5,), (None,), (-(2**63),), (2**63 - 1,)], "id bigint")
+    found = narrowed_to(stored, batch, "id")
+
+    assert "PushedFilters: [Or(" in physical_plan(found)
+    assert sorted(rows(found)) == [(3,), (5,), (2**63 - 1,)]
+    assert narrowed_to(stored, batch.limit(0), "id").isEmpty()
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_joins_on_the_same_rows_share_one_probe(spark):
+    facts, context = materialize(spark.range(200).selectExpr("id % 2 AS key", "id")), spark.sparkContext
+    lookup_join(facts, facts.select("key").distinct(), ["key"], spread_by=["id"])
+    context.setLocalProperty("spark.jobGroup.id", "second join")
+    again = lookup_join(facts, spark.range(9).toDF("key"), ["key"], spread_by=["id"])
+    context.setLocalProperty("spark.jobGroup.id", None)
+
+    assert "_salt" in physical_plan(again) and not context.statusTracker().getJobIdsForGroup("second join")
 
 
 def test_a_scope_removes_only_its_own_scratch_folders(spark):

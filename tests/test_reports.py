@@ -8,7 +8,7 @@ import pytest
 from reelbook import catalog
 from reelbook.attributes.views import movies_matching_attributes
 from reelbook.plans.report import Report
-from reelbook.reports import listings, partnerships, queries, rankings
+from reelbook.reports import listings, partnerships, queries, rankings, years
 from reelbook.sources.dataset import read_catalogue
 from tests.support import frame, physical_plan, rows, settings
 
@@ -84,3 +84,18 @@ def test_filters_and_columns_reach_the_scan(spark, sample_dir):
 
 def test_places_are_limited_before_the_shuffle(spark, sample_dir):
     assert re.search(r"WindowGroupLimit .*Partial", physical_plan(queries.top_movies_per_genre_year(spark, sample_dir)))
+
+
+@pytest.mark.parametrize("broadcast_limit", ["-1", "10m"])
+@pytest.mark.parametrize("query", [queries.rating_budget_matrix, queries.three_label_matrix])
+def test_a_label_matrix_scans_each_table_once(spark, sample_dir, query, broadcast_limit):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        matrix = query(spark, sample_dir)
+        matrix.collect()
+    assert physical_plan(matrix).split("== Initial Plan ==")[0].count("FileScan") == 2
+
+
+def test_a_mean_of_endless_quotients_that_lies_on_a_half_rounds_up(spark):
+    films = ({"id": n, "release_year": 2020, "revenue": 1, "budget": budget} for n, budget in enumerate([3, 3, 3, 50]))
+    trends = years.industry_trends(frame(spark, "movies", *films), frame(spark, "movie_keyvalue"))
+    assert rows(trends, "avg_roi") == [(0.26,)]
