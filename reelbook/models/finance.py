@@ -19,6 +19,9 @@ from reelbook.operators.staging import materialize
 # The ridge penalty in rows: a genre or company with about this many movies gets half its observed effect.
 PRIOR_ROWS = 20
 
+# A fit normally converges in about five iterations. One that has not after this many is an error.
+MAX_ITERATIONS = 100
+
 # Tiny budgets are mostly typed in thousands or millions, so below 100,000 the budget gets a slope of its own.
 _BUDGET = ("ln(budget / 1e7)", "least(ln(budget / 1e5), 0)")
 _RUNTIME = ("IF(runtime > 0, (least(runtime, 240) - 100) / 30, 0)", "IF(runtime > 0, 0, 1)")
@@ -81,13 +84,16 @@ def _learn_and_score(examples: DataFrame, first_scored_year: int, family: str, u
         return scored.withColumn("prediction", F.expr(untrained))
 
     # A constant feature would make the equations singular, and Spark would fall back on an inexact solver.
-    summary = training.agg(F.count("label"), F.avg("label"), Summarizer.variance(training.features))
-    size, mean, variances = summary.first()
+    summary = training.agg(F.count("label"), F.avg("label"), F.var_pop("label"), Summarizer.variance(training.features))
+    size, mean, label_variance, variances = summary.first()
     varying = variances.toArray().nonzero()[0].tolist()
-    if not varying:
+    if not varying or not label_variance:
         return scored.withColumn("prediction", F.lit(mean))
     slicer = VectorSlicer(inputCol="features", outputCol="varying", indices=varying)
     learner = GeneralizedLinearRegression(
-        family=family, featuresCol="varying", regParam=PRIOR_ROWS / size, maxIter=8, tol=1e-3
+        family=family, featuresCol="varying", regParam=PRIOR_ROWS / size, maxIter=MAX_ITERATIONS, tol=1e-3
     )
-    return learner.fit(slicer.transform(training)).transform(slicer.transform(scored))
+    model = learner.fit(slicer.transform(training))
+    if model.summary.numIterations >= MAX_ITERATIONS:
+        raise ArithmeticError(f"the model has not converged in {MAX_ITERATIONS} iterations")
+    return model.transform(slicer.transform(scored))

@@ -1,43 +1,63 @@
 """A movie's main genre from its plot summary.
 
 The model is complement naive Bayes over word counts, which unlike the plain kind does not favour the common genres.
-See Rennie et al., "Tackling the poor assumptions of naive Bayes text classifiers" (2003).
+See Rennie et al., "Tackling the poor assumptions of naive Bayes text classifiers" (2003). It is a table with one weight
+for each word and genre that occur together, and is applied by a join, so it holds any number of either.
 """
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, RegexTokenizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# The model knows the commonest genres and words, which bounds it at about three million weights.
-PREDICTED_GENRES = 64
-VOCABULARY = 50_000
+from reelbook.functions.sql import literal, named
+from reelbook.operators.joins import lookup_join
+from reelbook.operators.staging import materialize, measured
+
+_WORDS = f"regexp_extract_all(lower(overview), {literal(r'[\p{L}\p{M}\p{N}]+|\S')}, 0)"
+
+# Logarithms are summed as whole numbers of this unit, so that no prediction depends on the order of a sum.
+_UNIT = 1e-9
 
 
 def genre_from_overview(movies: DataFrame, *, first_scored_year: int = 2020) -> DataFrame:
     """Predict the main genre, the first in ``genres``, of every movie with an overview that is not trained on.
 
-    Training takes the movies before ``first_scored_year`` that have a main genre. Raises ``ValueError`` if there are
-    movies to score but none to learn from.
+    Training takes the movies before ``first_scored_year`` that have a main genre. A movie is given one of the genres
+    that share a word with it, or else the commonest. Raises ``ValueError`` if there are movies to score but none to
+    learn from.
     """
-    described = movies.where("overview != ''").selectExpr(
-        "id", "overview", "release_year", "nullif(trim(substring_index(genres, ',', 1)), '') AS main_genre"
+    described = movies.where("overview != ''").select(
+        "id", "release_year", *named(words=_WORDS, main_genre="nullif(trim(substring_index(genres, ',', 1)), '')")
     )
-    tokenizer = RegexTokenizer(inputCol="overview", outputCol="words", pattern=r"[\p{L}\p{M}\p{N}]+|\S", gaps=False)
-    examples = tokenizer.transform(described)
     is_training = f"coalesce(main_genre IS NOT NULL AND release_year < {first_scored_year:d}, false)"
-    training, scored = examples.where(is_training), examples.where(f"NOT {is_training}")
+    training, scored = described.where(is_training), described.where(f"NOT {is_training}")
 
-    by_frequency = training.groupBy("main_genre").count().orderBy(F.desc("count"), "main_genre")
-    genres = [row.main_genre for row in by_frequency.take(PREDICTED_GENRES)]
-    if not genres:
+    commonest = training.groupBy("main_genre").count().orderBy(F.desc("count"), "main_genre").first()
+    if not commonest:
         if not scored.isEmpty():
             raise ValueError(f"no movie before {first_scored_year} has both an overview and a genre to learn from")
         return scored.selectExpr("id", "main_genre", "main_genre AS predicted_genre")
 
-    counter = CountVectorizer(inputCol="words", outputCol="features", vocabSize=VOCABULARY).fit(training)
-    names = F.split(F.lit(",".join(genres)), ",")
-    labelled = counter.transform(training).withColumn("label", F.array_position(names, F.col("main_genre")) - 1)
-    model = NaiveBayes(modelType="complement").fit(labelled.where("label >= 0"))
-    predicted = F.get(names, F.col("prediction").cast("int")).alias("predicted_genre")
-    return model.transform(counter.transform(scored)).select("id", "main_genre", predicted)
+    words = scored.selectExpr("id", "size(words) AS length", "explode(words) AS word")
+    evidence = lookup_join(words, _weights(training), ["word"], spread_by=["id"]).groupBy("id", "genre")
+    scores = evidence.agg(*named(score="sum(weight) + max(length * base)"))
+    best = scores.groupBy("id").agg(*named(genre="min_by(genre, struct(-score, genre))"))
+    predicted = F.coalesce("genre", F.lit(commonest.main_genre)).alias("predicted_genre")
+    return scored.join(best, "id", "left").select("id", "main_genre", predicted)
+
+
+def _weights(training: DataFrame) -> DataFrame:
+    """A word speaks for a genre by minus the logarithm of its smoothed share among all other genres.
+
+    Apart from a term that is the same for all genres, that is the genre's ``base``, plus a ``weight`` which is zero
+    unless the genre has the word.
+    """
+    counts = materialize(training.selectExpr("main_genre AS genre", "explode(words) AS word").groupBy("genre", "word").count())
+    words = measured(counts.groupBy("word").agg(*named(of_word="sum(count)")))
+    genres = measured(counts.groupBy("genre").agg(*named(of_genre="sum(count)")))
+    smoothed_total = words.selectExpr("coalesce(sum(of_word + 1), 0)").first()[0]
+    known = lookup_join(counts, genres, ["genre"], spread_by=["word"]).join(words, "word")
+    weights = named(
+        weight=f"bigint(ln((of_word + 1) / (of_word + 1 - count)) / {_UNIT})",
+        base=f"bigint(ln(1 - of_genre / {smoothed_total}) / {_UNIT})",
+    )
+    return materialize(known.select("word", "genre", *weights))

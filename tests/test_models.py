@@ -93,3 +93,16 @@ def test_one_movie_is_enough_to_learn_from(spark):
     assert rows(genre.genre_from_overview(movies)) == [(2, "Drama", "Drama")]
     with pytest.raises(ValueError, match="to learn from"):
         genre.genre_from_overview(movies, first_scored_year=1990)
+
+
+def test_no_genre_and_no_word_is_too_rare_to_be_learned(spark):
+    movies = spark.range(120_000).selectExpr(
+        "id", "'Genre ' || id % 100 AS genres", "'word' || id % 60000 AS overview", "2019 + id DIV 60000 AS release_year"
+    )
+    assert genre.genre_from_overview(movies).where("predicted_genre = main_genre").count() == 60_000
+
+
+def test_a_fit_that_has_not_converged_is_an_error(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr(finance, "MAX_ITERATIONS", 2)
+    with pytest.raises(ArithmeticError, match="not converged"):
+        queries.profitability_classifier(spark, sample_dir)
