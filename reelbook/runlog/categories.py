@@ -89,10 +89,10 @@ def time_matrix(runs: DataFrame) -> DataFrame:
 
     A list holds the runs of one suite execution. For a log that is not divided into such, use ``run_ordinals``.
     """
-    lists = (
-        _categorised(runs)
-        .groupBy("suite_id", "category")
-        .agg(*named(run_count="count(*)", times="sort_array(collect_list(struct(seq, execution_time))).execution_time"))
-    )
-    padding = "array_repeat(0D, int(max(run_count) OVER (PARTITION BY suite_id) - run_count))"
-    return lists.withColumn("times", F.expr(f"concat(times, {padding})"))
+    listed = _categorised(runs).selectExpr("suite_id", "category", "struct(seq, execution_time) AS run")
+    # Each list's width comes from counts alone and is shuffled with its runs, so the finished lists need not move.
+    counts = listed.groupBy("suite_id", "category").count()
+    widths = counts.selectExpr("suite_id", "category", "max(count) OVER (PARTITION BY suite_id) AS width")
+    times = "concat(sort_array(collect_list(run)).execution_time, array_repeat(0D, int(max(width) - count(run))))"
+    lists = listed.unionByName(widths, allowMissingColumns=True).groupBy("suite_id", "category")
+    return lists.agg(*named(run_count="count(run)", times=times))

@@ -4,19 +4,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelbook.functions.sql import full_match, named
+from reelbook.operators.staging import materialize
 from reelbook.schemas import TABLES, ddl
 from reelbook.sources.table import Table, publish
 
 _EXPORTED_RUN = {("timestamp" if name == "finished_at" else name): kind for name, kind in TABLES["query_runs"].items()}
 
-# Fields are read as text and converted afterwards, so that one unreadable field does not spoil its file.
-_LOGGED_RUN = ddl(dict.fromkeys(("category", "test_name", "execution_time", "row_count", "timestamp"), "string"))
+UNSOUND_FILES = "unsound_files"
+
+# Fields are read as whatever they hold and converted afterwards, so that one unreadable field does not spoil its file.
+_LOGGED_RUN = "category variant, test_name variant, execution_time string, row_count string, timestamp string"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_INTEGER = r"-?[0-9]+"
+_NUMBER = rf"{_INTEGER}(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
 _LOCAL_TIME = r"[0-9]{4}-[0-9]{2}-[0-9]{2}(?:[T ][0-9:.]+)?"
 
 
 def export_runs_json(runs: DataFrame, folder: str) -> Table:
-    """Publish the runs as JSON lines, with explicit nulls and ``finished_at`` as an ISO ``timestamp``."""
+    """Publish the runs as JSON lines, with explicit nulls and ``finished_at`` as an ISO ``timestamp``.
+
+    The result's ``folders()`` names the one folder that holds this export, for readers outside this library.
+    """
     return publish(runs.withColumnRenamed("finished_at", "timestamp").select(*_EXPORTED_RUN), folder, "json")
 
 
@@ -37,30 +45,49 @@ def read_result_folder(spark: SparkSession, folder: str) -> DataFrame:
 def load_result_files(files: DataFrame, folder: str) -> DataFrame:
     """Load log files ``(file_id, file_name, file_text)`` into the table ``<folder>/runs`` and return the new rows.
 
-    A file counts only if it is one complete JSON array of objects. Any other goes to ``<folder>/unsound_files``
-    whole. A field that is absent or unreadable as its type is null.
+    Files whose runs are stored already are passed over. Unsound ones go to ``<folder>/unsound_files``, once.
+    """
+    spark = files.sparkSession
+    stored = Table(spark, f"{folder}/runs")
+    runs, unsound = parse_result_files(stored.absent(files, ["file_id"]))
+    Table(spark, f"{folder}/{UNSOUND_FILES}").append_absent(unsound, ["file_id"])
+    return stored.append(runs)
+
+
+def parse_result_files(files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The typed runs of the files that are one complete JSON array of objects, and the other files, whole.
+
+    A field that is absent or unreadable as its type is null.
     """
     # from_json would accept a lone object for an array, and ignore whatever follows the first value. Nested in an
-    # outer array before a marker, the text parses only if it is exactly one array.
-    nested = F.expr("""'[' || file_text || ', [{"category": "end of file"}]]'""")
+    # outer array before its own hash, which it cannot contain, the text parses only if it is exactly one array.
+    seal = "sha2(file_text, 256)"
+    nested = F.expr(f"""'[' || file_text || ', [{{"timestamp": "' || {seal} || '"}}]]'""")
     parsed = files.withColumn("parts", F.from_json(nested, f"array<array<struct<{_LOGGED_RUN}>>>", _STRICT_JSON))
-    sound = """coalesce(size(parts) = 2 AND get(get(parts, 1), 0).category = 'end of file'
-                        AND forall(get(parts, 0), run -> run IS NOT NULL), false)"""
+    sound = f"""size(parts) = 2 AND get(get(parts, 1), 0).timestamp = {seal}
+                AND forall(get(parts, 0), run -> run IS NOT NULL)"""
+    typed = f"""named_struct(
+        'record_no', position + 1,
+        'category', {_text("run.category")},
+        'test_name', {_text("run.test_name")},
+        'execution_time', {_finite(_read("run.execution_time", _NUMBER, "DOUBLE"))},
+        'row_count', {_read("run.row_count", _INTEGER, "BIGINT")},
+        'finished_at', {_read("run.timestamp", _LOCAL_TIME, "TIMESTAMP_NTZ")})"""
     # A generator keeps the optimizer from parsing the text again for every use of the result.
-    checked = parsed.select(*files.columns, *named(runs=f"explode(array(IF({sound}, parts[0], NULL)))"))
+    runs = named(runs=f"explode(array(IF({sound}, transform(parts[0], (run, position) -> {typed}), NULL)))")
+    kept_text = F.expr("IF(runs IS NULL, file_text, NULL)")
+    checked = materialize(parsed.select(*files.columns, *runs).withColumn("file_text", kept_text))
+    return checked.selectExpr("file_id", "inline(runs)"), checked.where("runs IS NULL").drop("runs")
 
-    spark = files.sparkSession
-    Table(spark, f"{folder}/unsound_files").append(checked.where("runs IS NULL").drop("runs"))
-    is_local_time = full_match("run.timestamp", _LOCAL_TIME)
-    typed = checked.selectExpr("file_id", "posexplode(runs) AS (position, run)").select(
-        "file_id",
-        *named(
-            record_no="position + 1",
-            category="run.category",
-            test_name="run.test_name",
-            execution_time="try_cast(run.execution_time AS DOUBLE)",
-            row_count="try_cast(run.row_count AS BIGINT)",
-            finished_at=f"try_cast(IF({is_local_time}, run.timestamp, NULL) AS TIMESTAMP_NTZ)",
-        ),
-    )
-    return Table(spark, f"{folder}/runs").append(typed)
+
+def _text(field: str) -> str:
+    return f"IF(schema_of_variant({field}) RLIKE '^(OBJECT|ARRAY)', NULL, CAST({field} AS STRING))"
+
+
+def _read(field: str, form: str, kind: str) -> str:
+    """A cast alone would also accept such texts as 1.5d and NaN."""
+    return f"try_cast(IF({full_match(field, form)}, {field}, NULL) AS {kind})"
+
+
+def _finite(number: str) -> str:
+    return f"IF(abs({number}) < double('inf'), {number}, NULL)"

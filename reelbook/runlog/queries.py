@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelbook.runlog import categories, json_logs, pairs, runs, summary
+from reelbook.runlog import analysis, categories, json_logs, pairs, runs, summary
 from reelbook.sources.dataset import read_table
 from reelbook.sources.scratch import scratch_folder
 
@@ -89,6 +89,11 @@ def load_result_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return json_logs.load_result_files(read_table(spark, data_dir, "result_files"), scratch_folder(spark, "results"))
 
 
+def analyse_result_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish all timing analyses of the archived JSON logs, and return their main figures per category."""
+    return analysis.analyse_result_files(read_table(spark, data_dir, "result_files"), scratch_folder(spark, "results"))
+
+
 def fair_win_tally(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per question, the tally of only those pairs in which both sides were timed and both returned rows."""
     return pairs.fair_win_tally(read_table(spark, data_dir, "paired_runs"))

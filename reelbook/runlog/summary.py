@@ -1,54 +1,58 @@
-"""One nested JSON summary per suite execution."""
+"""One nested JSON summary per suite execution.
 
-from pyspark.sql import DataFrame
+A suite may have any number of pairs and categories, so no row ever holds their list. A document is written as a sorted
+stream of text pieces instead, one for each member of a list and one for each stretch between the lists.
+"""
 
-from reelbook.functions.sql import named
+from functools import reduce
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from reelbook.functions.sql import literal, literals, named
 from reelbook.operators.joins import lookup_join
-from reelbook.operators.staging import measured
+from reelbook.operators.staging import materialize
 from reelbook.runlog.categories import FASTEST_CATEGORY, SLOWEST_CATEGORY, four_decimals
 from reelbook.runlog.pairs import KV_WON, compare_pairs
 from reelbook.runlog.runs import fastest, slowest
-from reelbook.sources.table import Table, publish
-
-# About 50 MB of JSON in one line.
-MAX_EMBEDDED_PAIRS = 250_000
+from reelbook.sources.table import FORMAT_OPTIONS, Table
 
 _RUN = "struct(seq, category, test_name, execution_time, row_count, finished_at AS timestamp)"
 _PAIR = "struct(pair_id, test_name, kv_time, traditional_time, kv_rows, traditional_rows, winner, improvement)"
+_BY_CATEGORY = "CAST(NULL AS struct<mean map<string, double>, std map<string, double>>)"
 
 
 def write_suite_summaries(runs: DataFrame, pairs: DataFrame, folder: str) -> DataFrame:
-    """Publish one JSON document per logged suite in ``<folder>/documents``, and return the documents as written.
-
-    A document has the ``summary`` totals with the fastest and slowest run, the ``category_analysis`` with mean and
-    deviation by category, the ``verdict`` on categories and pairs, all ``comparison_results`` and a ``timestamp``.
+    """Publish one line of JSON per logged suite in ``<folder>/documents``, and return them without their lists.
 
-    A suite with more pairs than one document can hold has null ``comparison_results``. All its pairs are then in
-    ``<folder>/long_comparisons``, one per line.
+    A document has the ``summary`` totals with the fastest and slowest run, the ``verdict`` on categories and pairs, a
+    ``timestamp``, the ``category_analysis`` with mean and deviation by category, and all ``comparison_results``.
     """
-    tallies = measured(pairs.groupBy("suite_id").agg(*named(comparisons="count(*)", kv_wins=f"count_if({KV_WON})")))
-    embedded = compare_pairs(pairs)
-    too_long = tallies.where(f"comparisons > {MAX_EMBEDDED_PAIRS}").select("suite_id")
-    apart = Table(pairs.sparkSession, f"{folder}/long_comparisons")
-    if apart.exists or not too_long.isEmpty():
-        too_long = measured(too_long)
-        listed_apart = lookup_join(embedded, too_long, ["suite_id"], "left_semi", spread_by=["pair_id"])
-        apart.replace(listed_apart, file_format="json")
-        embedded = lookup_join(embedded, too_long, ["suite_id"], "left_anti", spread_by=["pair_id"])
-    lists = embedded.groupBy("suite_id").agg(*named(listed=f"sort_array(collect_list({_PAIR}))"))
+    categories = materialize(_by_category(runs))
+    heads = materialize(_heads(categories, pairs))
+    compared = compare_pairs(lookup_join(pairs, heads.select("suite_id"), ["suite_id"], spread_by=["pair_id"]))
+    named_categories = categories.where("category IS NOT NULL")
 
-    verdict = """struct(fastest_category, slowest_category, coalesce(comparisons, 0) AS comparisons,
-                        coalesce(kv_wins, 0) AS kv_wins, coalesce(comparisons - kv_wins, 0) AS traditional_wins)"""
-    suites = _summarise_runs(runs).join(tallies, "suite_id", "left").join(lists, "suite_id", "left")
-    documents = suites.select(
-        "suite_id",
-        "summary",
-        "category_analysis",
-        *named(
-            verdict=verdict, comparison_results="IF(comparisons IS NULL, array(), listed)", timestamp="localtimestamp()"
-        ),
-    )
-    return publish(documents, f"{folder}/documents", "json").read()
+    def stretch(text: str) -> DataFrame:
+        return heads.select("suite_id", *named(text=text))
+
+    def entries(figure: str) -> DataFrame:
+        return named_categories.select("suite_id", "category", *named(text=_members(f"map(category, {figure})")))
+
+    sections = [
+        stretch(f"""'{{' || {_members("struct(*)")} || ',"category_analysis":{{"mean":{{'"""),
+        entries("mean_time"),
+        stretch(literal('},"std":{')),
+        entries("std_time"),
+        stretch(literal('}},"comparison_results":[')),
+        compared.select("suite_id", "pair_id", *named(text=_json(_PAIR))),
+        stretch(literal("]}")),
+    ]
+    lists = compared.select(*named(category_analysis=_BY_CATEGORY, comparison_results=f"array({_PAIR})"))
+    documents = Table(runs.sparkSession, f"{folder}/documents")
+    load = documents.stage(_in_order(sections), "text", lineSep=" ")
+    documents.commit([load], f"{heads.schema.toDDL()},{lists.schema.toDDL()}", file_format="json")
+    return heads
 
 
 def headline_figures(documents: DataFrame) -> DataFrame:
@@ -64,8 +68,8 @@ def headline_figures(documents: DataFrame) -> DataFrame:
     )
 
 
-def _summarise_runs(runs: DataFrame) -> DataFrame:
-    categories = runs.groupBy("suite_id", "category").agg(
+def _by_category(runs: DataFrame) -> DataFrame:
+    return runs.groupBy("suite_id", "category").agg(
         *named(
             tests="count(*)",
             time="sum(execution_time)",
@@ -75,18 +79,39 @@ def _summarise_runs(runs: DataFrame) -> DataFrame:
             slowest=slowest(_RUN),
         )
     )
+
+
+def _heads(categories: DataFrame, pairs: DataFrame) -> DataFrame:
     summary = """struct(sum(tests) AS total_tests, sum(time) AS total_time, sum(time) / sum(tests) AS average_time,
                         min_by(fastest, struct(fastest.execution_time, fastest.seq)) AS fastest_test,
                         min_by(slowest, struct(-slowest.execution_time, slowest.seq)) AS slowest_test)"""
-    means, deviations = (
-        f"map_from_entries(sort_array(collect_list(struct(category, {figure})) FILTER (WHERE category IS NOT NULL)))"
-        for figure in ("mean_time", "std_time")
-    )
-    return categories.groupBy("suite_id").agg(
-        *named(
-            summary=summary,
-            category_analysis=f"struct({means} AS mean, {deviations} AS std)",
-            fastest_category=f"({FASTEST_CATEGORY}).category",
-            slowest_category=f"({SLOWEST_CATEGORY}).category",
-        )
-    )
+    extremes = {"fastest_category": f"({FASTEST_CATEGORY}).category", "slowest_category": f"({SLOWEST_CATEGORY}).category"}
+    verdict = """struct(fastest_category, slowest_category, coalesce(comparisons, 0) AS comparisons,
+                        coalesce(kv_wins, 0) AS kv_wins, coalesce(comparisons - kv_wins, 0) AS traditional_wins)"""
+    suites = categories.groupBy("suite_id").agg(*named(summary=summary, **extremes))
+    tallies = pairs.groupBy("suite_id").agg(*named(comparisons="count(*)", kv_wins=f"count_if({KV_WON})"))
+    closing = named(verdict=verdict, timestamp="localtimestamp()")
+    return suites.join(tallies, "suite_id", "left").select("suite_id", "summary", *closing)
+
+
+def _in_order(sections: list[DataFrame]) -> DataFrame:
+    """The pieces of each suite in a row, with commas within a section and a line feed between documents."""
+    numbered = (pieces.withColumn("section", F.lit(number)) for number, pieces in enumerate(sections))
+    pieces = reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), numbered)
+    order = ["suite_id", "section", "category", "pair_id"]
+    follows_member = F.row_number().over(Window.partitionBy(*order[:2]).orderBy(*order[2:])) > 1
+    ordered = pieces.repartition("suite_id").withColumn("follows_member", follows_member).sortWithinPartitions(*order)
+    # The low 33 bits of this id number the rows of a partition, and so of a file.
+    placed = ordered.withColumn("starts_file", F.monotonically_increasing_id() % (1 << 33) == 0)
+    lead = r"CASE WHEN follows_member THEN ',' WHEN section = 0 AND NOT starts_file THEN '\n' ELSE '' END"
+    return placed.selectExpr(f"{lead} || text")
+
+
+def _json(value: str) -> str:
+    options = FORMAT_OPTIONS["json"]
+    return f"to_json({value}, map({literals(text for option in options.items() for text in option)}))"
+
+
+def _members(value: str) -> str:
+    """A struct or map as JSON, without its braces."""
+    return f"substring({_json(value)}, 2, length({_json(value)}) - 2)"

@@ -4,10 +4,13 @@ import json
 from collections import Counter
 from datetime import datetime
 
-from reelbook.runlog import queries, summary
+from reelbook.runlog import analysis, json_logs, queries, summary
+from reelbook.schemas import TABLES, conform
+from reelbook.sources.dataset import read_table
 from reelbook.sources.table import Table
-from tests.support import frame, json_lines, read_records, rows
+from tests.support import frame, json_lines, physical_plan, read_records, rows
 
+PAIRS = TABLES["paired_runs"]
 NOON = datetime(2025, 3, 1, 12)
 
 
@@ -54,12 +57,59 @@ def test_summary_documents_are_nested_and_keep_nulls(spark, tmp_path):
     assert documents[2]["comparison_results"] == []
 
 
-def test_pairs_that_no_document_could_hold_are_written_beside_it(spark, tmp_path, monkeypatch):
-    with monkeypatch.context() as patch:
-        patch.setattr(summary, "MAX_EMBEDDED_PAIRS", 1)
-        document = write_summaries(spark, tmp_path)[1]
+def test_one_document_lists_all_pairs_of_a_very_long_suite(spark, tmp_path):
+    runs = frame(spark, "query_runs", *({"seq": n, "suite_id": n, "execution_time": 1.0} for n in range(9)))
+    pairs = conform(spark.range(260_009).selectExpr("-id AS pair_id", "IF(id < 9, id + 1, 0) AS suite_id"), PAIRS)
+    summary.write_suite_summaries(runs, pairs, str(tmp_path))
 
-    assert document["comparison_results"] is None and document["verdict"]["comparisons"] == 2
-    assert sorted(pair["pair_id"] for pair in json_lines(Table(spark, tmp_path / "long_comparisons"))) == [0, 1]
-    write_summaries(spark, tmp_path)
-    assert json_lines(Table(spark, tmp_path / "long_comparisons")) == []
+    table = Table(spark, tmp_path / "documents")
+    listed = {each["suite_id"]: [pair["pair_id"] for pair in each["comparison_results"]] for each in json_lines(table)}
+    assert listed == {0: list(range(-260_008, -8))} | {suite: [1 - suite] for suite in range(1, 9)}
+    assert rows(table.read().where("suite_id = 2"), "comparison_results.pair_id") == [([-1],)]
+
+
+def test_a_plain_reader_never_sees_two_exports_at_once(spark, tmp_path):
+    runs = frame(spark, "query_runs", {"seq": 1}, {"seq": 2})
+    json_logs.export_runs_json(runs, str(tmp_path))
+    [current] = json_logs.export_runs_json(runs.where("seq = 2"), str(tmp_path)).folders()
+
+    assert spark.read.schema("seq bigint").json(str(tmp_path)).isEmpty()
+    assert rows(spark.read.json(current), "seq") == [(2,)]
+
+
+def test_unreadable_fields_are_null_and_a_second_load_adds_nothing(spark, tmp_path):
+    # These logs, the damaged one included, are made up.
+    texts = [
+        '[{"execution_time": "1.5d", "category": {"a": 1}, "test_name": "{b}", "row_count": 2.5}]',
+        '[{"execution_time": "NaN", "category": [], "row_count": 7}, {"execution_time": 1e999}, {"execution_time": 2}]',
+        '[{"test_name":"x"}], [{"category":"end of file"}]] junk',
+    ]
+    files = frame(spark, "result_files", *({"file_id": n, "file_text": text} for n, text in enumerate(texts)))
+
+    assert sorted(rows(json_logs.load_result_files(files, str(tmp_path)).drop("finished_at"))) == [
+        (0, 1, None, "{b}", None, None),
+        (1, 1, None, None, None, 7),
+        (1, 2, None, None, None, None),
+        (1, 3, None, None, 2.0, None),
+    ]
+    assert json_logs.load_result_files(files, str(tmp_path)).isEmpty()
+    assert rows(Table(spark, tmp_path / "unsound_files").read(), "file_text") == [(texts[2],)]
+
+
+def test_a_second_analysis_replaces_all_tables_of_the_first(spark, awkward_dir, tmp_path):
+    def sizes():
+        return {folder.name: Table(spark, folder).read().count() for folder in tmp_path.iterdir()}
+
+    files = read_table(spark, awkward_dir, "result_files")
+    analysis.analyse_result_files(files, str(tmp_path))
+    assert sizes().items() >= {"run_log": 7, "time_trend": 7, "incomplete_runs": 6, "unsound_files": 13}.items()
+    assert sorted(rows(Table(spark, tmp_path / "run_log").read(), "seq", "suite_id")) == [
+        (seq, (seq - 1) // 2) for seq in range(1, 8)
+    ]
+
+    analysis.analyse_result_files(files.limit(0), str(tmp_path))
+    assert len(sizes()) == 11 and {name for name, size in sizes().items() if size} == {"run_totals"}
+
+
+def test_finished_lists_of_times_are_not_shuffled_again(spark, sample_dir):
+    assert physical_plan(queries.time_matrix(spark, sample_dir)).splitlines()[1].startswith("+- ObjectHashAggregate")
