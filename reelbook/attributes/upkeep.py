@@ -9,22 +9,27 @@ from reelbook.operators.staging import materialize
 from reelbook.schemas import DEFAULT_KEY_TYPE
 from reelbook.sources.warehouse import Warehouse
 
+APPENDED_ENTRIES = "appended_attribute_entries"
 REFUSED_ENTRIES = "refused_attribute_entries"
 
 
 def append_attributes(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
     """Append a feed's entries and return them as stored, with their ``entry_id``.
 
-    Copies of an entry count once. An entry without a key name, or for a movie that is not in the catalogue, goes to
-    the side table ``refused_attribute_entries`` with its reason. A null ``movie_id`` is allowed.
+    Copies of an entry count once, also across calls. An entry without a key name, or for a movie that is not in the
+    catalogue, goes to the side table ``refused_attribute_entries`` with its reason. A null ``movie_id`` is allowed.
     """
+    # The ledger outlasts rewrites of the table. The audit column covers a call that stopped just before the ledger.
+    ledger = warehouse.side_table(APPENDED_ENTRIES)
+    audited = warehouse.attributes.read(entry_id="bigint").select("entry_id").where("entry_id IS NOT NULL")
+    unseen = ledger.absent(feed.distinct(), ["entry_id"]).join(audited, "entry_id", "left_anti")
     known = warehouse.movies.read().select("movie_id").distinct().withColumn("known", F.lit(True))
-    entries = lookup_join(feed.distinct(), known, ["movie_id"], "left", spread_by=["entry_id"])
+    entries = lookup_join(unseen, known, ["movie_id"], "left", spread_by=["entry_id"], probe=feed)
     reason = """CASE WHEN key_name IS NULL THEN 'missing_key_name'
                      WHEN movie_id IS NOT NULL AND known IS NULL THEN 'unknown_movie' END"""
     checked = materialize(entries.select(*feed.columns, *named(reason=reason)))
 
-    warehouse.side_table(REFUSED_ENTRIES).append(checked.where("reason IS NOT NULL"))
+    warehouse.side_table(REFUSED_ENTRIES).append_absent(checked.where("reason IS NOT NULL"), ["entry_id"])
     accepted = checked.where("reason IS NULL").select(
         "entry_id",
         "movie_id",
@@ -32,7 +37,9 @@ def append_attributes(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
         "key_value",
         *named(key_type=f"coalesce(key_type, '{DEFAULT_KEY_TYPE}')", created_at="localtimestamp()"),
     )
-    return warehouse.attributes.append(accepted)
+    appended = warehouse.attributes.append(accepted)
+    ledger.append_absent(audited.union(appended.select("entry_id")), ["entry_id"])
+    return appended
 
 
 def compact_attributes(warehouse: Warehouse) -> DataFrame:

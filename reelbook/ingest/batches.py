@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelbook.functions.sql import named
-from reelbook.ingest.deliveries import new_movies
+from reelbook.ingest.deliveries import new_movies, stamped
 from reelbook.operators.staging import materialize
-from reelbook.schemas import DELIVERED_COLUMNS
 from reelbook.sources.warehouse import Warehouse
 
 
@@ -21,24 +20,23 @@ def import_batches(
 ) -> list[int]:
     """Insert-if-absent the batches that are not committed yet, in order, and return the numbers of those committed.
 
-    The number of the last finished batch of ``feed_name`` is committed together with its rows. So after any stop the
-    same call goes on from there, and not even a keyless row is inserted twice. ``should_stop`` is asked between the
-    write and the commit of each batch, and abandons that batch.
+    Each batch of ``feed_name`` is marked as done in the commit of its rows. So after any stop the same call goes on
+    from there, a batch that comes late is still loaded, and not even a keyless row is inserted twice. ``should_stop``
+    is asked between the write and the commit of each batch, and abandons that batch.
     """
-    mark = f"batch:{feed_name}"
-    done = warehouse.movies.storage.marks.get(mark)
-    pending = arrivals if done is None else arrivals.where(f"batch_no > {done}")
+    marks = {batch_no: {f"batch:{feed_name}:{batch_no}": 1} for batch_no in batch_numbers(arrivals)}
+    numbers = [batch_no for batch_no, mark in marks.items() if not warehouse.movies.storage.has_reached(mark)]
+    pending = stamped(arrivals, "batch_no").where(F.col("batch_no").isin(numbers))
     # All pending batches are checked against the catalogue at once, so that it is read once and not once per batch.
-    order = ["batch_no", "arrival_no"]
-    planned = new_movies(pending.select(*order, *DELIVERED_COLUMNS), warehouse.movies.read(), order)
+    planned = new_movies(pending, warehouse.movies.read(), ["batch_no", "arrival_no"])
     planned = materialize(planned.withColumn("feed_name", F.lit(feed_name)).sortWithinPartitions("batch_no"))
 
     committed = []
-    for batch_no in batch_numbers(pending):
+    for batch_no in numbers:
         staged = warehouse.movies.stage(planned.where(f"batch_no = {batch_no}"))
         if should_stop(batch_no):
             break
-        warehouse.movies.commit(staged, {mark: batch_no})
+        warehouse.movies.commit(staged, marks[batch_no])
         committed.append(batch_no)
     return committed
 

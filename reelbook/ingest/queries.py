@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelbook.functions.labels import STORED_LADDERS
-from reelbook.functions.sql import named
-from reelbook.ingest import batches, bootstrap, cleaning, deliveries, headers, importer
+from reelbook.attributes.labels import with_stored_labels
+from reelbook.functions.labels import LABEL_KEYS
+from reelbook.ingest import batches, bootstrap, cleaning, dates, deliveries, headers, importer, normalize
+from reelbook.ingest.history import MovieHistory
 from reelbook.schemas import DELIVERED_COLUMNS
 from reelbook.sources.csv_exports import split_archive, write_exports
 from reelbook.sources.dataset import read_catalogue, read_table
@@ -42,13 +43,18 @@ def invalid_number_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.invalid_number_cells(read_table(spark, data_dir, "raw_movies"))
 
 
+def recover_release_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw export's release dates, read in the slash order that fits most of them, with the form of each."""
+    return dates.recover_release_dates(read_table(spark, data_dir, "raw_movies"))
+
+
 def import_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Import the archived exports and list the inserted movies with the labels that their stored figures give."""
+    """Import the archived exports and list the inserted movies with the labels that were stored for them."""
     folder, record_ids = importer.unpack_archive(read_table(spark, data_dir, "catalogue_csv"))
-    inserted = importer.import_catalogue(Warehouse.sandbox(spark, data_dir), folder, record_ids=record_ids).movies
-    labels = {key: f"IF(movie_id IS NULL, NULL, {ladder.label_if_known})" for key, ladder in STORED_LADDERS.items()}
-    figures = ["release_year", "vote_average", "runtime", "budget", "revenue"]
-    return inserted.select("record_id", "movie_id", "title", *figures, *named(**labels))
+    warehouse = Warehouse.sandbox(spark, data_dir)
+    inserted = importer.import_catalogue(warehouse, folder, record_ids=record_ids).movies
+    listed = ["record_id", "movie_id", "title", "release_year", "vote_average", "runtime", "budget", "revenue"]
+    return with_stored_labels(inserted, warehouse.attributes.read()).select(*listed, *LABEL_KEYS)
 
 
 def append_new_movies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,3 +87,15 @@ def resume_import(spark: SparkSession, data_dir: str) -> DataFrame:
     restarted = Warehouse(spark, warehouse.location)
     batches.import_batches(restarted, arrivals)
     return batches.batch_report(restarted, arrivals)
+
+
+def movie_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each movie's versions across the catalogue and the deliveries, with the period in which each was current."""
+    history = MovieHistory(spark, scratch_folder(spark, "history"))
+    history.start(read_table(spark, data_dir, "movies"), read_table(spark, data_dir, "movie_arrivals"))
+    return history.read()
+
+
+def normalize_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the catalogue's lists as entities and links, and return the links with their entities."""
+    return normalize.normalize_catalogue(read_table(spark, data_dir, "movies"), scratch_folder(spark, "entities"))

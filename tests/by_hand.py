@@ -98,3 +98,8 @@ def labels_of(movie):
             "micro_budget low_budget medium_budget big_budget blockbuster",
         ),
     }
+
+
+def items_of(text):
+    """The different, non-empty items of a list, in order."""
+    return list(dict.fromkeys(filter(None, (item.strip(" ") for item in (text or "").split(",")))))

@@ -2,20 +2,23 @@
 
 import re
 from collections import Counter
+from datetime import datetime
 from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
 from reelbook.attributes import labels, upkeep
-from reelbook.ingest import batches, deliveries
+from reelbook.ingest import batches, deliveries, normalize
 from reelbook.ingest.bootstrap import create_warehouse
+from reelbook.ingest.history import MovieHistory
+from reelbook.plain_sql import plain_sql
 from reelbook.schemas import ATTRIBUTE, CATALOGUE, DELIVERED_COLUMNS, MOVIE_KEYVALUE, MOVIES
 from reelbook.sources.dataset import read_catalogue, read_table
 from reelbook.sources.table import ConcurrentWriteError, Table, publish
 from reelbook.sources.warehouse import Warehouse
 from tests import by_hand
-from tests.support import assert_same_rows, frame, physical_plan, read_records, rows
+from tests.support import assert_same_rows, frame, physical_plan, read_records, rows, run_sql
 
 
 def reopened(warehouse):
@@ -200,3 +203,72 @@ def test_a_pure_repeat_is_skipped_with_no_differences(spark):
     arrivals = frame(spark, "movie_arrivals", film | {"arrival_no": 1}, film | {"arrival_no": 2, "title": "Cafe\u0301"})
     skipped = deliveries.skipped_arrivals(arrivals, frame(spark, "movies", film | {"id": 1}))
     assert sorted(rows(skipped)) == [(1, 1, "stored", []), (2, 1, "stored", ["title"])]
+
+
+def test_a_table_opens_at_its_latest_commit(spark, tmp_path):
+    for version in range(19):
+        table = Table(spark, tmp_path)
+        assert table.version == version
+        table.commit([], "id bigint")
+
+
+@pytest.mark.parametrize("first_merge", [deliveries.upsert_latest_movies, deliveries.append_new_movies])
+def test_an_older_export_loses_to_a_newer_one_from_an_earlier_call(spark, tmp_path, first_merge):
+    def export(arrival_no, month):
+        film = {"arrival_no": arrival_no, "exported_at": datetime(2025, month, 1), "movie_id": 1, "runtime": month}
+        return frame(spark, "movie_arrivals", film)
+
+    warehouse = Warehouse(spark, tmp_path).create()
+    first_merge(warehouse, export(1, 5))
+
+    assert rows(deliveries.upsert_latest_movies(warehouse, export(2, 1)), "runtime", "arrival_no") == [(5, None)]
+    assert rows(deliveries.upsert_latest_movies(warehouse, export(3, 4)), "runtime", "arrival_no") == [(5, None)]
+    assert rows(deliveries.upsert_latest_movies(warehouse, export(4, 6)), "runtime", "arrival_no") == [(6, 4)]
+
+
+def test_a_batch_that_comes_late_is_loaded_once(spark, tmp_path):
+    warehouse = Warehouse(spark, tmp_path).create()
+    arrivals = frame(spark, "movie_arrivals", *({"arrival_no": n, "batch_no": n} for n in (1, 2, 3)))
+
+    assert batches.import_batches(warehouse, arrivals.where("batch_no != 2")) == [1, 3]
+    assert batches.import_batches(reopened(warehouse), arrivals) == [2]
+    assert rows(batches.batch_report(reopened(warehouse), arrivals), "inserted_keyless", "skipped") == [(1, 0)] * 3
+
+
+def test_a_repeated_feed_appends_nothing_even_after_a_rewrite(spark, awkward_dir):
+    feed, warehouse = read_table(spark, awkward_dir, "attribute_feed"), Warehouse.sandbox(spark, awkward_dir)
+    upkeep.append_attributes(warehouse, feed)
+    refused = warehouse.side_table(upkeep.REFUSED_ENTRIES).read().count()
+    upkeep.compact_attributes(warehouse)
+
+    assert upkeep.append_attributes(reopened(warehouse), feed).isEmpty()
+    assert warehouse.side_table(upkeep.REFUSED_ENTRIES).read().count() == refused
+
+
+def test_a_history_takes_deliveries_in_any_order_and_twice(spark, awkward_dir, tmp_path):
+    arrivals = read_table(spark, awkward_dir, "movie_arrivals")
+    MovieHistory(spark, tmp_path).start(read_table(spark, awkward_dir, "movies"), arrivals.where("batch_no >= 0"))
+    MovieHistory(spark, tmp_path).add_delivery(arrivals.where("batch_no <= 0"))
+
+    history, moment = MovieHistory(spark, tmp_path), datetime(2025, 3, 9, 2)
+    _, expected = run_sql(awkward_dir, plain_sql()["movie_history"])
+    assert_same_rows(rows(history.read()), expected)
+    current = {version[0]: version for version in sorted(expected) if (version[3] or moment) <= moment}
+    assert_same_rows(rows(history.as_of(moment)), list(current.values()))
+
+
+def test_normalising_links_every_item_and_keeps_earlier_entity_ids(spark, data_dir, tmp_path):
+    expected = [
+        (movie["id"], column, item_no, kind, item)
+        for movie in read_records(data_dir, "movies")
+        for column, kind in normalize.ENTITY_KINDS.items()
+        for item_no, item in enumerate(by_hand.items_of(movie[column]), start=1)
+    ]
+    movies = read_table(spark, data_dir, "movies")
+    earlier = {row[3:] for row in rows(normalize.normalize_catalogue(movies.where("id < 50"), tmp_path))}
+    found = rows(normalize.normalize_catalogue(movies, tmp_path))
+
+    assert_same_rows([row[:3] + row[4:] for row in found], expected)
+    entities = {row[3:] for row in found}
+    assert len(entities) == len({entity[0] for entity in entities}) == len({entity[1:] for entity in entities})
+    assert earlier <= entities
