@@ -3,14 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from reelbook.attributes.labels import append_missing_labels
+from reelbook.attributes.labels import label_new_movies
 from reelbook.functions.exact import present, rounded_ratio, total, whole_total
 from reelbook.functions.money import FINANCES_KNOWN, PROFIT
 from reelbook.functions.sql import named
-from reelbook.ingest.deliveries import new_movies
-from reelbook.operators.joins import lookup_join
+from reelbook.ingest.deliveries import new_movies, stamped
+from reelbook.operators.joins import narrowed_to
 from reelbook.operators.staging import materialize
-from reelbook.schemas import DELIVERED_COLUMNS
 from reelbook.sources.table import Marks, Table
 from reelbook.sources.warehouse import Warehouse
 from reelbook.streaming.runner import read_inbox, start
@@ -24,7 +23,7 @@ def start_movie_import(spark: SparkSession, inbox: str, location: str, *, every:
     """Insert-if-absent arrivals, with their labels, into the warehouse at ``location``. Deliveries come in order."""
     Warehouse(spark, location).create()
     return start(
-        read_inbox(spark, inbox, "movie_arrivals", in_order=True).select("arrival_no", *DELIVERED_COLUMNS),
+        stamped(read_inbox(spark, inbox, "movie_arrivals", in_order=True)),
         f"{location}/_progress/movie_import",
         lambda batch, marks: import_arrivals(Warehouse(batch.sparkSession, location), batch, marks),
         every=every,
@@ -39,10 +38,13 @@ def import_arrivals(warehouse: Warehouse, arrivals: DataFrame, marks: Marks) ->
     """
     if warehouse.movies.storage.has_reached(marks):
         return
-    new = materialize(new_movies(arrivals, warehouse.movies.read(), ["arrival_no"]))
+    stored = narrowed_to(warehouse.movies.read(), arrivals, "movie_id", spread_by=["id"])
+    new = materialize(new_movies(arrivals, stored, ["arrival_no"]))
     if not warehouse.attributes.storage.has_reached(marks):
-        append_missing_labels(warehouse.attributes, new.withColumnRenamed("arrival_no", "id"), marks)
+        label_new_movies(warehouse.attributes, new.withColumnRenamed("arrival_no", "id"), marks)
     warehouse.movies.append(new, marks)
+    for table in warehouse.tables.values():
+        table.fold()
 
 
 def start_yearly_totals(spark: SparkSession, inbox: str, location: str, *, every: str | None = None) -> StreamingQuery:
@@ -66,8 +68,7 @@ def update_yearly_totals(location: str, arrivals: DataFrame, marks: Marks) -> No
 
     candidates = arrivals.where("movie_id IS NOT NULL").selectExpr("movie_id", "version", "false AS stored")
     if versions.storage.exists:
-        touched = candidates.select("movie_id").distinct()
-        earlier = lookup_join(versions.storage.read(), touched, ["movie_id"], "left_semi")
+        earlier = narrowed_to(versions.storage.read(), candidates, "movie_id")
         candidates = candidates.union(earlier.selectExpr("movie_id", "version", "true"))
     newest = named(version="max(version)", ousted="max(IF(stored, version, NULL))")
     compared = candidates.groupBy("movie_id").agg(*newest)

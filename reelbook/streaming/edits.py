@@ -5,9 +5,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from reelbook.functions.exact import rounded_ratio
+from reelbook.functions.exact import rounded_ratio, total_of_subtotals
 from reelbook.functions.sql import named
-from reelbook.operators.joins import lookup_join
+from reelbook.operators.joins import lookup_join, narrowed_to
 from reelbook.operators.staging import materialize
 from reelbook.reports.breakdowns import sums_per_movie
 from reelbook.schemas import DEFAULT_KEY_TYPE
@@ -82,22 +82,24 @@ def start_attribute_trends(
 
 
 def add_to_trends(trends: Table, entries: DataFrame, movies: DataFrame, marks: Marks) -> None:
-    """Apply one batch of entries that have not been counted before."""
+    """Apply one batch of entries that have not been counted before. It appends its own counts, and reading adds up."""
     # A repeated batch is read as well, since reading it is what records its ids in the state store.
     entries = materialize(entries.select("entry_id", "movie_id", "key_name", "key_value"))
     if trends.has_reached(marks):
         return
-    sums = sums_per_movie(movies, ["vote_average"], by=["release_year"])
-    counted = lookup_join(entries, sums, ["movie_id"], spread_by=["entry_id"]).selectExpr(
-        *_CELL, "movies AS entry_count", "rated", "vote_average_sum AS ratings"
-    )
-    if trends.exists:
-        counted = counted.unionByName(trends.read())
-    figures = named(entry_count="sum(entry_count)", rated="sum(rated)", ratings="sum(ratings)")
-    trends.replace(counted.groupBy(*_CELL).agg(*figures), marks)
+    edited = narrowed_to(movies, entries, "movie_id", spread_by=["id"])
+    sums = sums_per_movie(edited, ["vote_average"], by=["release_year"])
+    paired = lookup_join(entries, sums, ["movie_id"], spread_by=["entry_id"]).drop("entry_id", "movie_id")
+    trends.append(_added_up(paired.withColumnRenamed("movies", "entry_count")), marks)
+    trends.fold(_added_up)
+
+
+def _added_up(counts: DataFrame) -> DataFrame:
+    return counts.groupBy(*_CELL).agg(*named(**{name: f"sum({name})" for name in counts.columns if name not in _CELL}))
 
 
 def read_attribute_trends(spark: SparkSession, location: str) -> DataFrame:
     """The current counts, with the mean rating of the movies behind them."""
-    avg_rating = named(avg_rating=rounded_ratio("ratings", "rated"))
-    return Table(spark, location).read().select(*_CELL, "entry_count", *avg_rating)
+    avg_rating = rounded_ratio(total_of_subtotals("vote_average"), "sum(rated)")
+    cells = Table(spark, location).read().groupBy(*_CELL)
+    return cells.agg(*named(entry_count="sum(entry_count)", avg_rating=avg_rating))

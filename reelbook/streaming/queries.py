@@ -2,9 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelbook.attributes.labels import with_stored_labels
 from reelbook.functions.labels import LABEL_KEYS
-from reelbook.functions.sql import named
-from reelbook.operators.joins import lookup_join
 from reelbook.sources.dataset import read_table, table_path
 from reelbook.sources.scratch import scratch_folder
 from reelbook.sources.warehouse import Warehouse
@@ -21,10 +20,8 @@ def stream_import_movies(spark: SparkSession, data_dir: str) -> DataFrame:
 
     warehouse = Warehouse(spark, location)
     listed = ["arrival_no", "movie_id", "title", "release_year"]
-    inserted = warehouse.movies.read(arrival_no="bigint").where("arrival_no IS NOT NULL").select(*listed)
-    values = named(**{key: f"max(IF(key_name = '{key}', key_value, NULL))" for key in LABEL_KEYS})
-    labels = warehouse.attributes.read().groupBy("movie_id").agg(*values)
-    return lookup_join(inserted, labels, ["movie_id"], "left", spread_by=["arrival_no"]).select(*listed, *LABEL_KEYS)
+    inserted = warehouse.movies.read(arrival_no="bigint").where("arrival_no IS NOT NULL")
+    return with_stored_labels(inserted, warehouse.attributes.read()).select(*listed, *LABEL_KEYS)
 
 
 def stream_yearly_totals(spark: SparkSession, data_dir: str) -> DataFrame:

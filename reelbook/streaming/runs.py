@@ -61,10 +61,11 @@ def start_slow_run_alerts(
 ) -> StreamingQuery:
     """Append an alert at ``location`` for each run slower than ``factor`` times the mean of its report's last runs.
 
-    Deliveries must come in ``seq`` order: a run that is not beyond all earlier batches is taken for a copy.
+    Deliveries should come in ``seq`` order. A run that is not beyond all earlier batches is a copy or has come too late
+    to be judged, and is kept in the table ``out_of_order`` instead.
     """
     return start(
-        read_inbox(spark, inbox, "query_runs", in_order=True).select(*_RUN),
+        read_inbox(spark, inbox, "query_runs", in_order=True),
         f"{location}/_progress",
         lambda batch, marks: raise_alerts(location, batch, marks, baseline_runs, factor),
         every=every,
@@ -73,13 +74,14 @@ def start_slow_run_alerts(
 
 def raise_alerts(location: str, runs: DataFrame, marks: Marks, baseline_runs: int, factor: float) -> None:
     """Apply one batch. All that is carried over is each report's last runs, which are committed after the alerts."""
-    spark = runs.sparkSession
+    spark, runs = runs.sparkSession, runs.select(*_RUN)
     alerts, recent = Table(spark, f"{location}/alerts"), Table(spark, f"{location}/recent_runs")
     if recent.has_reached(marks):
         return
     is_new = "true"
     if recent.exists and (last_seq := recent.read().agg(F.max("seq")).first()[0]) is not None:
         is_new = f"seq > {last_seq}"
+        _set_aside(Table(spark, f"{location}/out_of_order"), runs.where(f"NOT {is_new}").distinct(), marks)
         runs = runs.where(is_new).unionByName(recent.read())
     # Numbered from the newest run backwards, so a run's predecessors follow it and the last runs are the first rows.
     numbered = with_ordinal(runs.distinct().withColumn("recency", F.expr("~seq")), ["test_name"], ["recency"], "age")
@@ -87,9 +89,20 @@ def raise_alerts(location: str, runs: DataFrame, marks: Marks, baseline_runs: in
     if not alerts.has_reached(marks):
         slow = f"{is_new} AND baseline_time > 0 AND execution_time > {float(factor)}D * baseline_time"
         alerts.append(_with_baseline(numbered, baseline_runs).where(slow), marks)
+        alerts.fold(_by_seq)
     recent.replace(numbered.where(f"age < {baseline_runs:d}").select(*_RUN), marks)
 
 
+def _set_aside(table: Table, runs: DataFrame, marks: Marks) -> None:
+    if not table.has_reached(marks) and not runs.isEmpty():
+        table.append(runs, marks)
+        table.fold(_by_seq)
+
+
+def _by_seq(runs: DataFrame) -> DataFrame:
+    return runs.orderBy("seq")
+
+
 def _with_baseline(numbered: DataFrame, baseline_runs: int) -> DataFrame:
     """Each run's mean of its predecessors, if it has enough. A block's first runs are lent to the block before."""
     size = max(RUNS_PER_BLOCK, baseline_runs)

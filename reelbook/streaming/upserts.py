@@ -7,14 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from reelbook.operators.dedup import last_per_key
 from reelbook.sources.table import Marks, Table
 
-MAX_LOADS = 32
-
 
 class UpsertTable:
     """Holds, for each key, the row that is greatest in the ``order`` columns.
 
-    An upsert writes only its own rows, and reading picks the winners. Once ``MAX_LOADS`` have piled up they are folded
-    into one, so neither writing nor reading gets slower with the number of updates.
+    An upsert writes only its own rows, and reading picks the winners. Loads that pile up are folded
+    into their winners, and all are sorted by key, so that looking up a few keys skips most of the table.
     """
 
     def __init__(self, spark: SparkSession, location: str, keys: Sequence[str], order: Sequence[str]):
@@ -23,11 +21,12 @@ class UpsertTable:
         self._order = order
 
     def read(self) -> DataFrame:
-        versions = self.storage.read()
-        return last_per_key(versions, self._keys, self._order).select(*versions.columns)
+        return self._winners(self.storage.read())
 
     def upsert(self, rows: DataFrame, marks: Marks | None = None) -> None:
         """Merge the rows in. Doing so twice changes nothing."""
-        self.storage.append(rows, marks)
-        if len(self.storage.loads) >= MAX_LOADS:
-            self.storage.replace(self.read())
+        self.storage.append(rows.sortWithinPartitions(*self._keys), marks)
+        self.storage.fold(lambda versions: self._winners(versions).orderBy(*self._keys))
+
+    def _winners(self, versions: DataFrame) -> DataFrame:
+        return last_per_key(versions, self._keys, self._order).select(*versions.columns)

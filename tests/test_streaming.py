@@ -9,9 +9,10 @@ from pyspark.errors import StreamingQueryException
 
 from reelbook.plain_sql import plain_sql
 from reelbook.sources.table import Table
-from reelbook.streaming import queries, upserts
+from reelbook.sources.warehouse import Warehouse
+from reelbook.streaming import arrivals, edits, queries, runs
 from reelbook.streaming.upserts import UpsertTable
-from tests.support import assert_same_rows, rows, run_sql
+from tests.support import assert_same_rows, frame, rows, run_sql
 
 IN_ORDER = ["stream_import_movies", "stream_slow_run_alerts"]
 IN_ANY_ORDER = [
@@ -61,10 +62,39 @@ def test_stream_survives_a_crash_after_each_of_its_commits(spark, awkward_dir, t
 
 
 def test_upserts_are_folded_once_they_pile_up(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(upserts, "MAX_LOADS", 3)
+    monkeypatch.setattr("reelbook.sources.table.LOADS_PER_FOLD", 3)
     table = UpsertTable(spark, tmp_path, ["id"], ["version"])
     for version, keys in [(2, 2), (1, 3), (3, 1), (0, 4)]:
         table.upsert(spark.range(keys).selectExpr("id", f"{version} AS version"))
 
     assert len(table.storage.loads) == 2
     assert sorted(rows(table.read())) == [(0, 3), (1, 2), (2, 1), (3, 0)]
+
+
+def test_small_imports_are_folded_and_keep_their_audit_columns(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("reelbook.sources.table.LOADS_PER_FOLD", 2)
+    warehouse = Warehouse(spark, tmp_path).create()
+    for n in range(4):
+        batch = frame(spark, "movie_arrivals", {"arrival_no": n, "movie_id": n % 3, "runtime": 90})
+        arrivals.import_arrivals(warehouse, batch, {"batch": n})
+
+    assert [len(table.storage.loads) for table in warehouse.tables.values()] == [1, 1]
+    assert sorted(rows(warehouse.movies.read(arrival_no="bigint"), "arrival_no")) == [(0,), (1,), (2,)]
+    assert warehouse.attributes.read().count() == 3
+
+
+def test_a_batch_of_edits_writes_only_its_own_cells(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("reelbook.sources.table.LOADS_PER_FOLD", 3)
+    trends, movies = Table(spark, tmp_path), frame(spark, "movies", {"id": 1, "movie_id": 1, "release_year": 2020})
+    for n, value in enumerate("abaa"):
+        entry = {"entry_id": n, "movie_id": 1, "key_name": "tag", "key_value": value}
+        edits.add_to_trends(trends, frame(spark, "attribute_feed", entry), movies, {"batch": n})
+
+    assert [trends.read([load]).count() for load in trends.loads] == [2, 1]
+    assert sorted(rows(edits.read_attribute_trends(spark, tmp_path), "key_value", "entry_count")) == [("a", 3), ("b", 1)]
+
+
+def test_a_run_that_comes_out_of_order_is_set_aside(spark, tmp_path):
+    for batch, seq in enumerate([5, 3]):
+        runs.raise_alerts(tmp_path, frame(spark, "query_runs", {"seq": seq, "test_name": "t"}), {"batch": batch}, 5, 3)
+    assert rows(Table(spark, tmp_path / "out_of_order").read(), "seq") == [(3,)]
