@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from reelbook.attributes import labels, views
 from reelbook.models import finance, genre
-from reelbook.network import costars, duplicates
+from reelbook.network import costars, duplicates, similar
 from reelbook.quality import profile
 from reelbook.reports import breakdowns, cast, credits, genres, inline, listings, partnerships, rankings, years
 from reelbook.runlog import categories, pairs, runs
@@ -64,6 +64,7 @@ REPORTS = _by_name(
     profile.column_fill_report,
     profile.implausible_figures,
     duplicates.duplicate_movie_groups,
+    similar.similar_movies,
     costars.costar_components,
     costars.actor_influence,
     finance.revenue_forecast,

@@ -3,11 +3,14 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from reelbook.functions.sql import named
 from reelbook.operators.graph import connected_components
 from reelbook.operators.joins import lookup_join
 from reelbook.operators.staging import materialize, measured
+from reelbook.schemas import CATALOGUE
+from reelbook.sources.warehouse import DELIVERY_STAMP, Warehouse
 
 IDENTIFIERS = ("movie_id", "tmdb_id", "imdb_id")
 
@@ -28,3 +31,28 @@ def duplicate_movie_groups(movies: DataFrame, *, identifiers: Sequence[str] = ID
     grouped = lookup_join(members, measured(groups), ["component"], spread_by=["node"])
     by_id = grouped.selectExpr("node AS id", "group_id", "group_size")
     return movies.select("id", "movie_id", "title").join(by_id, "id")
+
+
+def merge_duplicate_movies(warehouse: Warehouse) -> DataFrame:
+    """Make each group one film, with its lowest id and each column's first value by id, and move its attributes to it.
+
+    Returns all films as stored, with the number of ``merged_rows``, of ``attribute_rows`` and of ``moved_attributes``
+    among those. The attributes are committed first, so after a stop a rerun finds the same groups and finishes.
+    """
+    movies, attributes = warehouse.movies.read(**DELIVERY_STAMP), warehouse.attributes.read()
+    groups = materialize(duplicate_movie_groups(movies).select("id", "movie_id", "group_id"))
+    firsts = {name: f"min_by({name}, IF({name} IS NULL, NULL, id))" for name in CATALOGUE}
+    totals = named(id="min(id)", **firsts, delivery="max(delivery)", merged_rows="count(*)")
+    merged = materialize(movies.join(groups.drop("movie_id"), "id").groupBy("group_id").agg(*totals))
+
+    old_keys, new_keys = groups.select("group_id", "movie_id").distinct(), merged.selectExpr("group_id", "movie_id AS to")
+    moves = lookup_join(old_keys, new_keys, ["group_id"], spread_by=["movie_id"]).where("movie_id != to")
+    moving = lookup_join(attributes, materialize(moves.drop("group_id")), ["movie_id"], "left", spread_by=["id"])
+    moved = moving.withColumns({"movie_id": F.coalesce("to", "movie_id"), "moved": F.isnotnull("to")}).drop("to")
+    counts = named(attribute_rows="count(*)", moved_attributes="count_if(moved)")
+    per_film = warehouse.attributes.replace(moved).groupBy("movie_id").agg(*counts)
+
+    alone = movies.join(groups, "id", "left_anti").withColumn("merged_rows", F.lit(1))
+    films = warehouse.movies.replace(alone.unionByName(merged.drop("group_id")))
+    counted = lookup_join(films, per_film, ["movie_id"], "left", spread_by=["id"])
+    return counted.fillna(0, ["attribute_rows", "moved_attributes"])

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelbook.network import costars, duplicates
+from reelbook.network import costars, duplicates, similar
 from reelbook.sources.dataset import read_table
+from reelbook.sources.warehouse import Warehouse
 
 
 def duplicate_movie_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -11,6 +12,18 @@ def duplicate_movie_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return duplicates.duplicate_movie_groups(read_table(spark, data_dir, "movies"))
 
 
+def merge_duplicate_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the films that were loaded more than once, in a copy of the warehouse, and list all films afterwards."""
+    films = duplicates.merge_duplicate_movies(Warehouse.sandbox(spark, data_dir))
+    values = [*duplicates.IDENTIFIERS, "title", "release_year", "vote_average", "budget", "revenue"]
+    return films.select("id", *values, "merged_rows", "attribute_rows", "moved_attributes")
+
+
+def similar_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each movie with keywords, up to five others that share at least half of their genres and keywords."""
+    return similar.similar_movies(read_table(spark, data_dir, "movies"))
+
+
 def costar_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each actor's circle: everyone reachable through shared movies, named after the first name in it."""
     return costars.costar_components(read_table(spark, data_dir, "movies"))

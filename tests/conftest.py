@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pytest
 
+from reelbook.network import similar
 from reelbook.operators import graph, joins, quantiles
 from reelbook.reports import partnerships
 from reelbook.session import build_session
@@ -37,6 +38,11 @@ def sample_dir():
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def smallest_dir():
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+
+
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory):
     return write_dataset(tmp_path_factory.mktemp("awkward"), awkward_tables())
@@ -59,6 +65,7 @@ def as_if_large(spark, monkeypatch):
     monkeypatch.setattr(warehouse, "PARTITIONED_APPEND_BYTES", 0)
     monkeypatch.setattr(runs, "RUNS_PER_BLOCK", 8)
     monkeypatch.setattr(graph, "COMBINED_BATCHES", 2)
+    monkeypatch.setattr(similar, "PLACES_PER_BLOCK", 20)
     limits = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.execution.arrow.maxRecordsPerBatch": "16"}
     with settings(spark, limits):
         yield

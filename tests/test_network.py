@@ -5,8 +5,13 @@ import pytest
 
 from reelbook.network import queries
 from reelbook.network.costars import costar_components
+from reelbook.network.duplicates import merge_duplicate_movies
+from reelbook.network.similar import similar_movies
 from reelbook.operators.graph import connected_components
-from reelbook.schemas import STAR_COLUMNS
+from reelbook.schemas import MOVIES, STAR_COLUMNS
+from reelbook.sources.dataset import read_table
+from reelbook.sources.warehouse import Warehouse
+from tests.by_hand import items_of
 from tests.support import assert_same_rows, frame, read_records, rows
 
 
@@ -32,15 +37,18 @@ def billings(data_dir):
     ]
 
 
-def test_duplicate_movie_groups(spark, data_dir):
-    movies = read_records(data_dir, "movies")
+def duplicate_groups(movies):
     holders = defaultdict(list)
     for movie in movies:
         for column in ("movie_id", "tmdb_id", "imdb_id"):
             if movie[column] not in (None, ""):
                 holders[column, movie[column]].append(movie["id"])
-    groups = flood_fill([m["id"] for m in movies], [pair for ids in holders.values() for pair in combinations(ids, 2)])
+    return flood_fill([m["id"] for m in movies], [pair for ids in holders.values() for pair in combinations(ids, 2)])
 
+
+def test_duplicate_movie_groups(spark, data_dir):
+    movies = read_records(data_dir, "movies")
+    groups = duplicate_groups(movies)
     expected = [(m["id"], m["movie_id"], m["title"], min(g), len(g)) for m in movies if len(g := groups[m["id"]]) > 1]
     assert_same_rows(rows(queries.duplicate_movie_groups(spark, data_dir)), expected)
 
@@ -88,3 +96,51 @@ def test_components_of_a_long_chain_a_hub_and_a_loop(spark):
 
     assert sorted(members.values(), key=min) == [set(range(2_000)), set(range(5_000, 6_000)), {9_000}]
     assert all(component in nodes for component, nodes in members.items())
+
+
+def test_duplicates_are_merged_and_their_attributes_follow(spark, data_dir):
+    movies = {movie["id"]: movie for movie in read_records(data_dir, "movies")}
+    attributes, films, new_key = read_records(data_dir, "movie_keyvalue"), [], {}
+    held = Counter(row["movie_id"] for row in attributes)
+    for group in set(map(frozenset, duplicate_groups(movies.values()).values())):
+        members = [movies[member] for member in sorted(group)]
+        film = {name: next((m[name] for m in members if m[name] is not None), None) for name in MOVIES}
+        keys = {member["movie_id"] for member in members} - {None}
+        new_key |= dict.fromkeys(keys, film["movie_id"])
+        counts = sum(held[key] for key in keys), sum(held[key] for key in keys - {film["movie_id"]})
+        films.append((*film.values(), len(group), *counts))
+    moved = [tuple((row | {"movie_id": new_key.get(row["movie_id"], row["movie_id"])}).values()) for row in attributes]
+
+    warehouse = Warehouse.sandbox(spark, data_dir)
+    for expected in (films, [(*film[:-3], 1, film[-2], 0) for film in films]):
+        merged = merge_duplicate_movies(warehouse)
+        assert_same_rows(rows(merged, *MOVIES, "merged_rows", "attribute_rows", "moved_attributes"), expected)
+        assert_same_rows(rows(Warehouse(spark, warehouse.location).attributes.read()), moved)
+
+
+@pytest.mark.parametrize("keywords", ["keywords", "production_companies"])
+def test_similar_movies_come_close_to_a_comparison_of_all_pairs(spark, data_dir, keywords):
+    traits = {
+        movie["id"]: {*items_of(movie[keywords]), *(("genre", genre) for genre in items_of(movie["genres"]))}
+        for movie in read_records(data_dir, "movies")
+        if items_of(movie[keywords])
+    }
+    holders = defaultdict(list)
+    for movie, own in traits.items():
+        for trait in own:
+            holders[trait].append(movie)
+    matches = {}
+    for movie, own in traits.items():
+        shared = Counter(other for trait in own for other in holders[trait] if other != movie)
+        sizes = {other: len(own) + len(traits[other]) for other in shared}
+        matches[movie] = {other: n / (sizes[other] - n) for other, n in shared.items() if 3 * n >= sizes[other]}
+
+    movies = read_table(spark, data_dir, "movies").selectExpr("id", "genres", f"{keywords} AS keywords")
+    lists = defaultdict(list)
+    for movie, other, place, similarity in rows(similar_movies(movies).orderBy("place")):
+        lists[movie].append((-similarity, other))
+        assert similarity == matches[movie][other] and place == len(lists[movie]) <= 5
+
+    assert all(listed == sorted(set(listed)) for listed in lists.values())
+    best = sum(sum(sorted(found.values())[-5:]) for found in matches.values())
+    assert -sum(similarity for listed in lists.values() for similarity, _ in listed) >= 0.97 * best
