@@ -5,25 +5,28 @@ import ast
 import sys
 from argparse import Namespace
 from collections.abc import Callable, Iterable, Mapping, Sequence
+from datetime import datetime
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from reelbook import catalog
 from reelbook.attributes import labels, upkeep
-from reelbook.ingest import batches, bootstrap, deliveries, headers, importer
+from reelbook.ingest import batches, bootstrap, deliveries, headers, importer, normalize
 from reelbook.ingest.cleaning import RefusedInputError
+from reelbook.ingest.history import MovieHistory
+from reelbook.network import duplicates
 from reelbook.plans import book, chain, scripts, suites
 from reelbook.plans.report import Report
 from reelbook.quality import constraints
-from reelbook.runlog import json_logs
+from reelbook.runlog import analysis, json_logs
 from reelbook.session import build_session
 from reelbook.sources.csv_exports import read_exports
 from reelbook.sources.dataset import read_as, read_catalogue
 from reelbook.sources.files import Folder
 from reelbook.sources.scratch import scratch_scope
 from reelbook.sources.table import FORMAT_OPTIONS, ConcurrentWriteError, Table, publish
-from reelbook.sources.warehouse import Warehouse
+from reelbook.sources.warehouse import DELIVERY_STAMP, Warehouse
 from reelbook.streaming import arrivals, edits, runs
 
 STREAMS = {
@@ -55,12 +58,13 @@ def create(spark: SparkSession, options: Namespace) -> DataFrame:
 
 def drift(spark: SparkSession, options: Namespace) -> DataFrame:
     """Show per CSV export which columns are missing or unknown and how many records are ragged."""
-    return headers.header_drift_report(*read_exports(spark, options.exports))
+    return headers.header_drift_report(*headers.require_sound(read_exports(spark, options.exports)))
 
 
 def import_exports(spark: SparkSession, options: Namespace) -> DataFrame:
     """Import a folder of CSV exports and label the new movies."""
-    return importer.import_catalogue(Warehouse(spark, options.warehouse), options.exports, strict=options.strict).report
+    rules = {"strict": options.strict, "date_format": options.date_format}
+    return importer.import_catalogue(Warehouse(spark, options.warehouse), options.exports, **rules).report
 
 
 def import_and_report(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -93,11 +97,32 @@ def label(spark: SparkSession, options: Namespace) -> DataFrame:
 def compact(spark: SparkSession, options: Namespace) -> DataFrame:
     """Rewrite both tables in their full layout, dropping duplicate and keyless attribute rows."""
     warehouse = Warehouse(spark, options.warehouse)
-    warehouse.movies.replace(warehouse.movies.read())
+    warehouse.movies.replace(warehouse.movies.read(**DELIVERY_STAMP))
     upkeep.compact_attributes(warehouse)
     return bootstrap.describe_warehouse(warehouse)
 
 
+def merge(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Merge the films that were loaded more than once, and move their attributes."""
+    films = duplicates.merge_duplicate_movies(Warehouse(spark, options.warehouse)).where("merged_rows > 1")
+    return films.select("id", "movie_id", "title", "merged_rows", "moved_attributes")
+
+
+def normalize_lists(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Publish the catalogue's lists of genres, companies, people and so on as an entity table and a link table."""
+    return normalize.normalize_catalogue(Warehouse(spark, options.warehouse).movies.read(), options.results)
+
+
+def history(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Keep each movie's versions: start --from a warehouse, --add a Parquet delivery, or look them up --as-of a time."""
+    versions = MovieHistory(spark, options.location)
+    if options.warehouse:
+        versions.start(Warehouse(spark, options.warehouse).movies.read())
+    if options.add:
+        versions.add_delivery(read_as(spark, options.add, "movie_arrivals"))
+    return versions.as_of(options.as_of) if options.as_of else versions.read()
+
+
 def check(spark: SparkSession, options: Namespace) -> None:
     """Check the warehouse's keys, and exit with status 1 if any is violated."""
     tables = Warehouse(spark, options.warehouse).read()
@@ -140,6 +165,11 @@ def load_logs(spark: SparkSession, options: Namespace) -> DataFrame:
     return json_logs.load_result_files(json_logs.read_result_folder(spark, options.logs), options.results)
 
 
+def analyse_logs(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Publish all timing analyses of a folder of JSON files, each an array of runs."""
+    return analysis.analyse_result_files(json_logs.read_result_folder(spark, options.logs), options.results)
+
+
 def sql(spark: SparkSession, options: Namespace) -> DataFrame:
     """Run a Spark SQL script against movies and movie_keyvalue, saving each result."""
     script = Path(options.script).read_text(encoding="utf-8")
@@ -209,9 +239,9 @@ def build_parser() -> argparse.ArgumentParser:
 
     command("create", create, "warehouse").add_argument("--from", dest="dataset")
     command("drift", drift, "exports")
-    command("import", import_exports, "warehouse", "exports").add_argument(
-        "--strict", action="store_true", help="fail instead of quarantining records"
-    )
+    imports = command("import", import_exports, "warehouse", "exports")
+    imports.add_argument("--strict", action="store_true", help="fail instead of quarantining files and records")
+    imports.add_argument("--date-format", help='also read dates in this pattern, such as dd.MM.yyyy, or "detect"')
     command("import-and-report", import_and_report, "warehouse", "exports", "results")
     command("deliver", deliver, "warehouse", "arrivals").add_argument(
         "--mode", choices=("append", "batches", "upsert"), default="append"
@@ -219,12 +249,19 @@ def build_parser() -> argparse.ArgumentParser:
     command("edit", edit, "warehouse", "feed")
     command("label", label, "warehouse").add_argument("--refresh", action="store_true")
     command("compact", compact, "warehouse")
+    command("merge", merge, "warehouse")
+    command("normalize", normalize_lists, "warehouse", "results")
+    versions = command("history", history, "location")
+    versions.add_argument("--from", dest="warehouse")
+    versions.add_argument("--add", metavar="ARRIVALS")
+    versions.add_argument("--as-of", type=datetime.fromisoformat, metavar="TIME")
     command("check", check, "warehouse")
     command("report", report, "warehouse", names=catalog.REPORTS, tunable=True)
     command("book", report_book, "warehouse", "results")
     command("suite", suite, "warehouse", "results", names=("short", "full", "storage", "all"))
     command("timings", timings, "results", names=catalog.RUN_ANALYSES | catalog.PAIR_ANALYSES, tunable=True)
     command("load-logs", load_logs, "logs", "results")
+    command("analyse-logs", analyse_logs, "logs", "results")
     command("sql", sql, "warehouse", "script", "results")
     streams = command("stream", stream, "inbox", "location", names=STREAMS, tunable=True)
     streams.add_argument("--every", help='trigger interval, such as "1 minute"')
@@ -241,7 +278,10 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         with scratch_scope():
             result = options.run(spark or build_session(options.cores), options)
             if result is not None:
-                result = publish(result, options.output, options.format).read() if options.output else result
+                if options.output:
+                    published = publish(result, options.output, options.format)
+                    print("Written to", *published.folders())
+                    result = published.read()
                 result.show(options.rows, truncate=40)
     except (CommandError, ConcurrentWriteError, FileNotFoundError, RefusedInputError) as error:
         print(f"reelbook: {error}", file=sys.stderr)

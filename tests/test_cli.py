@@ -48,7 +48,10 @@ def test_upkeep(run, sample_dir, tmp_path):
 
     run("label", warehouse, "--refresh")
     run("compact", warehouse)
+    assert "entity_name" in run("normalize", warehouse, tmp_path / "entities")
+    assert "version_no" in run("history", tmp_path / "history", "--add", arrivals, "--as-of", "2025-03-01")
     assert run("check", warehouse) == ""
+    assert "merged_rows" in run("merge", warehouse)
 
 
 def test_logs_and_streams(run, sample_dir, tmp_path):
@@ -58,6 +61,7 @@ def test_logs_and_streams(run, sample_dir, tmp_path):
     loaded = run("load-logs", tmp_path / "logs", tmp_path / "loaded")
     assert "top_rated" in loaded and "cut_off" not in loaded
     assert "cut_off" in run("show", tmp_path / "loaded" / "unsound_files")
+    assert "median_time" in run("analyse-logs", tmp_path / "logs", tmp_path / "analysed")
 
     (tmp_path / "inbox").mkdir()
     shutil.copy(table_path(sample_dir, "query_runs"), tmp_path / "inbox")

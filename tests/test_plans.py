@@ -72,6 +72,12 @@ def test_full_suite_logs_its_runs_and_pairs_and_summarises_them(spark, sample_di
     runs, pairs = (json_lines(Table(spark, tmp_path / log)) for log in ("run_log", "pair_log"))
     categories = ["Simple"] * 5 + ["Complex"] * 5 + ["Very Complex"] * 5 + ["Key-Value"] * 2
     assert [run["category"] for run in runs] == categories
+    assert [run["test_name"] for run in runs] == [
+        *("top_rated", "movies_of_year", "high_budget", "long_movies", "recent_movies"),
+        *("movie_categories", "runtime_profitability", "three_label_matrix", "text_search", "financial_ranking"),
+        *("yearly_report", "company_report", "genre_report", "industry_trends", "actor_report"),
+        *("attribute_summary", "attribute_trends"),
+    ]
     assert [run["timestamp"] for run in runs] == sorted(run["timestamp"] for run in runs)
     for run in runs:
         assert run["row_count"] == len(expected_rows(sample_dir, run["test_name"])) and run["execution_time"] > 0
