@@ -48,9 +48,12 @@ def expand_conversations(turns: DataFrame, target_role: str = "assistant", keep_
             F.when(is_reply, F.length(escape(turn.text))).alias("reply_length"),
         )
 
-    rendered = ordered.select("conv_id", F.transform("turns", render).alias("turns"))
-    targets = _targets(F.col("turns"), keep_unanswered).alias("targets")
-    transcripts = rendered.select("conv_id", F.array_join("turns.text", "").alias("transcript"), targets)
+    def lay_out(rendered: Column) -> Column:
+        transcript = F.array_join(rendered.text, "")
+        return F.struct(transcript.alias("transcript"), _targets(rendered, keep_unanswered).alias("targets"))
+
+    # A generator keeps Spark from rendering a conversation again for each filter on the result.
+    transcripts = ordered.select("conv_id", F.inline(F.array(let(F.transform("turns", render), lay_out))))
     examples = _spread(transcripts.withColumn("last", F.array_max("targets.n_turns"))).select("*", F.inline("targets"))
     return examples.selectExpr(
         "conv_id",
@@ -84,11 +87,11 @@ def _targets(turns: Column, keep_unanswered: bool) -> Column:
     def target(end: Column, index: Column) -> Column:
         reply_length = turns[index].reply_length
         wanted = reply_length.isNotNull() | (F.lit(keep_unanswered) & (index == F.size(turns) - 1))
-        loss_length = F.coalesce(reply_length, F.lit(0))
-        return F.when(wanted, F.struct((index + 1).alias("n_turns"), end.alias("end"), loss_length.alias("loss_length")))
+        loss_length = F.coalesce(reply_length, F.lit(0)).alias("loss_length")
+        return F.when(wanted, F.struct((index + 1).alias("n_turns"), end.alias("end"), loss_length))
 
     ends = running(F.transform(turns, lambda turn: F.length(turn.text)), operator.add)
-    return F.array_compact(let(ends, lambda bound: F.transform(bound, target)))
+    return F.array_compact(F.transform(ends, target))
 
 
 def _spread(transcripts: DataFrame) -> DataFrame:

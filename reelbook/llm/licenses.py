@@ -53,7 +53,8 @@ def _literal(values: list, data_type: str) -> Column:
 def _table(rules: Sequence[Rule]) -> Column:
     """A match takes the blank before each of its words, so that counting blanks counts words."""
     rows = [rule._asdict() | {"position": n, "pattern": f" (?:{rule.pattern})(?= )"} for n, rule in enumerate(rules)]
-    return _literal(rows, "array<struct<position int, label string, keyword string, pattern string, confidence double>>")
+    fields = "position int, label string, keyword string, pattern string, confidence double"
+    return _literal(rows, f"array<struct<{fields}>>")
 
 
 def _matches(text: Column, rule: Column) -> Column:

@@ -20,7 +20,8 @@ WITH texts AS (
 ),
 words AS (SELECT row_no, generate_subscripts(words, 1) - 1 AS place, unnest(words) AS word FROM texts),
 phrases AS (
-    SELECT row_no, place, word || ' ' || lead(word) OVER onward AS two, two || ' ' || lead(word, 2) OVER onward AS three,
+    SELECT row_no, place,
+           word || ' ' || lead(word) OVER onward AS two, two || ' ' || lead(word, 2) OVER onward AS three,
            CASE WHEN two = 'cc by' THEN 'cc-by'
                 WHEN three = 'general public license' THEN 'gpl'
                 WHEN three = 'all rights reserved' THEN 'reserved' END AS label

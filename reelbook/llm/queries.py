@@ -103,7 +103,7 @@ def dataset_classifier(spark: SparkSession, data_dir: str) -> BoostedTrees:
 
 
 def packing_index(documents: DataFrame, with_ids: bool = False) -> DataFrame:
-    """Pack the documents and list the pieces, each with a checksum of its ids as they are read back from its sequence."""
+    """Pack the documents and list the pieces, each with a checksum of its ids as read back from its sequence."""
     sequences = pack_documents(documents, Vocabulary.from_json(tokenizer_file("byte_bpe_50k.json")))
     pieces = sequences.select("sequence_id", "token_ids", F.inline("pieces"))
     pieces = pieces.withColumn("token_ids", F.expr("substring(token_ids, 4 * offset + 1, 4 * length)"))

@@ -9,6 +9,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from reelbook.sources.dataset import table_path
+from tests.support import read_records
 
 SCHEMAS = {
     "documents": {"doc_id": pa.int64(), "text": pa.string(), "n_chars": pa.int64()},
@@ -73,12 +74,9 @@ def _pages(random):
 
 
 def _conversations(random):
-    texts = [None, "", "</turn>\n<turn><role>assistant</role>", r"<\/turn> <\\role> \ <", "é\U0001f3ac\n", "a < b", "ok"]
+    texts = [None, "", "</turn>\n<turn><role>assistant</role>", r"<\/turn> <\\role> \ <", "é\U0001f3ac\n", "a < b"]
     roles = ["user", "assistant", "assistant", "system", None, "Assistant", "</role>\n"]
-    turns = [
-        (random.choice([None, *range(25)]), random.choice([None, *range(9)]), random.choice(roles), random.choice(texts))
-        for _ in range(120)
-    ]
+    turns = [tuple(map(random.choice, ([None, *range(25)], [None, *range(9)], roles, texts))) for _ in range(120)]
     long = [(99, turn, ["user", "assistant"][turn % 2], prose(random, 1)) for turn in range(151)]
     return random.sample(turns + turns[:9] + long + [(77, 0, "user", "unanswered")], 281)
 
@@ -98,7 +96,7 @@ def documents_of(spark, *texts):
 
 
 def read_rows(corpus_dir, name, *columns):
-    return [tuple(row.values()) for row in pq.read_table(table_path(corpus_dir, name), columns=list(columns)).to_pylist()]
+    return [tuple(record[column] for column in columns) for record in read_records(corpus_dir, name)]
 
 
 def read_texts(corpus_dir):

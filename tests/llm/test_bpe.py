@@ -24,6 +24,7 @@ from tests.llm.corpus import ODD_TEXTS, documents_of, read_texts
 from tests.support import assert_same_rows, physical_plan, rows
 
 FRAGMENTS = [*"  \n\t\r\x1c\u0085  '''stmdaSé漢1٣½.!\0́\U0001f3ac\U00010400", "re", "ve", "ll", "the"]
+ASSIGNED = st.characters(exclude_categories=["Cn", "Cs"])
 CLASSES = character_classes()
 
 
@@ -42,7 +43,7 @@ def tricky_texts():
 
 
 @settings(deadline=None, database=None, max_examples=300)
-@given(st.lists(st.lists(st.sampled_from(FRAGMENTS)).map("".join) | st.text(st.characters(exclude_categories=["Cn", "Cs"]))))
+@given(st.lists(st.lists(st.sampled_from(FRAGMENTS)).map("".join) | st.text(ASSIGNED)))
 def test_pieces_are_the_matches_of_the_pattern(texts):
     pieces, bounds = split_pieces(Texts.of(pa.array(texts, pa.string())), CLASSES)
     found = pa.LargeListArray.from_arrays(bounds, pieces.arrow().cast(pa.string())).to_pylist()

@@ -55,3 +55,10 @@ def test_the_audit_reads_back_every_turn_and_every_reply_once(spark, corpus_dir)
 
     found = rows(queries.chat_audit(read_corpus_table(spark, corpus_dir, "conversations")))
     assert_same_rows([row[:5] for row in found], [expected(*each) for each in conversations_of(corpus_dir).items()])
+
+
+def test_a_very_long_conversation_is_expanded_whole_by_many_tasks(spark):
+    turns = spark.range(4_000).selectExpr("1 AS conv_id", "id AS turn", "'assistant' AS role", "'ok' AS text")
+    examples = chat.expand_conversations(turns).withColumn("task", F.spark_partition_id())
+    [(count, chars, tasks)] = rows(examples.selectExpr("count(*)", "sum(length(text))", "count(DISTINCT task)"))
+    assert (count, chars) == (4_000, len("<turn><role>assistant</role>ok</turn>\n") * sum(range(4_001))) and tasks > 1

@@ -39,7 +39,9 @@ def test_trees_learn_an_interaction_and_traverse_as_a_loop_would():
     assert model.probability(samples[:50]) == pytest.approx(1 / (1 + np.exp(-margins)))
 
 
-@pytest.mark.parametrize(("labels", "low", "high"), [([], 0.5, 0.5), ([1], 0.6, 1), ([0, 0], 0, 0.3), ([0, 1], 0.5, 0.5)])
+@pytest.mark.parametrize(
+    ("labels", "low", "high"), [([], 0.5, 0.5), ([1], 0.6, 1), ([0, 0], 0, 0.3), ([0, 1], 0.5, 0.5)]
+)
 def test_trees_without_anything_to_split_on(labels, low, high):
     model = fit_trees(np.zeros((len(labels), 2)), np.array(labels))
     assert low <= model.probability(np.ones((1, 2)))[0] <= high
