@@ -4,6 +4,8 @@ A stage takes a session, the documents that the stage before it kept, and the da
 documents with the columns that they were given, extra ones included. An empty table passes through every stage.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from reelbook.llm.dataset import read_corpus_table
@@ -13,6 +15,8 @@ from reelbook.llm.quality_rules import clean_documents
 from reelbook.llm.queries import dataset_classifier, packing_index
 from reelbook.llm.simhash import drop_near_duplicates
 from reelbook.operators.staging import materialize
+from reelbook.session import build_session
+from reelbook.sources.scratch import scratch_scope
 
 
 def quality_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,3 +59,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("dataset", help="a folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the packed pieces")
+    parser.add_argument("--cores", type=int, help="run on this many cores of this machine")
+    options = parser.parse_args()
+    with scratch_scope():
+        run(build_session(options.cores), options.dataset).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
