@@ -45,7 +45,8 @@ def merge_duplicate_movies(warehouse: Warehouse) -> DataFrame:
     totals = named(id="min(id)", **firsts, delivery="max(delivery)", merged_rows="count(*)")
     merged = materialize(movies.join(groups.drop("movie_id"), "id").groupBy("group_id").agg(*totals))
 
-    old_keys, new_keys = groups.select("group_id", "movie_id").distinct(), merged.selectExpr("group_id", "movie_id AS to")
+    old_keys = groups.select("group_id", "movie_id").distinct()
+    new_keys = merged.selectExpr("group_id", "movie_id AS to")
     moves = lookup_join(old_keys, new_keys, ["group_id"], spread_by=["movie_id"]).where("movie_id != to")
     moving = lookup_join(attributes, materialize(moves.drop("group_id")), ["movie_id"], "left", spread_by=["id"])
     moved = moving.withColumns({"movie_id": F.coalesce("to", "movie_id"), "moved": F.isnotnull("to")}).drop("to")

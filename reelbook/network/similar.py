@@ -1,8 +1,10 @@
-"""Movies that are alike in their genres and keywords, by a sorted-neighbourhood search over min-hashes.
+"""Movies that are alike in their genres and keywords.
 
-Each pass ranks all traits at random and sorts the movies by their first-ranked ones, which brings similar sets together.
-A movie is compared only with its few neighbours in that order, so the work is linear however common a trait is. See Bawa,
-Condie and Ganesan, "LSH forest: self-tuning indexes for similarity search" (2005).
+A movie is filed under *signatures*, which are subsets of its traits, and is compared only with the few smallest holders
+of each. So the work is linear however common a trait is. A movie with few traits is filed under every subset that a
+match could share with it. Among such movies nothing is missed: of all that hold a subset, the smallest differ least.
+Movies with more traits are filed under their first traits in several random orders instead. See Bawa, Condie and
+Ganesan, "LSH forest: self-tuning indexes for similarity search" (2005).
 """
 
 from pyspark.sql import DataFrame, Window
@@ -10,48 +12,50 @@ from pyspark.sql import functions as F
 
 from reelbook.functions.lists import item_set
 from reelbook.functions.sql import named
-from reelbook.operators.ordinals import with_ordinal
+from reelbook.operators.joins import lookup_join
 from reelbook.operators.staging import materialize
 
-# Neighbours are compared in blocks of this many places, each block in one task.
-PLACES_PER_BLOCK = 10_000
+# The most traits of which all subsets are listed.
+FEW_TRAITS = 9
 
-_SORTED_TRAITS = 4
+_PREFIX_LENGTHS = "array(2, 3, 4, 6, 9, 14, 20, 40, 100000)"
 
 
-def similar_movies(
-    movies: DataFrame, *, limit: int = 5, min_similarity: float = 0.5, passes: int = 16, reach: int = 8
-) -> DataFrame:
+def similar_movies(movies: DataFrame, *, limit: int = 5, min_similarity: float = 0.5, orders: int = 16) -> DataFrame:
     """For each movie with a keyword, up to ``limit`` others by the Jaccard similarity of their genres and keywords.
 
-    Similarities are exact and the lists are the same on every run, but a better match can be missed. More ``passes``
-    and a longer ``reach``, which is the number of neighbours compared on each side, make that rarer.
+    Similarities are exact and the lists are the same on every run. A match can be missed only if one of the two has
+    many traits, and more random ``orders`` make that rarer.
     """
-    reach = max(reach, limit)
+    least = f"{float(min_similarity)}D"
     # No item holds a comma, so one marks the genres.
     traits = f"concat({item_set('keywords')}, transform({item_set('genres')}, genre -> ',' || genre))"
-    described = materialize(movies.where(f"size({item_set('keywords')}) > 0").select("id", *named(traits=traits)))
-
-    ranks = "sort_array(transform(traits, trait -> xxhash64(trait, pass)))"
-    ranked = described.withColumn("pass", F.expr(f"explode(sequence(1, {passes:d}))")).select("*", *named(ranks=ranks))
-    order = {f"rank_{n}": f"get(ranks, {n})" for n in range(_SORTED_TRAITS)} | {"all_ranks": "xxhash64(ranks)"}
-    placed = with_ordinal(ranked.select("id", "traits", "pass", *named(**order)), ["pass"], [*order, "id"])
-
-    pairs = _neighbours(placed, reach).where(f"similarity >= {float(min_similarity)}D")
-    both_ways = pairs.selectExpr("stack(2, id, other_id, other_id, id) AS (id, similar_id)", "similarity").distinct()
+    described = movies.where(f"size({item_set('keywords')}) > 0").select("id", *named(traits=traits))
+    described = materialize(described.hint("rebalance"))
+
+    others = described.selectExpr("id AS similar_id", "traits AS other_traits")
+    candidates = materialize(_candidates(described, limit, least, orders))
+    pairs = lookup_join(candidates, others, ["similar_id"], spread_by=["id"]).join(described, "id")
+    shared = "size(array_intersect(traits, other_traits))"
+    scored = pairs.select("id", "similar_id", *named(similarity=f"{shared} / size(array_union(traits, other_traits))"))
     place = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("similarity"), "similar_id"))
-    return both_ways.select("id", "similar_id", place.alias("place"), "similarity").where(f"place <= {limit:d}")
-
-
-def _neighbours(placed: DataFrame, reach: int) -> DataFrame:
-    """Each movie with the next ones of its pass. A block's first movies are lent to the block before."""
-    size = max(PLACES_PER_BLOCK, reach)
-    home = f"ordinal DIV {size}"
-    blocks = f"explode(IF(ordinal % {size} < {reach:d}, array({home}, {home} - 1), array({home})))"
-    window = Window.partitionBy("pass", "block").orderBy("ordinal")
-    others = F.array(*(F.lead("movie", distance).over(window) for distance in range(1, reach + 1)))
-    blocked = placed.select("pass", "ordinal", *named(movie="struct(id, traits)", block=blocks))
-    paired = blocked.withColumn("others", others).where(f"block = {home}").selectExpr("movie", "explode(others) AS other")
-    shared = "size(array_intersect(movie.traits, other.traits))"
-    similarity = f"{shared} / (size(movie.traits) + size(other.traits) - {shared})"
-    return paired.where("other IS NOT NULL").select("movie.id", *named(other_id="other.id", similarity=similarity))
+    placed = scored.select("id", "similar_id", place.alias("place"), "similarity")
+    return placed.where(f"place <= {limit:d} AND similarity >= {least}")
+
+
+def _candidates(described: DataFrame, limit: int, least: str, orders: int) -> DataFrame:
+    subsets = """aggregate(traits, array(named_struct('hash', 0L, 'size', 0)), (subsets, trait) -> concat(subsets,
+        transform(subsets, subset -> named_struct('hash', subset.hash ^ xxhash64(trait), 'size', subset.size + 1))))"""
+    shareable = f"filter({subsets}, subset -> subset.size / size(traits) >= {least}).hash"
+    shuffles = f"transform(sequence(1, {orders:d}), n -> sort_array(transform(traits, trait -> xxhash64(trait, n))))"
+    of_one_order = f"transform({_PREFIX_LENGTHS}, n -> xxhash64(slice(ranks, 1, n)))"
+    prefixes = f"flatten(transform({shuffles}, ranks -> {of_one_order}))"
+    signatures = f"""concat(IF(size(traits) <= {FEW_TRAITS}, {shareable}, array()),
+                            IF(size(traits) > {FEW_TRAITS} * {least}, array_distinct({prefixes}), array()))"""
+    filed = materialize(described.select("id", *named(size="size(traits)", signature=f"explode({signatures})")))
+
+    # Spark applies this bound in each task before the shuffle, so a hot signature sends on only a few rows per task.
+    rank = F.row_number().over(Window.partitionBy("signature").orderBy("size", "id"))
+    smallest = filed.withColumn("rank", rank).where(f"rank <= {limit + 1}").selectExpr("signature", "id AS similar_id")
+    met = lookup_join(filed, smallest, ["signature"], spread_by=["id"])
+    return met.where("id != similar_id").select("id", "similar_id").distinct()

@@ -65,7 +65,7 @@ def as_if_large(spark, monkeypatch):
     monkeypatch.setattr(warehouse, "PARTITIONED_APPEND_BYTES", 0)
     monkeypatch.setattr(runs, "RUNS_PER_BLOCK", 8)
     monkeypatch.setattr(graph, "COMBINED_BATCHES", 2)
-    monkeypatch.setattr(similar, "PLACES_PER_BLOCK", 20)
+    monkeypatch.setattr(similar, "FEW_TRAITS", 4)
     limits = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.execution.arrow.maxRecordsPerBatch": "16"}
     with settings(spark, limits):
         yield
