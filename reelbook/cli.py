@@ -114,7 +114,7 @@ def normalize_lists(spark: SparkSession, options: Namespace) -> DataFrame:
 
 
 def history(spark: SparkSession, options: Namespace) -> DataFrame:
-    """Keep each movie's versions: start --from a warehouse, --add a Parquet delivery, or look them up --as-of a time."""
+    """Keep movies' versions: start --from a warehouse, --add a Parquet delivery, or look them up --as-of a time."""
     versions = MovieHistory(spark, options.location)
     if options.warehouse:
         versions.start(Warehouse(spark, options.warehouse).movies.read())

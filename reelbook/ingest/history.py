@@ -52,7 +52,7 @@ class MovieHistory:
     def as_of(self, moment: datetime) -> DataFrame:
         """The version of each movie that was current at a time, which like ``exported_at`` has no zone."""
         then = f"TIMESTAMP_NTZ '{moment.isoformat()}'"
-        return self.read().where(f"(valid_from IS NULL OR valid_from <= {then}) AND (valid_to IS NULL OR valid_to > {then})")
+        return self.read().where(f"coalesce(valid_from <= {then}, true) AND coalesce(valid_to > {then}, true)")
 
 
 def _versions(states: DataFrame) -> DataFrame:

@@ -14,8 +14,8 @@ days AS (
 ),
 ordered AS (SELECT *, CASE WHEN count(day[3]) OVER () > count(day[4]) OVER () THEN 3 ELSE 4 END AS slash FROM days)
 SELECT row_no, date_text,
-       CASE WHEN coalesce(date_text, '') IN ('', 'NA', 'N/A', 'n/a', 'NULL', 'null', 'None', 'NaN', 'nan', '-NaN', '-nan',
-                     '<NA>', '#NA', '#N/A', '#N/A N/A', '1.#IND', '-1.#IND', '1.#QNAN', '-1.#QNAN') THEN 'missing'
+       CASE WHEN coalesce(date_text, '') IN ('', 'NA', 'N/A', 'n/a', 'NULL', 'null', 'None', 'NaN', 'nan', '-NaN',
+                     '-nan', '<NA>', '#NA', '#N/A', '#N/A N/A', '1.#IND', '-1.#IND', '1.#QNAN', '-1.#QNAN') THEN 'missing'
             WHEN day[1] IS NOT NULL THEN 'iso'
             WHEN day[2] IS NOT NULL THEN 'year_only'
             WHEN day[slash] IS NULL THEN 'unreadable'

@@ -51,7 +51,8 @@ def _weights(training: DataFrame) -> DataFrame:
     Apart from a term that is the same for all genres, that is the genre's ``base``, plus a ``weight`` which is zero
     unless the genre has the word.
     """
-    counts = materialize(training.selectExpr("main_genre AS genre", "explode(words) AS word").groupBy("genre", "word").count())
+    uses = training.selectExpr("main_genre AS genre", "explode(words) AS word")
+    counts = materialize(uses.groupBy("genre", "word").count())
     words = measured(counts.groupBy("word").agg(*named(of_word="sum(count)")))
     genres = measured(counts.groupBy("genre").agg(*named(of_genre="sum(count)")))
     smoothed_total = words.selectExpr("coalesce(sum(of_word + 1), 0)").first()[0]

@@ -21,9 +21,9 @@ SALTS = 2_048
 # A batch's keys are covered by about this many ranges.
 KEY_RANGES = 16
 
-# The hot keys that recent probes found, by the hash of the probe's plan.
+# The hot keys that recent probes found, by the hash of the probed plan and the count that made a key hot.
 _REMEMBERED_PROBES = 256
-_hot_keys: dict[int, list[int]] = {}
+_hot_keys: dict[tuple[int, float], list[int]] = {}
 
 
 def lookup_join(
@@ -80,9 +80,7 @@ class Salting:
     def __init__(self, rows: DataFrame, keys: Sequence[str]):
         types = dict(rows.dtypes)
         key_hash = "xxhash64(" + ", ".join(f"try_cast({key} AS {types[key]})" for key in keys) + ")"
-        counts = rows.selectExpr(f"{key_hash} AS key_hash").sample(PROBE_FRACTION, seed=0).groupBy("key_hash").count()
-        hottest = counts.where(f"count >= {HOT_KEY_ROWS * PROBE_FRACTION}").orderBy(F.desc("count"))
-        hashes = [f"{value}L" for value in _probe(hottest.limit(MAX_HOT_KEYS))]
+        hashes = [f"{value}L" for value in _hot_hashes(rows.select(*keys), key_hash)]
         self._is_hot = f"{key_hash} IN ({', '.join(hashes)})" if hashes else None
         self.join_keys = [*keys, "_salt"] if hashes else list(keys)
 
@@ -99,10 +97,13 @@ class Salting:
         return lookup.withColumn("_salt", F.expr(f"explode(IF({self._is_hot}, sequence(0, {SALTS - 1}), array(0)))"))
 
 
-def _probe(hottest: DataFrame) -> list[int]:
-    plan = hottest.semanticHash()
-    if (found := _hot_keys.get(plan)) is None:
+def _hot_hashes(keys: DataFrame, key_hash: str) -> list[int]:
+    least = HOT_KEY_ROWS * PROBE_FRACTION
+    probe = keys._jdf.queryExecution().optimizedPlan().semanticHash(), least
+    if (found := _hot_keys.get(probe)) is None:
         if len(_hot_keys) >= _REMEMBERED_PROBES:
             _hot_keys.clear()
-        found = _hot_keys[plan] = [row.key_hash for row in hottest.collect()]
+        counts = keys.selectExpr(f"{key_hash} AS key_hash").sample(PROBE_FRACTION, seed=0).groupBy("key_hash").count()
+        hottest = counts.where(f"count >= {least}").orderBy(F.desc("count")).take(MAX_HOT_KEYS)
+        found = _hot_keys[probe] = [row.key_hash for row in hottest]
     return found

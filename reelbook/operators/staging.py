@@ -35,7 +35,7 @@ def is_small(rows: DataFrame) -> bool:
 
 
 def unsplit_if_small(table: DataFrame) -> DataFrame:
-    """Declare a table within the broadcast limit to be one partition, so that grouping and sorting it need no shuffle."""
+    """Declare a table within the broadcast limit to be one partition, which is grouped and sorted without a shuffle."""
     return table.coalesce(1) if is_small(table) else table
 
 

@@ -85,7 +85,10 @@ def _heads(categories: DataFrame, pairs: DataFrame) -> DataFrame:
     summary = """struct(sum(tests) AS total_tests, sum(time) AS total_time, sum(time) / sum(tests) AS average_time,
                         min_by(fastest, struct(fastest.execution_time, fastest.seq)) AS fastest_test,
                         min_by(slowest, struct(-slowest.execution_time, slowest.seq)) AS slowest_test)"""
-    extremes = {"fastest_category": f"({FASTEST_CATEGORY}).category", "slowest_category": f"({SLOWEST_CATEGORY}).category"}
+    extremes = {
+        "fastest_category": f"({FASTEST_CATEGORY}).category",
+        "slowest_category": f"({SLOWEST_CATEGORY}).category",
+    }
     verdict = """struct(fastest_category, slowest_category, coalesce(comparisons, 0) AS comparisons,
                         coalesce(kv_wins, 0) AS kv_wins, coalesce(comparisons - kv_wins, 0) AS traditional_wins)"""
     suites = categories.groupBy("suite_id").agg(*named(summary=summary, **extremes))

@@ -121,7 +121,7 @@ class Table:
         self.commit([self.stage(rows, file_format)], rows.schema.toDDL(), marks, file_format)
 
     def fold(self, arrange: Callable[[DataFrame], DataFrame]) -> None:
-        """Merge Parquet loads that have piled up. ``arrange`` may sort or combine their rows, but must keep their types.
+        """Merge Parquet loads that have piled up. ``arrange`` may sort or combine their rows, but not change types.
 
         Called after every append, it keeps the number of loads, and of rewrites per row, logarithmic.
         """

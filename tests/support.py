@@ -48,7 +48,7 @@ def read_records(data_dir, name):
 
 def json_lines(table):
     """The objects in a JSON table's current files, read without Spark."""
-    files = [file for folder in table.folders() for file in sorted(Path(folder.removeprefix("file:")).glob("*.json"))]
+    files = [file for folder in table.folders() for file in sorted(Path(folder.removeprefix("file:")).glob("part-*"))]
     return [json.loads(line) for file in files for line in file.read_bytes().splitlines()]
 
 

@@ -96,9 +96,8 @@ def test_one_movie_is_enough_to_learn_from(spark):
 
 
 def test_no_genre_and_no_word_is_too_rare_to_be_learned(spark):
-    movies = spark.range(120_000).selectExpr(
-        "id", "'Genre ' || id % 100 AS genres", "'word' || id % 60000 AS overview", "2019 + id DIV 60000 AS release_year"
-    )
+    texts = "'Genre ' || id % 100 AS genres", "'word' || id % 60000 AS overview"
+    movies = spark.range(120_000).selectExpr("id", "2019 + id DIV 60000 AS release_year", *texts)
     assert genre.genre_from_overview(movies).where("predicted_genre = main_genre").count() == 60_000
 
 

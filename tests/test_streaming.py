@@ -91,7 +91,8 @@ def test_a_batch_of_edits_writes_only_its_own_cells(spark, tmp_path, monkeypatch
         edits.add_to_trends(trends, frame(spark, "attribute_feed", entry), movies, {"batch": n})
 
     assert [trends.read([load]).count() for load in trends.loads] == [2, 1]
-    assert sorted(rows(edits.read_attribute_trends(spark, tmp_path), "key_value", "entry_count")) == [("a", 3), ("b", 1)]
+    counts = rows(edits.read_attribute_trends(spark, tmp_path), "key_value", "entry_count")
+    assert sorted(counts) == [("a", 3), ("b", 1)]
 
 
 def test_a_run_that_comes_out_of_order_is_set_aside(spark, tmp_path):
