@@ -18,24 +18,28 @@ from reelbook.operators.staging import materialize
 _HOST = r"^\s*(?:[a-zA-Z][\w+.-]*://|//)?(?:[^/?#@]*@)?([^/?#:\s]*)"
 
 
-def winning_paths(pages: DataFrame, min_votes: int = 2, min_share: float = 0.2) -> DataFrame:
-    """For each ``host``, the ``paths`` with enough votes and share of its votes, from the most voted down.
+def winning_paths(pages: DataFrame, min_votes: int = 2, min_share: float = 0.02) -> DataFrame:
+    """For each ``host``, the ``paths`` that won, from the most voted down.
 
-    Votes are counted before they are shuffled, and a host has at most ``1 / min_share`` winners. Pages without a host
-    or without prose abstain.
+    A path wins if most of the host's pages that have it vote for it, so each template can have its own. It also needs
+    ``min_votes``, and ``min_share`` of all the host's votes, which bounds the list. Votes are counted before they are
+    shuffled. Pages without a host or without prose abstain.
     """
 
-    def best_paths(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def ballots(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        choice = pa.struct({"path_key": pa.int64(), "path": pa.string()})
         for column in columns:
-            yield pa.array((_page(html).best_path() for html in column), pa.string())
+            yield pa.array([list(_page(html).ballot().items()) for html in column], pa.list_(choice))
 
-    ballots = pages.where(_host() != "").select(_host(), F.arrow_udf(best_paths, "string")("html").alias("path"))
-    # Filtering before this is written would have Spark read each page a second time for the filter.
-    votes = materialize(ballots.groupBy("host", "path").agg(*named(votes="count(*)"))).where("path IS NOT NULL")
+    ballot = F.arrow_udf(ballots, "array<struct<path_key bigint, path string>>")("html")
+    choices = pages.where(_host() != "").select(_host(), F.inline(ballot)).groupBy("host", "path_key")
+    counted = choices.agg(*named(path="max(path)", votes="count(path)", voters="count(*)"))
+    votes = materialize(counted.where("votes > 0"))
     totals = votes.groupBy("host").agg(*named(total="sum(votes)"))
-    shares = lookup_join(votes.where(f"votes >= {min_votes}"), totals, ["host"], spread_by=["path"])
+    majorities = votes.where(f"2 * votes > voters AND votes >= {min_votes}")
+    winners = lookup_join(majorities, totals, ["host"], spread_by=["path_key"]).where(f"votes >= {min_share} * total")
     ranked = "sort_array(collect_list(struct(votes, path)), false).path"
-    return materialize(shares.where(f"votes >= {min_share} * total").groupBy("host").agg(*named(paths=ranked)))
+    return materialize(winners.groupBy("host").agg(*named(paths=ranked)))
 
 
 def extract_main_text(pages: DataFrame, winners: DataFrame | None = None, separator: str = "\n") -> DataFrame:

@@ -2,9 +2,12 @@
 
 import re
 from collections import defaultdict
+from functools import reduce
 from html import unescape
 from typing import NamedTuple
 
+from xxhash import xxh64_intdigest
+
 _MARKUP = re.compile(
     r"""<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*+)>?|<!--(?:-?>|.*?-->|.*)|<[!?/][^>]*>?""",
     re.DOTALL,
@@ -73,7 +76,7 @@ class _Element:
         self.block = self if self.is_block else parent.block
         self.in_link = tag.name == "a" or (parent is not None and parent.in_link and tag.name != "p")
         self.in_article = tag.is_article or tag.is_main or (parent is not None and parent.in_article)
-        self.path = 0
+        self.path_key = _extend(parent.block.path_key, tag.step) if parent and self.is_block else 0
 
 
 class Page:
@@ -83,18 +86,24 @@ class Page:
         self._elements = [_Element(_Tag("body", "body"), None, 0)]
         # Texts in page order, each with its element. None marks the edge of a block.
         self._runs: list[tuple[_Element, str] | None] = []
-        self._paths: dict[tuple[int, str], int] = {}
         self._parse(html)
         self._weigh()
+        self._containers = [each for each in self._elements if _is_container(each) and not each.is_dropped]
+        self._best = max((each for each in self._containers if each.score), key=lambda each: each.score, default=None)
 
     def best_path(self) -> str | None:
         """The generalised path of the container that scores highest, or None on a page without prose."""
-        element, steps = self._best(), []
+        element, steps = self._best, []
         while element:
             steps.append(element.tag.step)
             element = element.parent and element.parent.block
         return " ".join(reversed(steps)) or None
 
+    def ballot(self) -> dict[int, str | None]:
+        """A hash of the path of each container. Only that of the best one comes with the path itself."""
+        choices = dict.fromkeys(container.path_key for container in self._containers)
+        return choices | {self._best.path_key: self.best_path()} if self._best else {}
+
     def has_path(self, path: str) -> bool:
         return bool(self._at(path))
 
@@ -152,7 +161,6 @@ class Page:
         element = _Element(tag, parent, len(self._runs))
         self._elements.append(element)
         if element.is_block:
-            element.path = self._paths.setdefault((parent.block.path, tag.step), len(self._paths) + 1)
             self._runs.append(None)
         return element
 
@@ -182,16 +190,9 @@ class Page:
             if element.tag.name == "h1" and element.parent.furniture == "header" and element.parent.in_article:
                 element.is_dropped = element.parent.parent.is_dropped
 
-    def _best(self) -> _Element | None:
-        containers = (element for element in self._elements if _is_container(element) and not element.is_dropped)
-        best = max(containers, key=lambda element: element.score)
-        return best if best.score else None
-
     def _at(self, path: str) -> list[_Element]:
-        number = 0
-        for step in path.split(" ")[1:]:
-            number = self._paths.get((number, step))
-        return [each for each in self._elements if each.is_block and each.path == number and not each.is_dropped]
+        key = reduce(_extend, path.split(" ")[1:], 0)
+        return [container for container in self._containers if container.path_key == key]
 
     def _opening(self, container: _Element) -> list[_Element]:
         """A headline just before a container, or one among its siblings together with the paragraphs that follow it."""
@@ -216,6 +217,10 @@ class Page:
         return list(filter(None, (" ".join("".join(texts).split()) for texts in blocks)))
 
 
+def _extend(path_key: int, step: str) -> int:
+    return xxh64_intdigest(step.encode(), path_key) >> 1
+
+
 def _ends(starting: str, unclosed: str) -> bool:
     return unclosed == "p" or unclosed in _HEADINGS or unclosed in _ALSO_ENDS.get(starting, ())
 

@@ -93,6 +93,13 @@ def test_a_host_can_have_several_templates(spark):
     assert sorted(rows(extract_main_text(pages), "page_id", "text")) == list(enumerate(["text"] * 10 + [""]))
 
 
+def test_a_path_that_other_templates_merely_contain_does_not_win(spark):
+    layouts = [f"<p>{OTHER}"] * 3 + [f"<div class={name}>{OTHER}</div><p>Imprint" for name in "xxyy"]
+    pages = spark.createDataFrame([(n, "site.example", html) for n, html in enumerate(layouts)], PAGES)
+    found = rows(extract_main_text(pages).orderBy("page_id"), "text", "by_consensus")
+    assert found == [(OTHER, False)] * 3 + [(OTHER, True)] * 4
+
+
 def test_every_page_gives_its_article(spark, corpus_dir):
     expected = []
     for page_id, url, html in read_rows(corpus_dir, "pages", "page_id", "url", "html"):
