@@ -79,7 +79,7 @@ def digest_documents(documents: DataFrame) -> DataFrame:
 def find_copies(
     corpus: DataFrame, digested: DataFrame, new: Sequence[Snapshot], earlier: Sequence[Snapshot] = ()
 ) -> DataFrame:
-    """Judge the ``digested`` rows, which the ``new`` snapshots index, against each other and the ``earlier`` ones.
+    """Check the ``digested`` rows, which the ``new`` snapshots index, against each other and the ``earlier`` ones.
 
     ``corpus`` holds the documents of all these snapshots. The result is as for ``exact_duplicates``.
     """
@@ -92,9 +92,9 @@ def find_copies(
     # Rows of earlier snapshots are known by their digests only, so then all texts are digested again.
     if not earlier:
         corpus = documents_named(corpus, materialize(_by_digest(digested, suspects, "left_semi")))
-    judged = _compare_bytes(digested, _by_digest(_normalised(corpus), suspects, "left_semi", probe=digested))
+    compared = _compare_bytes(digested, _by_digest(_normalised(corpus), suspects, "left_semi", probe=digested))
     keep_id = "IF(group_size IS NULL, doc_id, keep_id)"
-    return judged.select(
+    return compared.select(
         "doc_id",
         *named(keep_id=keep_id, group_size="coalesce(group_size, 1L)", kept=f"doc_id <=> {keep_id}"),
         *named(text_sha256="lower(hex(digest))"),

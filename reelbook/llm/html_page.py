@@ -68,7 +68,7 @@ class _Element:
     chars = link_chars = links = 0
     prose = score = 0.0
     end_run = furniture = None
-    has_blocks = has_headline = has_article = has_main = is_dropped = False
+    has_blocks = has_paragraph = has_headline = has_article = has_main = is_dropped = False
 
     def __init__(self, tag: _Tag, parent: "_Element | None", first_run: int):
         self.tag, self.parent, self.first_run = tag, parent, first_run
@@ -154,7 +154,8 @@ class Page:
                     close(current.block)
                 if name == "a" and opened["a"] and opened["a"][-1].block is current.block:
                     close(opened["a"][-1])
-                current = self._open(_read_tag(name, attributes), current)
+                # Within a listing, a class such as "comment" only colours the code.
+                current = self._open(_read_tag(name, "" if opened["pre"] else attributes), current)
                 opened[name].append(current)
 
     def _open(self, tag: _Tag, parent: _Element) -> _Element:
@@ -175,6 +176,7 @@ class Page:
             parent.link_chars += element.link_chars
             parent.links += element.links + (tag.name == "a")
             parent.has_blocks |= element.has_blocks or element.is_block
+            parent.has_paragraph |= element.has_paragraph or (tag.name == "p" and element.prose > element.link_chars)
             parent.has_headline |= element.has_headline or tag.name == "h1"
             parent.has_article |= element.has_article or tag.is_article
             parent.has_main |= element.has_main or tag.is_main
@@ -246,7 +248,8 @@ def _furniture(element: _Element, page_prose: int) -> str | None:
     """What the tag says, unless the element wraps the page's content. An unmarked list of links is a menu."""
     kind = element.tag.furniture
     if not kind:
-        is_list = element.tag.name in ("ul", "ol", "div", "td") and not (element.has_headline or element.has_article)
+        has_content = element.has_paragraph or element.has_headline or element.has_article
+        is_list = element.tag.name in ("ul", "ol", "div", "td") and not has_content
         return "menu" if is_list and element.links > 1 and element.link_chars > 0.75 * element.chars else None
     if element.has_main or element.tag.is_main:
         return None

@@ -60,7 +60,7 @@ class Rules(NamedTuple):
 
 
 def apply_rules(documents: DataFrame, rules: Rules = Rules()) -> DataFrame:
-    """Clean and judge each document, without a shuffle. The columns after ``doc_id`` are:
+    """Clean and assess each document, without a shuffle. The columns after ``doc_id`` are:
 
     - Of the original text: ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines`` (lines with a word that equal
       an earlier one) and ``n_repeat_words`` (words within a run of three that occurs more than once).
@@ -85,7 +85,7 @@ def clean_documents(documents: DataFrame, rules: Rules = Rules()) -> DataFrame:
 def _verdict(rules: Rules) -> Column:
     """One struct per row. It comes from a generator, which keeps Spark from computing it again for a filter."""
 
-    def judge(facts: Column) -> Column:
+    def decide(facts: Column) -> Column:
         counts, lines = facts.counts, facts.lines
         repetitive = 100 * counts.n_repeat_words > rules.max_repeated_percent * counts.n_words
         base_failed = (counts.n_words < rules.min_words) | repetitive
@@ -110,7 +110,7 @@ def _verdict(rules: Rules) -> Column:
         F.transform(F.split(or_empty("text"), "\n"), examine).alias("lines"),
         F.length(or_empty("text")).cast("bigint").alias("chars"),
     )
-    return F.explode(F.array(let(facts, judge)))
+    return F.explode(F.array(let(facts, decide)))
 
 
 def _count(texts: Texts) -> pa.Array:

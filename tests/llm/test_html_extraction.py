@@ -57,9 +57,11 @@ def test_the_article_is_found_in_common_layouts(template):
         ("<h2 id=related-work>Related work</h2><p>cut off <a href='", ["Related work", "cut off"]),
         (f"<nav>{LINKS}</nav><div class=ad>{OTHER}</div><footer>{OTHER}</footer>", []),
         (f"<p>Site<div><h1>Title</h1><p>A <i>lead</i><div class=text>{OTHER}</div></div>", ["Title", "A lead", OTHER]),
+        (f"<div><div>{LINKS * 9}</div><div><h2>Brief</h2><p>Yes.</div></div>", ["Brief", "Yes."]),
+        (f"<p>{OTHER}<pre>x <span class=comment># why</span></pre>", [OTHER, "x # why"]),
         ("<div>" * 50_000 + "deep" + "</span>" * 50_000, ["deep"]),
     ],
-    ids=range(10),
+    ids=range(12),
 )
 def test_markup_references_and_white_space(html, blocks):
     assert blocks_of(html) == blocks
