@@ -6,9 +6,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def aliased(**expressions: str) -> list[str]:
+    """Turn ``name="expression"`` arguments into texts for ``selectExpr``, which takes the fewest calls to the JVM."""
+    return [f"{expression} AS `{name}`" for name, expression in expressions.items()]
+
+
 def named(**expressions: str) -> list[Column]:
     """Turn ``name="expression"`` arguments into columns for ``select`` or ``agg``."""
-    return [F.expr(f"{expression} AS `{name}`") for name, expression in expressions.items()]
+    return list(map(F.expr, aliased(**expressions)))
 
 
 def literal(text: str) -> str:

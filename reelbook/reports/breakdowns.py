@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from reelbook.functions.exact import MILLION, ratio, rounded_ratio, subtotals, total, total_of_subtotals
 from reelbook.functions.labels import BUDGET_KEY, RATING_KEY, RUNTIME_KEY
 from reelbook.functions.money import FINANCES_KNOWN
-from reelbook.functions.sql import literals, named
+from reelbook.functions.sql import aliased, literals, named
 from reelbook.operators.joins import lookup_join
 from reelbook.operators.staging import is_small, unsplit_if_small
 
@@ -26,7 +26,7 @@ def sums_per_movie(movies: DataFrame, figures: Sequence[str], by: Sequence[str]
 
 
 def _paired(attributes: DataFrame, sums: DataFrame) -> DataFrame:
-    rows = unsplit_if_small(attributes).select("id", "movie_id", "key_name", "key_value")
+    rows = unsplit_if_small(attributes).selectExpr("id", "movie_id", "key_name", "key_value")
     return lookup_join(rows, sums, ["movie_id"], spread_by=["id"])
 
 
@@ -71,15 +71,15 @@ def rating_distribution_kv(movies: DataFrame, attributes: DataFrame, *, first_ye
 def rating_budget_matrix(movies: DataFrame, attributes: DataFrame) -> DataFrame:
     """Stored rating labels against stored budget labels, with each cell's size and unrounded means."""
     keys = [RATING_KEY, BUDGET_KEY]
-    means = named(avg_rating=ratio("ratings", "rated"), avg_budget=ratio("budgets", "movie_count"))
-    return _label_cells(movies, attributes, keys, min_count=1).select(*keys, "movie_count", *means)
+    means = aliased(avg_rating=ratio("ratings", "rated"), avg_budget=ratio("budgets", "movie_count"))
+    return _label_cells(movies, attributes, keys, min_count=1).selectExpr(*keys, "movie_count", *means)
 
 
 def three_label_matrix(movies: DataFrame, attributes: DataFrame, *, min_count: int = 5) -> DataFrame:
     """All three stored labels against each other: the cells with enough movies, their size and rounded means."""
     keys = [RATING_KEY, BUDGET_KEY, RUNTIME_KEY]
-    means = named(avg_rating=rounded_ratio("ratings", "rated"), avg_budget=rounded_ratio("budgets", "movie_count"))
-    return _label_cells(movies, attributes, keys, min_count).select(*keys, "movie_count", *means)
+    means = aliased(avg_rating=rounded_ratio("ratings", "rated"), avg_budget=rounded_ratio("budgets", "movie_count"))
+    return _label_cells(movies, attributes, keys, min_count).selectExpr(*keys, "movie_count", *means)
 
 
 def _label_cells(movies: DataFrame, attributes: DataFrame, keys: Sequence[str], min_count: int) -> DataFrame:
@@ -90,7 +90,7 @@ def _label_cells(movies: DataFrame, attributes: DataFrame, keys: Sequence[str],
     """
     counted = unsplit_if_small(attributes).where(f"key_name IN ({literals(keys)})")
     counted = counted.groupBy("movie_id", "key_name", "key_value").count()
-    counted = counted.repartition(1).hint("shuffle_hash") if is_small(attributes) else counted.repartition("movie_id")
+    counted = counted.repartition(1 if is_small(attributes) else "movie_id")
     combinations = sums_per_movie(unsplit_if_small(movies).where("budget > 0"), ["vote_average", "budget"])
     for key in keys:
         # Unlike a filter, a generator is not pushed below the shuffle that the keys share.

@@ -9,7 +9,7 @@ from reelbook.functions.exact import MILLION, rounded_ratio
 from reelbook.functions.labels import RATING_KEY
 from reelbook.functions.lists import explode_items, item_set
 from reelbook.functions.money import FINANCES_KNOWN, PROFIT
-from reelbook.functions.sql import named
+from reelbook.functions.sql import aliased, named
 from reelbook.operators.staging import unsplit_if_small
 from reelbook.reports.rankings import descending
 from reelbook.reports.weights import (
@@ -59,7 +59,7 @@ def genre_report(
 ) -> DataFrame:
     """The best-rated genres among movies with known finances, with counts of stored rating labels and money figures."""
     financed = unsplit_if_small(movies).where(f"{FINANCES_KNOWN} AND release_year >= {first_year:d}")
-    measures = financed.select("id", "movie_id", "genres", "revenue", *named(**MONEY_FIGURES))
+    measures = financed.selectExpr("id", "movie_id", "genres", "revenue", *aliased(**MONEY_FIGURES))
     genres = _by_genre(measures, attributes, figures, min_movies)
     return genres.orderBy(*descending(["avg_rating", "total_movies"]), "genre").limit(limit)
 
@@ -69,7 +69,7 @@ def genre_rating_report(
 ) -> DataFrame:
     """The best-rated genres among all recent movies, whether or not their finances are known."""
     recent = unsplit_if_small(movies).where(f"release_year >= {first_year:d}")
-    measures = recent.select("id", "movie_id", "genres", "vote_average")
+    measures = recent.selectExpr("id", "movie_id", "genres", "vote_average")
     genres = _by_genre(measures, attributes, _RATING_FIGURES, min_movies)
     return genres.orderBy(*descending(["avg_rating"]), "genre").limit(limit)
 

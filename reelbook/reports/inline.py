@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from reelbook.functions.exact import mean, whole_total
 from reelbook.functions.labels import BUDGET, COARSE_BUDGET, COARSE_RATING, RATING
 from reelbook.functions.money import FINANCES_KNOWN, PROFIT, SUCCESS_CATEGORY
-from reelbook.functions.sql import named
+from reelbook.functions.sql import aliased, named
 from reelbook.operators.quantiles import exact_quantiles
 from reelbook.operators.staging import unsplit_if_small
 from reelbook.reports.rankings import leaders
@@ -22,13 +22,13 @@ def coarse_labels(movies: DataFrame, *, year: int = 2020) -> DataFrame:
 def coarse_labels_top(movies: DataFrame, *, first_year: int = 2018, limit: int = 200) -> DataFrame:
     """The best-rated recent movies, unrated ones first, with the classes of ``coarse_labels``."""
     best = leaders(movies.where(f"release_year >= {first_year:d}"), ["vote_average"], limit)
-    return best.select("id", "title", *named(**_COARSE_LABELS))
+    return best.selectExpr("id", "title", *aliased(**_COARSE_LABELS))
 
 
 def rating_labels_inline(movies: DataFrame, *, year: int = 2020, limit: int = 100) -> DataFrame:
     """One year's best-rated movies with a five-tier rating label. Unrated ones come first and are "poor"."""
     best = leaders(movies.where(f"release_year = {year:d}"), ["vote_average"], limit)
-    return best.select("id", "title", *named(rating_category=RATING.label))
+    return best.selectExpr("id", "title", *aliased(rating_category=RATING.label))
 
 
 def rating_distribution_inline(movies: DataFrame, *, first_year: int = 2015) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reelbook.functions.labels import BUDGET_KEY, RATING_KEY, RUNTIME_KEY
 from reelbook.functions.money import FINANCES_KNOWN, PROFIT, PROFITABILITY
-from reelbook.functions.sql import literals, named
+from reelbook.functions.sql import aliased, literals, named
 from reelbook.operators.joins import lookup_join
 from reelbook.operators.staging import is_small, materialize, unsplit_if_small
 from reelbook.reports.rankings import descending, leaders, rated_above
@@ -17,8 +17,8 @@ def movie_categories(
     movies: DataFrame, attributes: DataFrame, *, above: float | None = 7.0, limit: int = 100
 ) -> DataFrame:
     """The best-rated movies with their stored rating and budget labels, which are null where there are none."""
-    rated = movies.where(f"vote_average IS NOT NULL AND {rated_above(above)}")
-    listed = rated.select("id", "movie_id", "title", "vote_average", "budget")
+    rated = unsplit_if_small(movies).where(f"vote_average IS NOT NULL AND {rated_above(above)}")
+    listed = rated.selectExpr("id", "movie_id", "title", "vote_average", "budget")
     return _labelled_leaders(listed, attributes, [RATING_KEY, BUDGET_KEY], "vote_average", limit)
 
 
@@ -26,10 +26,11 @@ def runtime_profitability(
     movies: DataFrame, attributes: DataFrame, *, first_year: int | None = 2010, limit: int = 50
 ) -> DataFrame:
     """The most profitable movies with their stored runtime label, if any, and a profitability class."""
+    movies = unsplit_if_small(movies)
     if first_year is not None:
         movies = movies.where(f"release_year >= {first_year:d}")
-    listed = movies.where(FINANCES_KNOWN).select(
-        "id", "movie_id", "title", "runtime", "budget", "revenue", *named(profit=PROFIT)
+    listed = movies.where(FINANCES_KNOWN).selectExpr(
+        "id", "movie_id", "title", "runtime", "budget", "revenue", *aliased(profit=PROFIT)
     )
     best = _labelled_leaders(listed, attributes, [RUNTIME_KEY], "profit", limit)
     return best.drop("profit").withColumn("profitability", F.expr(PROFITABILITY))
@@ -37,12 +38,13 @@ def runtime_profitability(
 
 def rating_labels_kv(movies: DataFrame, attributes: DataFrame, *, year: int = 2020, limit: int = 100) -> DataFrame:
     """One year's best-rated movies that have a stored rating label, unrated ones first."""
-    return _best_fully_labelled(movies.where(f"release_year = {year:d}"), attributes, [RATING_KEY], limit)
+    of_year = unsplit_if_small(movies).where(f"release_year = {year:d}")
+    return _best_fully_labelled(of_year, attributes, [RATING_KEY], limit)
 
 
 def two_labels_kv(movies: DataFrame, attributes: DataFrame, *, first_year: int = 2018, limit: int = 200) -> DataFrame:
     """The best-rated recent movies that have both a stored rating and a stored budget label, unrated ones first."""
-    recent = movies.where(f"release_year >= {first_year:d}")
+    recent = unsplit_if_small(movies).where(f"release_year >= {first_year:d}")
     return _best_fully_labelled(recent, attributes, [RATING_KEY, BUDGET_KEY], limit)
 
 
@@ -53,7 +55,7 @@ def attribute_listing(
 
     Both sides come straight from their tables, so adaptive execution splits a hot film on either of them.
     """
-    chosen = attributes.where(F.col("key_name").isin(list(keys))).select("movie_id", "key_name", "key_value")
+    chosen = attributes.where(F.col("key_name").isin(list(keys))).selectExpr("movie_id", "key_name", "key_value")
     return movies.where(f"release_year = {year:d}").join(chosen, "movie_id").select("title", "key_name", "key_value")
 
 
@@ -61,9 +63,9 @@ def _best_fully_labelled(movies: DataFrame, attributes: DataFrame, keys: Sequenc
     has_all = " AND ".join(f"bool_or(key_name = '{key}')" for key in keys)
     labels = unsplit_if_small(attributes).where(f"key_name IN ({literals(keys)})")
     labelled = labels.groupBy("movie_id").agg(*named(has_all=has_all))
-    listed = movies.select("movie_id", "id", "title", "vote_average")
+    listed = movies.selectExpr("movie_id", "id", "title", "vote_average")
     eligible = lookup_join(listed, labelled.where("has_all"), ["movie_id"], "left_semi", spread_by=["id"])
-    return _labelled_leaders(eligible, attributes, keys, "vote_average", limit).select("id", "title", *keys)
+    return _labelled_leaders(eligible, attributes, keys, "vote_average", limit).selectExpr("id", "title", *keys)
 
 
 def _labelled_leaders(movies: DataFrame, attributes: DataFrame, keys: Sequence[str], by: str, limit: int) -> DataFrame:
@@ -72,7 +74,7 @@ def _labelled_leaders(movies: DataFrame, attributes: DataFrame, keys: Sequence[s
     Every row gives at least one row of the next join, so the list can be cut to ``limit`` before each of them.
     """
     best = leaders(movies, [by], limit)
-    labels = attributes.where(f"key_name IN ({literals(keys)})").select("movie_id", "key_name", "key_value")
+    labels = attributes.where(f"key_name IN ({literals(keys)})").selectExpr("movie_id", "key_name", "key_value")
     if not is_small(labels):
         best = materialize(best)
         labels = materialize(_first_labels(labels, best, limit))
@@ -81,11 +83,11 @@ def _labelled_leaders(movies: DataFrame, attributes: DataFrame, keys: Sequence[s
         values = labels.where(f"key_name = '{key}'").selectExpr("movie_id", f"key_value AS {key}")
         order.append(F.asc_nulls_last(key))
         best = best.join(values, "movie_id", "left").orderBy(*order).limit(limit)
-    return best.select(*movies.columns, *keys)
+    return best.selectExpr(*movies.columns, *keys)
 
 
 def _first_labels(labels: DataFrame, best: DataFrame, limit: int) -> DataFrame:
     """All labels that can make the list: the first ``limit`` per key of its movies. Each task cuts before shuffling."""
     place = F.row_number().over(Window.partitionBy("movie_id", "key_name").orderBy(F.asc_nulls_last("key_value")))
-    theirs = labels.join(best.select("movie_id"), "movie_id", "left_semi")
+    theirs = labels.join(best.selectExpr("movie_id"), "movie_id", "left_semi")
     return theirs.withColumn("place", place).where(f"place <= {limit:d}").drop("place")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from reelbook.functions.exact import rounded_mean, rounded_ratio
 from reelbook.functions.money import PROFIT, SUCCESS_CATEGORY
-from reelbook.functions.sql import named
+from reelbook.functions.sql import aliased
 
 
 def leaders(movies: DataFrame, by: Sequence[str], limit: int) -> DataFrame:
@@ -27,7 +27,7 @@ def rated_above(rating: float | None) -> str:
 
 def top_rated(movies: DataFrame, *, above: float = 8.0, by_votes: bool = True, limit: int = 50) -> DataFrame:
     """The best-rated movies; with ``by_votes``, the most voted come first among equals."""
-    listed = movies.where(rated_above(above)).select(
+    listed = movies.where(rated_above(above)).selectExpr(
         "id", "movie_id", "title", "vote_average", "vote_count", "release_year"
     )
     return leaders(listed, ["vote_average", "vote_count"] if by_votes else ["vote_average"], limit)
@@ -35,7 +35,7 @@ def top_rated(movies: DataFrame, *, above: float = 8.0, by_votes: bool = True, l
 
 def movies_of_year(movies: DataFrame, *, year: int = 2020, limit: int = 30) -> DataFrame:
     """One year's movies by rating, the unrated ones first."""
-    listed = movies.where(f"release_year = {year:d}").select(
+    listed = movies.where(f"release_year = {year:d}").selectExpr(
         "id", "movie_id", "title", "vote_average", "budget", "revenue"
     )
     return leaders(listed, ["vote_average"], limit)
@@ -43,15 +43,15 @@ def movies_of_year(movies: DataFrame, *, year: int = 2020, limit: int = 30) -> D
 
 def high_budget(movies: DataFrame, *, above: int = 100_000_000, limit: int = 25) -> DataFrame:
     """The most expensive movies with their profit or loss."""
-    listed = movies.where(f"budget > {above:d}").select(
-        "id", "movie_id", "title", "budget", "revenue", *named(profit=PROFIT)
+    listed = movies.where(f"budget > {above:d}").selectExpr(
+        "id", "movie_id", "title", "budget", "revenue", *aliased(profit=PROFIT)
     )
     return leaders(listed, ["budget"], limit)
 
 
 def long_movies(movies: DataFrame, *, above: int = 180, limit: int = 20) -> DataFrame:
     """The longest movies; ``above`` is in minutes."""
-    listed = movies.where(f"runtime > {above:d}").select(
+    listed = movies.where(f"runtime > {above:d}").selectExpr(
         "id", "movie_id", "title", "runtime", "vote_average", "release_year"
     )
     return leaders(listed, ["runtime"], limit)
@@ -59,7 +59,7 @@ def long_movies(movies: DataFrame, *, above: int = 180, limit: int = 20) -> Data
 
 def recent_movies(movies: DataFrame, *, first_year: int = 2020, limit: int = 40) -> DataFrame:
     """The latest releases, with undated and announced ones first."""
-    listed = movies.where(f"release_year >= {first_year:d}").select(
+    listed = movies.where(f"release_year >= {first_year:d}").selectExpr(
         "id", "movie_id", "title", "release_date", "vote_average", "popularity"
     )
     return leaders(listed, ["release_date"], limit)
@@ -76,7 +76,7 @@ def text_search(
         raise ValueError("terms must be a list of at least one text")
     pattern = "(?i)" + "|".join(r"\Q" + term.replace(r"\E", r"\E\\E\Q") + r"\E" for term in terms)
     hits = movies.where(rated_above(above)).where(F.col("title").rlike(pattern) | F.col("overview").rlike(pattern))
-    return leaders(hits.select("id", "movie_id", "title", "vote_average", "overview"), ["vote_average"], limit)
+    return leaders(hits.selectExpr("id", "movie_id", "title", "vote_average", "overview"), ["vote_average"], limit)
 
 
 def financial_ranking(movies: DataFrame, *, budget_above: int = 1_000_000, limit: int = 60) -> DataFrame:
@@ -104,7 +104,7 @@ def weighted_top_rated(movies: DataFrame, *, prior_votes: int = 100, limit: int
     voted = movies.where("vote_count > 0 AND vote_average IS NOT NULL")
     typical = voted.agg(F.expr(f"CAST({rounded_mean('vote_average')} AS DECIMAL(4,2))")).scalar()
     weighted = rounded_ratio(f"vote_average * vote_count + typical * {prior_votes:d}", f"vote_count + {prior_votes:d}L")
-    listed = voted.withColumn("typical", typical).select(
-        "id", "movie_id", "title", "vote_average", "vote_count", *named(weighted_rating=weighted)
+    listed = voted.withColumn("typical", typical).selectExpr(
+        "id", "movie_id", "title", "vote_average", "vote_count", *aliased(weighted_rating=weighted)
     )
     return leaders(listed, ["weighted_rating", "vote_count"], limit)

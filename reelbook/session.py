@@ -11,6 +11,10 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # A suite generates more classes than the default cache holds, and would compile them anew on every execution.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the call site of every column, and formatting every plan for a UI that is off, take longer than a small
+    # report does.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
     # The streams remember every id they have seen, which outgrows the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

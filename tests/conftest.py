@@ -21,9 +21,7 @@ def spark(tmp_path_factory):
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("scratch")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.ui.showConsoleProgress": "false",
-            "spark.sql.ui.explainMode": "simple",
             "spark.sql.ui.retainedExecutions": "10",
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
             # A zone with summer time, to show up any timestamp that is shifted on its way.
             "spark.sql.session.timeZone": "America/New_York",
         },
