@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reelbook.llm import bpe, chat, exact_dedup, html_extraction, licenses, lm_scoring, packing, simhash
 from reelbook.llm.quality_classifier import classify, train_classifier
 from reelbook.llm.quality_rules import clean_documents
+from reelbook.llm.texts import prefer_small_batches
 from reelbook.session import build_session
 from reelbook.sources.scratch import scratch_scope
 
@@ -64,9 +65,10 @@ def _parse(arguments: Sequence[str] | None) -> Namespace:
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     options = _parse(arguments)
-    rows = (spark or build_session(options.cores)).read.parquet(options.input)
+    spark = spark or build_session(options.cores)
+    prefer_small_batches(spark)
     with scratch_scope():
-        options.operator(rows, *options.paths).write.parquet(options.output)
+        options.operator(spark.read.parquet(options.input), *options.paths).write.parquet(options.output)
 
 
 if __name__ == "__main__":

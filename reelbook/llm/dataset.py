@@ -4,11 +4,13 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelbook.llm.texts import prefer_small_batches
 from reelbook.sources.dataset import table_path
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``documents``, ``labels``, ``pages`` or ``conversations``, with whatever columns it has."""
+    """Read ``documents``, ``labels``, ``pages`` or ``conversations``, and prepare the session for long texts."""
+    prefer_small_batches(spark)
     return spark.read.parquet(table_path(data_dir, name))
 
 

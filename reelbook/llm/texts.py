@@ -6,7 +6,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 WHITE_SPACE = b" \t\n\v\f\r"
@@ -14,6 +14,8 @@ WHITE_SPACE = b" \t\n\v\f\r"
 # Working arrays are up to fifty times the size of their text, so tasks take about this much of it at a time.
 SLICE_BYTES = 1 << 20
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 class Texts:
     """Text ``i`` is ``data[bounds[i]:bounds[i + 1]]``."""
@@ -86,6 +88,15 @@ def sums(values: np.ndarray, bounds: np.ndarray, dtype: type = np.int64) -> np.n
     return totals
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Unless the session has a limit of its own, have it hand rows to Python 4 MB at a time.
+
+    Spark's default suits short rows. With documents, each task would hold several copies of up to 64 MB.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, "4m")
+
+
 def map_texts(
     text: Column | str, function: Callable[[Texts], pa.Array], result_type: str, slice_bytes: int = SLICE_BYTES
 ) -> Column:
