@@ -1,6 +1,5 @@
 """A small corpus of everything awkward. All its texts, chat turns, pages and labels are made up for the tests."""
 
-from pathlib import Path
 from random import Random
 from string import ascii_lowercase, ascii_uppercase
 
@@ -108,7 +107,3 @@ def run_sql(corpus_dir, sql):
         connection.read_parquet(table_path(corpus_dir, "documents")).create_view("documents")
         result = connection.sql(sql)
         return result.columns, result.fetchall()
-
-
-def is_empty(corpus_dir):
-    return Path(corpus_dir).name.startswith("empty")
