@@ -17,13 +17,14 @@ from pyspark.sql import functions as F
 from reelbook.llm.texts import Texts, sums
 from reelbook.operators.staging import materialize
 
-BLOCK_BYTES = 32 << 20
+# A task holds one block at a time. Up to MAX_TASKS blocks get a task each, and more are dealt out evenly.
+BLOCK_BYTES = 16 << 20
+MAX_TASKS = 65_536
 
 # A reader gives the events of all texts in order, dictionary-encoded as bytes, and the bounds of each text's events.
 Reader = Callable[[Texts], tuple[pa.DictionaryArray, np.ndarray]]
 
 _ROW_BYTES = 64
-_SCORING_BYTES = 2 << 20
 
 
 def count_events(documents: DataFrame, readers: Mapping[str, Reader], counted: Column) -> dict[str, DataFrame]:
@@ -56,17 +57,18 @@ def sum_prices(documents: DataFrame, readers: Mapping[str, Reader], prices: Mapp
         texts, columns = Texts.of(block["text"]), {"doc_id": block["doc_id"]}
         for model, (name, read) in enumerate(readers.items()):
             own = price_list.filter(pc.equal(price_list["model"], model)).combine_chunks()
-            columns[name] = pa.concat_arrays([_totals(*read(part), own) for _, part in texts.slices(_SCORING_BYTES)])
+            columns[name] = pa.concat_arrays([_totals(*read(part), own) for _, part in texts.slices()])
         return pa.table(columns)
 
     rows = documents.select(F.col("doc_id").cast("bigint"), "text")
     size = rows.selectExpr(f"coalesce(sum(octet_length(text)), 0) + {_ROW_BYTES} * count(*)").first()[0]
     count = max(size // BLOCK_BYTES + 1, documents.sparkSession.sparkContext.defaultParallelism)
+    tasks = min(count, MAX_TASKS)
     # Both uses of the blocks read the same shuffle.
-    blocks = rows.withColumn("block", F.pmod(F.hash("doc_id", "text"), count)).repartition(count, "block")
+    blocks = rows.withColumn("block", F.pmod(F.hash("doc_id", "text"), count)).repartitionById(tasks, "block")
     wanted = blocks.groupBy("block").applyInArrow(ask, "event binary, model int, block int")
     tagged = [prices[name].withColumn("model", F.lit(model)) for model, name in enumerate(readers)]
-    price_lists = wanted.join(reduce(DataFrame.unionByName, tagged), ["model", "event"]).repartition(count, "block")
+    price_lists = wanted.join(reduce(DataFrame.unionByName, tagged), ["model", "event"]).repartitionById(tasks, "block")
     totals = ", ".join(f"{name} struct<n_events bigint, n_known bigint, log10p double>" for name in readers)
     return blocks.groupBy("block").cogroup(price_lists.groupBy("block")).applyInArrow(add_up, f"doc_id long, {totals}")
 

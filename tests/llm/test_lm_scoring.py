@@ -55,15 +55,15 @@ def test_scores_match_the_textbook_models(spark, corpus_dir):
 
     found = [row[:7] for row in rows(queries.language_model_scores(spark, corpus_dir))]
     for row, wanted in zip(*(sorted(each, key=lambda row: repr(row[:5])) for each in (found, expected)), strict=True):
-        assert row == pytest.approx(wanted, rel=1e-9)
+        assert row[:5] == wanted[:5] and row[5:] == pytest.approx(wanted[5:], rel=1e-9)
 
 
 def test_probabilities_sum_to_one_after_any_context(spark):
     trie = train_model(documents_of(spark, "abracadabra", "Cadabra é"), order=3).trie
     contexts = [b"abr", b"dab", b"zra", b"zza", b"zzz", START * 3]
-    events = spark.createDataFrame([(context + bytes([byte]),) for context in contexts for byte in range(256)], ["event"])
+    events = [(context + bytes([byte]),) for context in contexts for byte in range(256)]
     totals = Counter()
-    for event, _, log10p in rows(trie.prices(events)):
+    for event, _, log10p in rows(trie.prices(spark.createDataFrame(events, ["event"]))):
         totals[bytes(event[:-1])] += 10**log10p
     assert totals == pytest.approx(dict.fromkeys(contexts, 1))
 
@@ -83,4 +83,5 @@ def test_a_pretrained_model_scores_other_documents(spark, order):
 def test_the_texts_are_shuffled_once(spark, awkward_corpus):
     result = queries.language_model_scores(spark, awkward_corpus)
     result.collect()
-    assert "ReusedExchange [doc_id" in physical_plan(result)
+    plan = physical_plan(result).split("== Initial Plan ==")[0]
+    assert "ReusedExchange [doc_id" in plan and "hashpartitioning(block" not in plan
