@@ -18,7 +18,7 @@ from reelbook.llm.texts import Texts, sums
 from reelbook.operators.staging import materialize
 
 # A task holds one block at a time. Up to MAX_TASKS blocks get a task each, and more are dealt out evenly.
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 24 << 20
 MAX_TASKS = 65_536
 
 # A reader gives the events of all texts in order, dictionary-encoded as bytes, and the bounds of each text's events.
