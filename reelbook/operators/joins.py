@@ -96,6 +96,22 @@ class Salting:
             return lookup
         return lookup.withColumn("_salt", F.expr(f"explode(IF({self._is_hot}, sequence(0, {SALTS - 1}), array(0)))"))
 
+    def spread_largest(self, rows: DataFrame, part: str, by: Sequence[str]) -> DataFrame:
+        """For joining the parts of a key with each other: deal out a hot key's largest part, and repeat the others.
+
+        The largest part has more rows than there are salts, so the repeats are fewer than the combinations to come.
+        """
+        if not self._is_hot:
+            return rows
+        keys = self.join_keys[:-1]
+        sizes = rows.where(self._is_hot).groupBy(*keys, part).count()
+        one_row_per_hot_key = sizes.groupBy(*keys).agg(F.max(F.struct("count", part))[part].alias("_largest"))
+        salts = f"""CASE WHEN _largest IS NULL THEN array(0)
+                         WHEN _largest = {part} THEN array(pmod(hash({", ".join(by)}), {SALTS}))
+                         ELSE sequence(0, {SALTS - 1}) END"""
+        marked = rows.join(F.broadcast(materialize(one_row_per_hot_key)), keys, "left")
+        return marked.withColumn("_salt", F.expr(f"explode({salts})")).drop("_largest")
+
 
 def _hot_hashes(keys: DataFrame, key_hash: str) -> list[int]:
     least = HOT_KEY_ROWS * PROBE_FRACTION

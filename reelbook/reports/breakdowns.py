@@ -13,8 +13,8 @@ from reelbook.functions.exact import MILLION, ratio, rounded_ratio, subtotals, t
 from reelbook.functions.labels import BUDGET_KEY, RATING_KEY, RUNTIME_KEY
 from reelbook.functions.money import FINANCES_KNOWN
 from reelbook.functions.sql import aliased, literals, named
-from reelbook.operators.joins import lookup_join
-from reelbook.operators.staging import is_small, unsplit_if_small
+from reelbook.operators.joins import Salting, lookup_join
+from reelbook.operators.staging import is_small, materialize, unsplit_if_small
 
 _RATINGS = total_of_subtotals("vote_average")
 
@@ -86,16 +86,22 @@ def _label_cells(movies: DataFrame, attributes: DataFrame, keys: Sequence[str],
     """Sums per combination of labels, largest first, over the movies with a budget and a row under every key.
 
     Equal labels of a movie are counted before the join, and the counts multiply instead of the rows. The counts of all
-    keys come from one scan and are partitioned once.
+    keys come from one scan and are partitioned once. A movie with very many different labels is spread over tasks.
     """
-    counted = unsplit_if_small(attributes).where(f"key_name IN ({literals(keys)})")
+    counted = unsplit_if_small(attributes).where(f"movie_id IS NOT NULL AND key_name IN ({literals(keys)})")
     counted = counted.groupBy("movie_id", "key_name", "key_value").count()
-    counted = counted.repartition(1 if is_small(attributes) else "movie_id")
     combinations = sums_per_movie(unsplit_if_small(movies).where("budget > 0"), ["vote_average", "budget"])
+    if is_small(attributes):
+        on, counted = ["movie_id"], counted.repartition(1)
+    else:
+        counted = materialize(counted)
+        salting = Salting(counted, ["movie_id"])
+        on, combinations = salting.join_keys, salting.replicate(combinations)
+        counted = salting.spread_largest(counted, "key_name", ["key_value"]).repartition(*on)
     for key in keys:
         # Unlike a filter, a generator is not pushed below the shuffle that the keys share.
         own = f"explode(IF(key_name = '{key}', array(key_value), NULL)) AS {key}"
-        combinations = combinations.join(counted.selectExpr("movie_id", f"count AS {key}_rows", own), "movie_id")
+        combinations = combinations.join(counted.selectExpr(*on, f"count AS {key}_rows", own), on)
     alike = combinations.groupBy(*keys, *named(weight=" * ".join(f"{key}_rows" for key in keys))).agg(
         *named(movies="sum(movies)", rated="sum(rated)", ratings=_RATINGS, budgets=total_of_subtotals("budget"))
     )

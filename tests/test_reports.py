@@ -1,14 +1,18 @@
 """The reports' parameters, and the shapes of their plans. Their default results are checked in test_plain_sql."""
 
 import re
+from collections import Counter
 from decimal import Decimal
+from itertools import product
 
 import pytest
 
 from reelbook import catalog
+from reelbook.attributes.labels import label_agreement
 from reelbook.attributes.views import movies_matching_attributes
+from reelbook.functions.labels import BUDGET_KEY, RATING_KEY, RUNTIME_KEY
 from reelbook.plans.report import Report
-from reelbook.reports import listings, partnerships, queries, rankings, years
+from reelbook.reports import breakdowns, listings, partnerships, queries, rankings, years
 from reelbook.sources.dataset import read_catalogue
 from tests.support import frame, physical_plan, rows, settings
 
@@ -95,6 +99,26 @@ def test_a_label_matrix_scans_each_table_once(spark, sample_dir, query, broadcas
     assert physical_plan(matrix).split("== Initial Plan ==")[0].count("FileScan") == 2
 
 
+def test_movies_with_many_different_labels_are_spread_and_lose_no_combination(spark, as_if_large):
+    keys = [RATING_KEY, BUDGET_KEY, RUNTIME_KEY]
+    many = [None, *map(str, range(80))]
+    labels = {1: [many, "aab", "c"], 2: ["01", many, many], 3: ["0", "a", "c"], 4: [many, "", ""]}
+    stored = [(film, key, value) for film in labels for key, values in zip(keys, labels[film]) for value in values]
+    stored += [(None, RATING_KEY, value) for value in many]
+    attributes = spark.createDataFrame(stored, "movie_id bigint, key_name string, key_value string")
+    movies = frame(spark, "movies", *({"id": film, "movie_id": film, "budget": 1} for film in labels))
+
+    matrix = breakdowns.three_label_matrix(movies, attributes, min_count=1)
+    agreement = label_agreement(movies, attributes)
+
+    assert "_salt" in physical_plan(matrix)
+    cells = Counter(cell for values in labels.values() for cell in product(*values))
+    assert {row[:3]: row[3] for row in rows(matrix)} == cells
+    slots = [slot for values in labels.values() for slot in zip(keys, values)]
+    pairs = Counter((key, value) for key, values in slots for value in values or [None])
+    assert {row[:2]: row[2] for row in rows(agreement, "key_name", "stored_label", "pair_count")} == pairs
+
+
 def test_a_mean_of_endless_quotients_that_lies_on_a_half_rounds_up(spark):
     films = ({"id": n, "release_year": 2020, "revenue": 1, "budget": budget} for n, budget in enumerate([3, 3, 3, 50]))
     trends = years.industry_trends(frame(spark, "movies", *films), frame(spark, "movie_keyvalue"))
