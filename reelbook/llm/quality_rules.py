@@ -102,7 +102,8 @@ def _verdict(rules: Rules) -> Column:
         )
 
     def examine(line: Column) -> Column:
-        broken = F.coalesce(*(F.when(breaks(line), name) for name, breaks in rules.line_rules.items()))
+        verdicts = (F.when(breaks(line), name) for name, breaks in rules.line_rules.items())
+        broken = F.coalesce(*verdicts, F.lit(None).cast("string"))
         return F.struct(line.alias("text"), F.when(line.rlike(r"\S"), broken).alias("broken"))
 
     facts = F.struct(

@@ -111,6 +111,11 @@ def test_a_document_that_loses_too_much_is_rejected(spark):
     assert physical_plan(cleaned).count("apply(") == 1
 
 
+def test_without_line_rules_only_the_document_rules_apply(spark):
+    documents = documents_of(spark, "no full stop", "short")
+    assert rows(clean_documents(documents, Rules(line_rules={}, min_words=2))) == [(0, "no full stop")]
+
+
 def test_the_rules_agree_with_the_labels(spark, sample_dir):
     labels = dict(read_rows(sample_dir, "labels", "doc_id", "quality"))
     verdicts = rows(queries.rule_verdicts(spark, sample_dir).where("n_words >= 50"), "doc_id", "kept")
