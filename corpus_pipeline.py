@@ -17,6 +17,7 @@ from reelbook.llm.simhash import drop_near_duplicates
 from reelbook.operators.staging import materialize
 from reelbook.session import build_session
 from reelbook.sources.scratch import scratch_scope
+from reelbook.sources.table import Table
 
 
 def quality_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,14 +62,30 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def publish(spark: SparkSession, sf_dir: str, location: str) -> dict[str, Table]:
+    """As ``run``, but commit each stage's result as a table within ``location``, and give the tables by stage.
+
+    A stage whose table is there already is skipped, so the same call finishes a job that was interrupted anywhere. A
+    location therefore belongs to one state of one dataset. A stage's scratch files go as soon as it has committed.
+    """
+    tables = {name: Table(spark, f"{location}/{name}") for name, _ in STAGES}
+    docs = read_corpus_table(spark, sf_dir, "documents")
+    for name, stage in STAGES:
+        if not tables[name].exists:
+            with scratch_scope():
+                tables[name].replace(stage(spark, docs, sf_dir))
+        docs = tables[name].read()
+    return tables
+
+
 def main() -> None:
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("dataset", help="a folder with documents.parquet and labels.parquet")
-    parser.add_argument("output", help="a new folder for the packed pieces")
+    parser.add_argument("output", help="a folder for each stage's result; name it again to resume")
     parser.add_argument("--cores", type=int, help="run on this many cores of this machine")
     options = parser.parse_args()
-    with scratch_scope():
-        run(build_session(options.cores), options.dataset).write.parquet(options.output)
+    for name, table in publish(build_session(options.cores), options.dataset, options.output).items():
+        print(f"{name}: {table.read().count():,} rows in", *table.folders())
 
 
 if __name__ == "__main__":
