@@ -1,5 +1,6 @@
 """Column expressions that several operators share."""
 
+import json
 from collections.abc import Callable
 from string import ascii_lowercase, ascii_uppercase
 
@@ -23,6 +24,11 @@ def fold(doc_id: str = "doc_id", folds: int = 5) -> Column:
     return F.crc32(or_empty(F.col(doc_id).cast("string")).cast("binary")) % folds
 
 
+def constant(values: list, data_type: str) -> Column:
+    """A list of any length as a single literal."""
+    return F.from_json(F.lit(json.dumps(values)), data_type)
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, with the value computed once. Spark shares no subexpressions within higher-order functions."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -5,7 +5,6 @@ overlap, one that lies within another is suppressed, so that "Lesser General Pub
 those that are left, and of equal spans, the earlier rule wins.
 """
 
-import json
 import operator
 from collections.abc import Sequence
 from string import ascii_lowercase, ascii_uppercase
@@ -13,7 +12,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelbook.llm.columns import let, or_empty, running
+from reelbook.llm.columns import constant, let, or_empty, running
 from reelbook.llm.license_rules import RULES, Rule
 
 _SEPARATORS = "".join(character for character in map(chr, range(128)) if not character.isalnum())
@@ -31,7 +30,7 @@ def scan_licenses(documents: DataFrame, rules: Sequence[Rule] = RULES) -> DataFr
     spaced = F.regexp_replace(F.concat(F.lit(" "), blanked, F.lit(" ")), "  +", " ")
 
     def scan(text: Column, words: Column) -> Column:
-        present = F.array_intersect(words, _literal(sorted({rule.keyword for rule in rules}), "array<string>"))
+        present = F.array_intersect(words, constant(sorted({rule.keyword for rule in rules}), "array<string>"))
         gated = let(present, lambda found: F.filter(_table(rules), lambda rule: F.array_contains(found, rule.keyword)))
         detections = _resolve(F.flatten(F.transform(gated, lambda rule: _matches(text, rule))))
         return F.struct((F.size(words) - 2).cast("bigint").alias("n_words"), detections.alias("detections"))
@@ -46,15 +45,11 @@ def scan_licenses(documents: DataFrame, rules: Sequence[Rule] = RULES) -> DataFr
     )
 
 
-def _literal(values: list, data_type: str) -> Column:
-    return F.from_json(F.lit(json.dumps(values)), data_type)
-
-
 def _table(rules: Sequence[Rule]) -> Column:
     """A match takes the blank before each of its words, so that counting blanks counts words."""
     rows = [rule._asdict() | {"position": n, "pattern": f" (?:{rule.pattern})(?= )"} for n, rule in enumerate(rules)]
     fields = "position int, label string, keyword string, pattern string, confidence double"
-    return _literal(rows, f"array<struct<{fields}>>")
+    return constant(rows, f"array<struct<{fields}>>")
 
 
 def _matches(text: Column, rule: Column) -> Column:

@@ -7,7 +7,7 @@ choice is optimal. Both divisions follow from the rows alone, so the result is t
 
 from collections import deque
 from collections.abc import Iterator
-from itertools import groupby
+from itertools import groupby, islice
 from operator import itemgetter
 from typing import NamedTuple
 
@@ -17,13 +17,16 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelbook.functions.sql import named
 from reelbook.llm.bpe import ENCODING_BYTES, Vocabulary
+from reelbook.llm.columns import constant, let
 from reelbook.llm.texts import Texts, owners
 
 # Beyond MAX_RANGES, ranges grow longer instead of more numerous. That bounds the sample from which their ends are set.
 DOCUMENTS_PER_RANGE = 8_192
 MAX_RANGES = 65_536
 _SAMPLES_PER_RANGE = 16
+_SMALLEST = -(1 << 63)
 
 _SEQUENCES = (
     "sequence_id bigint, n_tokens bigint, token_ids binary, "
@@ -56,8 +59,8 @@ def pack_documents(documents: DataFrame, vocabulary: Vocabulary, layout: Layout
     if layout.window < 1:
         raise ValueError("the window must hold at least one token")
     rows = documents.select(F.col("doc_id").cast("bigint"), "text")
-    order = [F.coalesce("doc_id", F.lit(np.iinfo(np.int64).min)), F.xxhash64("doc_id", "text")]
-    ranges, range_number = _ranges(rows, order)
+    doc_id, row_hash = F.coalesce("doc_id", F.lit(_SMALLEST)), F.xxhash64("doc_id", "text")
+    ends = _range_ends(rows.select(doc_id.alias("id")))
     block_bytes = ENCODING_BYTES
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -71,7 +74,8 @@ def pack_documents(documents: DataFrame, vocabulary: Vocabulary, layout: Layout
             yield _sequences(block["doc_id"].combine_chunks(), tokens, bounds, cuts, first_id, layout)
             packed += len(cuts) - 1
 
-    ordered = rows.withColumn("range", range_number).repartitionById(ranges, "range").sortWithinPartitions(*order)
+    ranged = rows.withColumn("range", _range_number(F.struct(doc_id.alias("id"), row_hash.alias("hash")), ends))
+    ordered = ranged.repartitionById(len(ends) + 1, "range").sortWithinPartitions(doc_id, row_hash)
     return ordered.mapInArrow(pack, _SEQUENCES)
 
 
@@ -150,23 +154,40 @@ def _sequences(
     )
 
 
-def _ranges(rows: DataFrame, order: list[Column]) -> tuple[int, Column]:
-    """The number of ranges and each row's range. Unlike ``repartitionByRange``, this samples by hash, not by chance."""
-    total = rows.count()
+def _range_ends(ids: DataFrame) -> list[dict[str, int]]:
+    """The ``id`` and ``hash`` at which each range but the last one ends, found without reading a text.
+
+    Unlike ``repartitionByRange``, this samples by hash, not by chance. An id is drawn in proportion to its rows, and
+    its draws divide the hashes evenly, so that an id with very many rows is shared by many ranges.
+    """
+    total = ids.count()
     wanted = min(total // DOCUMENTS_PER_RANGE + 1, MAX_RANGES)
+    if wanted == 1:
+        return []
     size = wanted * _SAMPLES_PER_RANGE
-    keys = rows.select(order[0].alias("id"), order[1].alias("hash"))
-    sample = keys.where(F.pmod("hash", total // size + 1) == 0).distinct().orderBy("hash").limit(2 * size).toArrow()
-    ends = np.sort(_sortable(*sample.columns))[_SAMPLES_PER_RANGE::_SAMPLES_PER_RANGE][: wanted - 1]
+    stride = total // size + 1
+    drawn = ids.groupBy("id").agg(*named(draws=f"(count(*) + pmod(xxhash64(id), {stride})) DIV {stride}"))
+    sample = drawn.where("draws > 0").orderBy(F.desc("draws"), F.xxhash64("id")).limit(2 * size).toArrow().sort_by("id")
+    points = (
+        {"id": doc_id, "hash": _SMALLEST + (draw << 64) // draws}
+        for doc_id, draws in zip(*sample.to_pydict().values())
+        for draw in range(draws)
+    )
+    return list(islice(points, _SAMPLES_PER_RANGE, size, _SAMPLES_PER_RANGE))
+
 
-    def range_of(ids: pa.Array, hashes: pa.Array) -> pa.Array:
-        return pa.array(np.searchsorted(ends, _sortable(ids, hashes)), pa.int32())
+def _range_number(key: Column, ends: list[dict[str, int]]) -> Column:
+    """The number of ends before a key, by binary search."""
+    table = constant(ends, "array<struct<id bigint, hash bigint>>")
+    steps = constant([1 << bit for bit in reversed(range(len(ends).bit_length()))], "array<int>")
 
-    return len(ends) + 1, F.arrow_udf(range_of, "int")(*order)
+    def search(wanted: Column) -> Column:
+        def advance(passed: Column, step: Column) -> Column:
+            return F.when(F.get(table, passed + step - 1) < wanted, passed + step).otherwise(passed)
 
+        return F.aggregate(steps, F.lit(0), advance)
 
-def _sortable(ids: pa.Array, hashes: pa.Array) -> np.ndarray:
-    return np.rec.fromarrays([ids.to_numpy(), hashes.to_numpy()], formats="i8,i8")
+    return let(key, search)
 
 
 def _blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.Table]:

@@ -1,3 +1,4 @@
+from collections import Counter
 from itertools import combinations, pairwise
 from random import Random
 from zlib import crc32
@@ -10,7 +11,7 @@ from reelbook.llm.dataset import read_corpus_table
 from reelbook.llm.packing import Layout, choose_cuts, pack_documents
 from tests.llm.corpus import documents_of, read_texts
 from tests.llm.test_bpe import library_encoding
-from tests.support import assert_same_rows, rows, settings
+from tests.support import assert_same_rows, physical_plan, rows, settings
 
 
 def assert_packs(pieces, texts):
@@ -70,3 +71,16 @@ def test_the_result_depends_neither_on_partitions_nor_on_batches(spark, awkward_
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
         assert rows(pack_documents(documents.repartition(5), vocabulary)) == packed
     assert len({sequence_id >> 40 for sequence_id, *_ in packed}) > 2
+
+
+@pytest.mark.parametrize("hot_id", ["1500", "NULL"])
+def test_an_id_with_a_third_of_the_rows_is_shared_by_many_ranges(spark, vocabulary, monkeypatch, hot_id):
+    monkeypatch.setattr("reelbook.llm.packing.DOCUMENTS_PER_RANGE", 250)
+    documents = spark.range(3_000).selectExpr(f"IF(id % 3 = 0, {hot_id}, id) AS doc_id", "concat('No ', id) AS text")
+    sequences = pack_documents(documents, vocabulary)
+    pieces = sorted(rows(sequences.selectExpr("sequence_id", "inline(pieces)"), "sequence_id", "offset", "doc_id"))
+
+    ids = [doc_id or 0 for _, _, doc_id in pieces]
+    assert len(ids) == 3_000 and ids == sorted(ids)
+    assert max(Counter(sequence_id >> 40 for sequence_id, _, _ in pieces).values()) < 500
+    assert "EvalPython" not in physical_plan(sequences) and "from_json" not in physical_plan(sequences)
