@@ -89,10 +89,12 @@ def find_copies(
         shared += [snapshot.digests.select("digest").join(snapshot.screen(batch), "digest") for snapshot in seen]
         seen.append(batch)
     suspects = materialize(reduce(DataFrame.union, shared).distinct())
-    # Rows of earlier snapshots are known by their digests only, so then all texts are digested again.
-    if not earlier:
-        corpus = documents_named(corpus, materialize(_by_digest(digested, suspects, "left_semi")))
-    compared = _compare_bytes(digested, _by_digest(_normalised(corpus), suspects, "left_semi", probe=digested))
+    if earlier:
+        # Rows of earlier snapshots are known by their digests only, so all texts are digested again.
+        texts = _by_digest(_normalised(corpus), suspects, "left_semi", probe=digested)
+    else:
+        texts = _normalised(documents_named(corpus, materialize(_by_digest(digested, suspects, "left_semi"))))
+    compared = _compare_bytes(digested, texts)
     keep_id = "IF(group_size IS NULL, doc_id, keep_id)"
     return compared.select(
         "doc_id",
