@@ -1,13 +1,16 @@
 """Movies that are alike in their genres and keywords.
 
-A movie is filed under *signatures*, which are subsets of its traits, and is compared only with the few smallest holders
-of each. So the work is linear however common a trait is. A movie with few traits is filed under every subset that a
-match could share with it. Among such movies nothing is missed: of all that hold a subset, the smallest differ least.
-Movies with more traits are filed under their first traits in several random orders instead. See Bawa, Condie and
-Ganesan, "LSH forest: self-tuning indexes for similarity search" (2005).
+Each different set of traits is searched once, in two ways that together miss nothing.
+
+A set of few traits is filed under every subset that a match could share with it, and is compared only with the few
+smallest holders of each: of all that hold a subset, the smallest differ least. That work is linear in the sets.
+
+A pair with a set of many traits meets under the rarest trait that the two share, which has to be among the rarer ones of
+both. See Xiao, Wang, Lin and Yu, "Efficient similarity joins for near duplicate detection" (2008). Where even those are
+common, the work grows with the square of their holders, and is divided evenly among tasks.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelbook.functions.lists import item_set
@@ -18,44 +21,127 @@ from reelbook.operators.staging import materialize
 # The most traits of which all subsets are listed.
 FEW_TRAITS = 9
 
-_PREFIX_LENGTHS = "array(2, 3, 4, 6, 9, 14, 20, 40, 100000)"
+# The sets that are filed under one trait are compared in blocks of about this many.
+SETS_PER_BLOCK = 1_000
+
+_SKETCH = [f"sketch_{word}" for word in range(4)]
 
 
-def similar_movies(movies: DataFrame, *, limit: int = 5, min_similarity: float = 0.5, orders: int = 16) -> DataFrame:
+def similar_movies(movies: DataFrame, *, limit: int = 5, min_similarity: float = 0.5) -> DataFrame:
     """For each movie with a keyword, up to ``limit`` others by the Jaccard similarity of their genres and keywords.
 
-    Similarities are exact and the lists are the same on every run. A match can be missed only if one of the two has
-    many traits, and more random ``orders`` make that rarer.
+    The lists are those that comparing all pairs would give. Among equally similar movies, lower ids come first.
     """
     least = f"{float(min_similarity)}D"
     # No item holds a comma, so one marks the genres.
-    traits = f"concat({item_set('keywords')}, transform({item_set('genres')}, genre -> ',' || genre))"
+    traits = f"sort_array(concat({item_set('keywords')}, transform({item_set('genres')}, genre -> ',' || genre)))"
     described = movies.where(f"size({item_set('keywords')}) > 0").select("id", *named(traits=traits))
     described = materialize(described.hint("rebalance"))
 
-    others = described.selectExpr("id AS similar_id", "traits AS other_traits")
-    candidates = materialize(_candidates(described, limit, least, orders))
-    pairs = lookup_join(candidates, others, ["similar_id"], spread_by=["id"]).join(described, "id")
-    shared = "size(array_intersect(traits, other_traits))"
-    scored = pairs.select("id", "similar_id", *named(similarity=f"{shared} / size(array_union(traits, other_traits))"))
-    place = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("similarity"), "similar_id"))
-    placed = scored.select("id", "similar_id", place.alias("place"), "similarity")
-    return placed.where(f"place <= {limit:d} AND similarity >= {least}")
+    # Movies with equal traits share one list. It has a spare place, as each of them leaves itself out.
+    places = limit + 1
+    holders = _first(described, places, "traits", "id").groupBy("traits")
+    sets = materialize(holders.agg(*named(set_id="min(id)", ids="collect_list(id)", size="size(traits)")))
+
+    matches = _matches_among_few(sets, places, least).unionByName(_matches_with_many(sets, least))
+    if min_similarity <= 0:
+        matches = matches.unionByName(_unrelated(sets, described, places))
+    best = _first(matches.where(f"similarity >= {least}"), places, "set_id", F.desc("similarity"), "similar_id")
+    lists = best.groupBy("set_id").agg(*named(best="sort_array(collect_list(struct(place, similar_id, similarity)))"))
+    lists = materialize(lists.join(sets, "set_id").select("traits", "best"))
+
+    others = f"posexplode(slice(filter(best, other -> other.similar_id != id), 1, {limit:d})) AS (ahead, other)"
+    listed = lookup_join(described, lists, ["traits"], spread_by=["id"]).selectExpr("id", others)
+    return listed.selectExpr("id", "other.similar_id", "ahead + 1 AS place", "other.similarity")
+
 
+def _first(rows: DataFrame, places: int, key: str, *order: Column | str) -> DataFrame:
+    """Spark applies this bound in each task before the shuffle, so a hot key sends on only a few rows per task."""
+    place = F.row_number().over(Window.partitionBy(key).orderBy(*order))
+    return rows.withColumn("place", place).where(f"place <= {places:d}")
 
-def _candidates(described: DataFrame, limit: int, least: str, orders: int) -> DataFrame:
+
+def _similarity(shared: str) -> str:
+    return f"({shared}) / (size + other_size - ({shared}))"
+
+
+def _matches_among_few(sets: DataFrame, places: int, least: str) -> DataFrame:
+    """For each set of few traits, the related movies of few traits that can take one of its places."""
+    few = sets.where(f"size <= {FEW_TRAITS}")
     subsets = """aggregate(traits, array(named_struct('hash', 0L, 'size', 0)), (subsets, trait) -> concat(subsets,
         transform(subsets, subset -> named_struct('hash', subset.hash ^ xxhash64(trait), 'size', subset.size + 1))))"""
     shareable = f"filter({subsets}, subset -> subset.size / size(traits) >= {least}).hash"
-    shuffles = f"transform(sequence(1, {orders:d}), n -> sort_array(transform(traits, trait -> xxhash64(trait, n))))"
-    of_one_order = f"transform({_PREFIX_LENGTHS}, n -> xxhash64(slice(ranks, 1, n)))"
-    prefixes = f"flatten(transform({shuffles}, ranks -> {of_one_order}))"
-    signatures = f"""concat(IF(size(traits) <= {FEW_TRAITS}, {shareable}, array()),
-                            IF(size(traits) > {FEW_TRAITS} * {least}, array_distinct({prefixes}), array()))"""
-    filed = materialize(described.select("id", *named(size="size(traits)", signature=f"explode({signatures})")))
-
-    # Spark applies this bound in each task before the shuffle, so a hot signature sends on only a few rows per task.
-    rank = F.row_number().over(Window.partitionBy("signature").orderBy("size", "id"))
-    smallest = filed.withColumn("rank", rank).where(f"rank <= {limit + 1}").selectExpr("signature", "id AS similar_id")
-    met = lookup_join(filed, smallest, ["signature"], spread_by=["id"])
-    return met.where("id != similar_id").select("id", "similar_id").distinct()
+    filed = materialize(few.selectExpr("set_id", "ids", "size", f"explode({shareable}) AS signature"))
+
+    holders = filed.selectExpr("signature", "size", "explode(ids) AS similar_id")
+    smallest = _first(holders, places, "signature", "size", "similar_id").select("signature", "similar_id")
+    met = lookup_join(filed, smallest, ["signature"], spread_by=["set_id"])
+    candidates = materialize(met.select("set_id", "similar_id").distinct())
+
+    others = few.selectExpr("explode(ids) AS similar_id", "traits AS other_traits", "size AS other_size")
+    pairs = lookup_join(candidates, others, ["similar_id"], spread_by=["set_id"]).join(few, "set_id")
+    similarity = _similarity("size(array_intersect(traits, other_traits))")
+    return pairs.select("set_id", "similar_id", *named(similarity=similarity)).where("similarity > 0")
+
+
+def _matches_with_many(sets: DataFrame, least: str) -> DataFrame:
+    """Every related set and movie that are similar enough, where at least one of the two has many traits."""
+    ordered = _rarest_first(sets.where(f"size / {FEW_TRAITS + 1} >= {least}"))
+    # If a trait is the rarest that two sets share, the ``skipped`` ones before it all count against them.
+    filed = ordered.selectExpr("*", "posexplode(traits) AS (skipped, trait)")
+    larger = filed.where(f"size > {FEW_TRAITS} AND (size - skipped) / size >= {least}")
+    smaller = filed.where(f"(size - skipped) / (size + skipped) >= {least}")
+
+    # Each bit in which two sketches differ stands for at least one trait that is not shared.
+    unshared = " + ".join(f"bit_count({word} ^ other_{word})" for word in _SKETCH)
+    most_shared = f"least(size - skipped, other_size - other_skipped, shiftright(size + other_size - ({unshared}), 1))"
+    is_larger = "size > other_size OR (size = other_size AND set_id > other_set_id)"
+    pairs = _pairs_per_trait(larger, smaller).where(f"({is_larger}) AND {_similarity(most_shared)} >= {least}")
+
+    similarity = _similarity("size(shared)")
+    both_ways = f"""array(named_struct('set_id', set_id, 'ids', other_ids),
+                          named_struct('set_id', other_set_id, 'ids', ids))"""
+    once = f"inline(IF(shared[0] = trait AND {similarity} >= {least}, {both_ways}, NULL))"
+    compared = pairs.withColumn("shared", F.array_intersect("traits", "other_traits"))
+    equal = sets.where(f"size > {FEW_TRAITS}").selectExpr("set_id", "ids", "1D AS similarity")
+    matches = compared.selectExpr(once, f"{similarity} AS similarity").unionByName(equal)
+    return matches.selectExpr("set_id", "explode(ids) AS similar_id", "similarity")
+
+
+def _rarest_first(sets: DataFrame) -> DataFrame:
+    """The sets with their traits from the rarest on, and with a sketch in which each trait sets one bit."""
+    held = sets.selectExpr("set_id", "ids", "size", "explode(traits) AS trait")
+    counted = lookup_join(held, materialize(held.groupBy("trait").count()), ["trait"], spread_by=["set_id"])
+    traits = "sort_array(collect_list(struct(count, trait))).trait"
+    ordered = counted.groupBy("set_id", "ids", "size").agg(*named(traits=traits))
+    sketch = {
+        name: f"""aggregate(filter(traits, trait -> pmod(xxhash64(trait), {len(_SKETCH)}) = {word}),
+                            0L, (bits, trait) -> bits | shiftleft(1L, pmod(hash(trait), 64)))"""
+        for word, name in enumerate(_SKETCH)
+    }
+    return materialize(ordered.select("*", *named(**sketch)))
+
+
+def _pairs_per_trait(sets: DataFrame, others: DataFrame) -> DataFrame:
+    """Join on ``trait``. Both sides of a common trait are dealt into blocks, and every two blocks meet on their own."""
+    blocks = f"int(ceil(count(*) / {SETS_PER_BLOCK}))"
+    others = others.withColumnsRenamed({name: f"other_{name}" for name in others.columns if name != "trait"})
+    grid = sets.groupBy("trait").agg(*named(blocks=blocks))
+    grid = materialize(grid.join(others.groupBy("trait").agg(*named(other_blocks=blocks)), "trait"))
+
+    def dealt(side: DataFrame, own: str, opposite: str) -> DataFrame:
+        return lookup_join(side, grid, ["trait"], spread_by=[f"{own}set_id"]).selectExpr(
+            *side.columns,
+            f"pmod(hash({own}set_id), {own}blocks) AS {own}block",
+            f"explode(sequence(0, {opposite}blocks - 1)) AS {opposite}block",
+        )
+
+    # Spark's size estimates overlook the repeated rows, and would have them broadcast.
+    return dealt(sets, "", "other_").join(dealt(others, "other_", "").hint("merge"), ["trait", "block", "other_block"])
+
+
+def _unrelated(sets: DataFrame, described: DataFrame, places: int) -> DataFrame:
+    """Movies that share nothing with a set all tie, so only the lowest ids can fill its places."""
+    lowest = described.orderBy("id").limit(places).selectExpr("id AS similar_id", "traits AS other_traits")
+    apart = sets.join(F.broadcast(lowest), ~F.arrays_overlap("traits", "other_traits"))
+    return apart.selectExpr("set_id", "similar_id", "0D AS similarity")

@@ -1,5 +1,6 @@
 from collections import Counter, defaultdict
 from itertools import combinations, pairwise, permutations
+from random import Random
 
 import pytest
 
@@ -144,3 +145,31 @@ def test_similar_movies_come_close_to_a_comparison_of_all_pairs(spark, data_dir,
     assert all(listed == sorted(set(listed)) for listed in lists.values())
     best = sum(sum(sorted(found.values())[-5:]) for found in matches.values())
     assert -sum(similarity for listed in lists.values() for similarity, _ in listed) >= 0.97 * best
+
+
+def assert_lists_equal_those_of_all_pairs(spark, keywords, limit=5, min_similarity=0.5):
+    traits = {movie: {*own, f"genre {movie % 3}"} for movie, own in enumerate(keywords)}
+    expected = []
+    for movie, own in traits.items():
+        ranked = sorted((-len(own & its) / len(own | its), other) for other, its in traits.items() if other != movie)
+        placed = [(movie, other, place, -score) for place, (score, other) in enumerate(ranked[:limit], 1)]
+        expected += [match for match in placed if match[-1] >= min_similarity]
+
+    records = [(movie, f"genre {movie % 3}", ",".join(map(str, own))) for movie, own in enumerate(keywords)]
+    movies = spark.createDataFrame(records, "id bigint, genres string, keywords string")
+    found = rows(similar_movies(movies, limit=limit, min_similarity=min_similarity))
+    assert found and sorted(found) == sorted(expected)
+
+
+def test_no_match_is_missed_among_movies_with_many_common_traits(spark):
+    random = Random(1)
+    assert_lists_equal_those_of_all_pairs(spark, [random.sample(range(30), random.randint(9, 13)) for _ in range(900)])
+
+
+@pytest.mark.parametrize(("limit", "min_similarity"), [(5, 0.5), (2, 0.0)])
+def test_no_match_is_missed_across_sizes_copies_and_blocks(spark, as_if_large, monkeypatch, limit, min_similarity):
+    monkeypatch.setattr("reelbook.network.similar.SETS_PER_BLOCK", 8)
+    random = Random(2)
+    keywords = [random.sample(range(20), random.randint(1, 14)) for _ in range(200)]
+    keywords += [*keywords[:6] * 24, range(100, 300), range(150, 310), range(400, 420), [999]]
+    assert_lists_equal_those_of_all_pairs(spark, keywords, limit, min_similarity)
