@@ -15,31 +15,18 @@ from reelbook.llm.html_page import Page
 from reelbook.operators.joins import lookup_join
 from reelbook.operators.staging import materialize
 
+MIN_VOTES = 2
+
 _HOST = r"^\s*(?:[a-zA-Z][\w+.-]*://|//)?(?:[^/?#@]*@)?([^/?#:\s]*)"
 
 
-def winning_paths(pages: DataFrame, min_votes: int = 2, min_share: float = 0.02) -> DataFrame:
-    """For each ``host``, the ``paths`` that won, from the most voted down.
+def winning_paths(pages: DataFrame, min_votes: int = MIN_VOTES) -> DataFrame:
+    """A row of ``host, path_key, path, votes`` for every path that won.
 
     A path wins if most of the host's pages that have it vote for it, so each template can have its own. It also needs
-    ``min_votes``, and ``min_share`` of all the host's votes, which bounds the list. Votes are counted before they are
-    shuffled. Pages without a host or without prose abstain.
+    ``min_votes``. Votes are counted before they are shuffled. Pages without a host or without prose abstain.
     """
-
-    def ballots(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        choice = pa.struct({"path_key": pa.int64(), "path": pa.string()})
-        for column in columns:
-            yield pa.array([list(_page(html).ballot().items()) for html in column], pa.list_(choice))
-
-    ballot = F.arrow_udf(ballots, "array<struct<path_key bigint, path string>>")("html")
-    choices = pages.where(_host() != "").select(_host(), F.inline(ballot)).groupBy("host", "path_key")
-    counted = choices.agg(*named(path="max(path)", votes="count(path)", voters="count(*)"))
-    votes = materialize(counted.where("votes > 0"))
-    totals = votes.groupBy("host").agg(*named(total="sum(votes)"))
-    majorities = votes.where(f"2 * votes > voters AND votes >= {min_votes}")
-    winners = lookup_join(majorities, totals, ["host"], spread_by=["path_key"]).where(f"votes >= {min_share} * total")
-    ranked = "sort_array(collect_list(struct(votes, path)), false).path"
-    return materialize(winners.groupBy("host").agg(*named(paths=ranked)))
+    return _elect(_ballots(pages), min_votes)
 
 
 def extract_main_text(pages: DataFrame, winners: DataFrame | None = None, separator: str = "\n") -> DataFrame:
@@ -47,8 +34,8 @@ def extract_main_text(pages: DataFrame, winners: DataFrame | None = None, separa
 
     The text is the article's blocks, with character references decoded and white space collapsed, joined by the
     separator. ``by_consensus`` tells whether the path is one of the host's ``winners``, which by default are elected
-    from these pages. A page that has none of them is read at its own best. Null and empty pages, and pages without an
-    article, give an empty text. Broken markup is read as far as it goes.
+    from these pages. A page is read at the most voted of them that it has, or else at its own best. Null and empty
+    pages, and pages without an article, give an empty text. Broken markup is read as far as it goes.
     """
 
     def extract(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
@@ -57,12 +44,51 @@ def extract_main_text(pages: DataFrame, winners: DataFrame | None = None, separa
             yield pa.array(articles, pa.struct({"text": pa.string(), "path": pa.string(), "by_consensus": pa.bool_()}))
 
     pages = pages.select("page_id", "url", "html")
-    winners = winning_paths(pages) if winners is None else winners
-    guided = lookup_join(pages.select("*", _host()), winners, ["host"], "left", spread_by=["page_id", "url"])
+    ballots = _ballots(pages)
+    guided = _with_paths(pages, ballots, _elect(ballots, MIN_VOTES) if winners is None else winners)
     article = F.arrow_udf(extract, "text string, path string, by_consensus boolean")("html", "paths")
     return guided.select("page_id", "url", article.alias("article")).select("page_id", "url", "article.*")
 
 
+def _ballots(pages: DataFrame) -> DataFrame:
+    def ballots(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        choice = pa.struct({"path_key": pa.int64(), "path": pa.string()})
+        for column in columns:
+            yield pa.array([list(_page(html).ballot().items()) for html in column], pa.list_(choice))
+
+    ballot = F.arrow_udf(ballots, "array<struct<path_key bigint, path string>>")("html")
+    return materialize(pages.where(_host() != "").select("url", _host(), _digest(), ballot.alias("ballot")))
+
+
+def _elect(ballots: DataFrame, min_votes: int) -> DataFrame:
+    choices = ballots.where("exists(ballot, choice -> choice.path IS NOT NULL)").select("host", F.inline("ballot"))
+    counted = choices.groupBy("host", "path_key").agg(*named(path="max(path)", votes="count(path)", voters="count(*)"))
+    return materialize(counted.where(f"2 * votes > voters AND votes >= {min_votes}").drop("voters"))
+
+
+def _with_paths(pages: DataFrame, ballots: DataFrame, winners: DataFrame) -> DataFrame:
+    """Give each page two ``paths`` at most: its host's leading winner, then the best of the others that it has.
+
+    The leading one is looked up by host, so only pages of further templates add to the lookup by page.
+    """
+    most_voted = "max(struct(votes, path)).path"
+    leaders = materialize(winners.groupBy("host").agg(*named(host_path=most_voted)))
+    further = materialize(lookup_join(winners, leaders, ["host"], spread_by=["path_key"]).where("path != host_path"))
+    own_keys = ballots.selectExpr("url", "host", "digest", "explode(ballot.path_key) AS path_key")
+    held = lookup_join(own_keys, further, ["host", "path_key"], spread_by=["url", "digest"])
+    by_page = materialize(held.groupBy("host", "digest").agg(*named(page_path=most_voted)))
+
+    keyed, spread_by = pages.select("*", _host(), _digest()), ["page_id", "url"]
+    guided = lookup_join(keyed, leaders, ["host"], "left", spread_by=spread_by)
+    guided = lookup_join(guided, by_page, ["host", "digest"], "left", spread_by=spread_by, probe=keyed)
+    return guided.withColumn("paths", F.array_compact(F.array("host_path", "page_path")))
+
+
+def _digest() -> Column:
+    """Stands for a page's markup, since ids and URLs may repeat or be null."""
+    return F.expr("unhex(sha2(coalesce(html, ''), 256))").alias("digest")
+
+
 def _host() -> Column:
     return F.lower(F.regexp_extract("url", _HOST, 1)).alias("host")
 

@@ -100,9 +100,9 @@ class Page:
         return " ".join(reversed(steps)) or None
 
     def ballot(self) -> dict[int, str | None]:
-        """A hash of the path of each container. Only that of the best one comes with the path itself."""
+        """A hash of the path of each container. Only that of the best one, if any, comes with the path itself."""
         choices = dict.fromkeys(container.path_key for container in self._containers)
-        return choices | {self._best.path_key: self.best_path()} if self._best else {}
+        return choices | {self._best.path_key: self.best_path()} if self._best else choices
 
     def has_path(self, path: str) -> bool:
         return bool(self._at(path))

@@ -91,10 +91,26 @@ def test_a_host_can_have_several_templates(spark):
     layouts = ["<article>text"] * 5 + ["<div id=story>text"] * 4 + ["<main>text", "<article></article><p>Not found"]
     pages = spark.createDataFrame([(n, "//site.example/", html) for n, html in enumerate(layouts)], PAGES)
 
-    assert rows(winning_paths(pages)) == [("site.example", ["body article", "body div#story"])]
+    winners = sorted(rows(winning_paths(pages), "host", "path", "votes"))
+    assert winners == [("site.example", "body article", 5), ("site.example", "body div#story", 4)]
     assert sorted(rows(extract_main_text(pages), "page_id", "text")) == list(enumerate(["text"] * 10 + [""]))
 
 
+def test_every_template_of_a_host_wins_however_small_its_share(spark):
+    articles = list(enumerate([OTHER * 3, OTHER * 4, "Brief."] * 60))
+    pages = [(n, "site.example", f"<div class=t{n // 3}><p>{text}</div><div class=b>{OTHER}") for n, text in articles]
+    found = rows(extract_main_text(spark.createDataFrame(pages, PAGES)), "page_id", "text", "by_consensus")
+    assert sorted(found) == [(n, text, True) for n, text in articles]
+
+
+def test_a_page_is_read_at_the_most_voted_of_its_winners_even_without_an_id(spark, as_if_large):
+    layouts = [f"<div class={name}>{name}</div>" for name in "x" * 40 + "y" * 4 + "z" * 2]
+    layouts += [f"<div class=y>Brief.</div><div class=z>{OTHER}</div>", "<div class=z></div>"]
+    pages = spark.createDataFrame([(None, "site.example", html) for html in layouts], PAGES)
+    found = rows(extract_main_text(pages, winning_paths(pages)), "text", "by_consensus")
+    assert sorted(found) == [(text, True) for text in ["", "Brief.", *"x" * 40, *"y" * 4, *"z" * 2]]
+
+
 def test_a_path_that_other_templates_merely_contain_does_not_win(spark):
     layouts = [f"<p>{OTHER}"] * 3 + [f"<div class={name}>{OTHER}</div><p>Imprint" for name in "xxyy"]
     pages = spark.createDataFrame([(n, "site.example", html) for n, html in enumerate(layouts)], PAGES)
