@@ -34,11 +34,6 @@ def is_small(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= limit
 
 
-def unsplit_if_small(table: DataFrame) -> DataFrame:
-    """Declare a table within the broadcast limit to be one partition, which is grouped and sorted without a shuffle."""
-    return table.coalesce(1) if is_small(table) else table
-
-
 def measured(summary: DataFrame) -> DataFrame:
     """Prepare an aggregate for being joined back to its input.
 

@@ -14,7 +14,7 @@ from reelbook.functions.labels import BUDGET_KEY, RATING_KEY, RUNTIME_KEY
 from reelbook.functions.money import FINANCES_KNOWN
 from reelbook.functions.sql import aliased, literals, named
 from reelbook.operators.joins import Salting, lookup_join
-from reelbook.operators.staging import is_small, materialize, unsplit_if_small
+from reelbook.operators.staging import materialize
 
 _RATINGS = total_of_subtotals("vote_average")
 
@@ -26,13 +26,13 @@ def sums_per_movie(movies: DataFrame, figures: Sequence[str], by: Sequence[str]
 
 
 def _paired(attributes: DataFrame, sums: DataFrame) -> DataFrame:
-    rows = unsplit_if_small(attributes).selectExpr("id", "movie_id", "key_name", "key_value")
+    rows = attributes.selectExpr("id", "movie_id", "key_name", "key_value")
     return lookup_join(rows, sums, ["movie_id"], spread_by=["id"])
 
 
 def attribute_summary(movies: DataFrame, attributes: DataFrame) -> DataFrame:
     """For every attribute value, the movies with known finances behind it: how many, their rating and their money."""
-    sums = sums_per_movie(unsplit_if_small(movies).where(FINANCES_KNOWN), ["vote_average", "budget", "revenue"])
+    sums = sums_per_movie(movies.where(FINANCES_KNOWN), ["vote_average", "budget", "revenue"])
     figures = named(
         count="sum(movies)",
         avg_rating=rounded_ratio(_RATINGS, "sum(rated)"),
@@ -47,7 +47,7 @@ def attribute_trends(
     movies: DataFrame, attributes: DataFrame, *, first_year: int = 2015, last_year: int = 2023, min_count: int = 10
 ) -> DataFrame:
     """Count and mean rating of every common attribute value, per release year."""
-    in_range = unsplit_if_small(movies).where(f"release_year BETWEEN {first_year:d} AND {last_year:d}")
+    in_range = movies.where(f"release_year BETWEEN {first_year:d} AND {last_year:d}")
     return (
         _paired(attributes, sums_per_movie(in_range, ["vote_average"], by=["release_year"]))
         .groupBy("release_year", "key_name", "key_value")
@@ -59,7 +59,7 @@ def attribute_trends(
 
 def rating_distribution_kv(movies: DataFrame, attributes: DataFrame, *, first_year: int = 2015) -> DataFrame:
     """Recent movies per stored rating label, with the mean rating behind each label."""
-    sums = sums_per_movie(unsplit_if_small(movies).where(f"release_year >= {first_year:d}"), ["vote_average"])
+    sums = sums_per_movie(movies.where(f"release_year >= {first_year:d}"), ["vote_average"])
     return (
         _paired(attributes.where(f"key_name = '{RATING_KEY}'"), sums)
         .groupBy(*named(category="key_value"))
@@ -88,16 +88,13 @@ def _label_cells(movies: DataFrame, attributes: DataFrame, keys: Sequence[str],
     Equal labels of a movie are counted before the join, and the counts multiply instead of the rows. The counts of all
     keys come from one scan and are partitioned once. A movie with very many different labels is spread over tasks.
     """
-    counted = unsplit_if_small(attributes).where(f"movie_id IS NOT NULL AND key_name IN ({literals(keys)})")
+    counted = attributes.where(f"movie_id IS NOT NULL AND key_name IN ({literals(keys)})")
     counted = counted.groupBy("movie_id", "key_name", "key_value").count()
-    combinations = sums_per_movie(unsplit_if_small(movies).where("budget > 0"), ["vote_average", "budget"])
-    if is_small(attributes):
-        on, counted = ["movie_id"], counted.repartition(1)
-    else:
-        counted = materialize(counted)
-        salting = Salting(counted, ["movie_id"])
-        on, combinations = salting.join_keys, salting.replicate(combinations)
-        counted = salting.spread_largest(counted, "key_name", ["key_value"]).repartition(*on)
+    combinations = sums_per_movie(movies.where("budget > 0"), ["vote_average", "budget"])
+    counted = materialize(counted)
+    salting = Salting(counted, ["movie_id"])
+    on, combinations = salting.join_keys, salting.replicate(combinations)
+    counted = salting.spread_largest(counted, "key_name", ["key_value"]).repartition(*on)
     for key in keys:
         # Unlike a filter, a generator is not pushed below the shuffle that the keys share.
         own = f"explode(IF(key_name = '{key}', array(key_value), NULL)) AS {key}"

@@ -10,7 +10,6 @@ from reelbook.functions.labels import RATING_KEY
 from reelbook.functions.lists import explode_items, item_set
 from reelbook.functions.money import FINANCES_KNOWN, PROFIT
 from reelbook.functions.sql import aliased, named
-from reelbook.operators.staging import unsplit_if_small
 from reelbook.reports.rankings import descending
 from reelbook.reports.weights import (
     MONEY_FIGURES,
@@ -58,7 +57,7 @@ def genre_report(
     figures: Mapping[str, str] = GENRE_FIGURES,
 ) -> DataFrame:
     """The best-rated genres among movies with known finances, with counts of stored rating labels and money figures."""
-    financed = unsplit_if_small(movies).where(f"{FINANCES_KNOWN} AND release_year >= {first_year:d}")
+    financed = movies.where(f"{FINANCES_KNOWN} AND release_year >= {first_year:d}")
     measures = financed.selectExpr("id", "movie_id", "genres", "revenue", *aliased(**MONEY_FIGURES))
     genres = _by_genre(measures, attributes, figures, min_movies)
     return genres.orderBy(*descending(["avg_rating", "total_movies"]), "genre").limit(limit)
@@ -68,7 +67,7 @@ def genre_rating_report(
     movies: DataFrame, attributes: DataFrame, *, first_year: int = 2010, min_movies: int = 10, limit: int = 15
 ) -> DataFrame:
     """The best-rated genres among all recent movies, whether or not their finances are known."""
-    recent = unsplit_if_small(movies).where(f"release_year >= {first_year:d}")
+    recent = movies.where(f"release_year >= {first_year:d}")
     measures = recent.selectExpr("id", "movie_id", "genres", "vote_average")
     genres = _by_genre(measures, attributes, _RATING_FIGURES, min_movies)
     return genres.orderBy(*descending(["avg_rating"]), "genre").limit(limit)
@@ -77,7 +76,7 @@ def genre_rating_report(
 def _by_genre(movies: DataFrame, attributes: DataFrame, figures: Mapping[str, str], min_movies: int) -> DataFrame:
     """Aggregate over every item of ``genres``, empty and repeated ones too, and every stored rating label."""
     counted = {RATING_KEY: ("excellent", "good", "average")}
-    weighted = with_label_weights(movies.where("genres != ''"), unsplit_if_small(attributes), counted)
+    weighted = with_label_weights(movies.where("genres != ''"), attributes, counted)
     genres = weighted_figures(explode_items(weighted, "genres", "genre").drop("genres"), "genre", figures)
     return genres.where(f"total_movies >= {min_movies:d}")
 

@@ -9,7 +9,7 @@ from reelbook.functions.labels import BUDGET_KEY, RATING_KEY, RUNTIME_KEY
 from reelbook.functions.money import FINANCES_KNOWN, PROFIT, PROFITABILITY
 from reelbook.functions.sql import aliased, literals, named
 from reelbook.operators.joins import lookup_join
-from reelbook.operators.staging import is_small, materialize, unsplit_if_small
+from reelbook.operators.staging import is_small, materialize
 from reelbook.reports.rankings import descending, leaders, rated_above
 
 
@@ -17,7 +17,7 @@ def movie_categories(
     movies: DataFrame, attributes: DataFrame, *, above: float | None = 7.0, limit: int = 100
 ) -> DataFrame:
     """The best-rated movies with their stored rating and budget labels, which are null where there are none."""
-    rated = unsplit_if_small(movies).where(f"vote_average IS NOT NULL AND {rated_above(above)}")
+    rated = movies.where(f"vote_average IS NOT NULL AND {rated_above(above)}")
     listed = rated.selectExpr("id", "movie_id", "title", "vote_average", "budget")
     return _labelled_leaders(listed, attributes, [RATING_KEY, BUDGET_KEY], "vote_average", limit)
 
@@ -26,7 +26,6 @@ def runtime_profitability(
     movies: DataFrame, attributes: DataFrame, *, first_year: int | None = 2010, limit: int = 50
 ) -> DataFrame:
     """The most profitable movies with their stored runtime label, if any, and a profitability class."""
-    movies = unsplit_if_small(movies)
     if first_year is not None:
         movies = movies.where(f"release_year >= {first_year:d}")
     listed = movies.where(FINANCES_KNOWN).selectExpr(
@@ -38,13 +37,13 @@ def runtime_profitability(
 
 def rating_labels_kv(movies: DataFrame, attributes: DataFrame, *, year: int = 2020, limit: int = 100) -> DataFrame:
     """One year's best-rated movies that have a stored rating label, unrated ones first."""
-    of_year = unsplit_if_small(movies).where(f"release_year = {year:d}")
+    of_year = movies.where(f"release_year = {year:d}")
     return _best_fully_labelled(of_year, attributes, [RATING_KEY], limit)
 
 
 def two_labels_kv(movies: DataFrame, attributes: DataFrame, *, first_year: int = 2018, limit: int = 200) -> DataFrame:
     """The best-rated recent movies that have both a stored rating and a stored budget label, unrated ones first."""
-    recent = unsplit_if_small(movies).where(f"release_year >= {first_year:d}")
+    recent = movies.where(f"release_year >= {first_year:d}")
     return _best_fully_labelled(recent, attributes, [RATING_KEY, BUDGET_KEY], limit)
 
 
@@ -61,7 +60,7 @@ def attribute_listing(
 
 def _best_fully_labelled(movies: DataFrame, attributes: DataFrame, keys: Sequence[str], limit: int) -> DataFrame:
     has_all = " AND ".join(f"bool_or(key_name = '{key}')" for key in keys)
-    labels = unsplit_if_small(attributes).where(f"key_name IN ({literals(keys)})")
+    labels = attributes.where(f"key_name IN ({literals(keys)})")
     labelled = labels.groupBy("movie_id").agg(*named(has_all=has_all))
     listed = movies.selectExpr("movie_id", "id", "title", "vote_average")
     eligible = lookup_join(listed, labelled.where("has_all"), ["movie_id"], "left_semi", spread_by=["id"])

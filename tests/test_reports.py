@@ -75,6 +75,23 @@ def test_plan_stays_in_the_jvm_and_broadcasts_nothing_that_grows(spark, sample_d
     assert ("BroadcastExchange" in plan) == (name in ("genre_year_shares", "label_agreement"))
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "three_label_matrix",
+        "industry_trends",
+        "genre_report",
+        "actor_report",
+        "attribute_summary",
+        "two_labels_kv",
+        "rating_distribution_inline",
+    ],
+)
+def test_a_small_table_is_not_forced_into_one_task(spark, sample_dir, name):
+    plan = physical_plan(getattr(queries, name)(spark, sample_dir))
+    assert not re.search("Coalesce 1|SinglePartition, REPARTITION", plan)
+
+
 def test_filters_and_columns_reach_the_scan(spark, sample_dir):
     with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         top, trends = (
