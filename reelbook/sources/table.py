@@ -30,7 +30,7 @@ FORMAT_OPTIONS = {
     "json": {"ignoreNullFields": "false", "timestampNTZFormat": _ISO_MICROSECONDS},
 }
 
-# So many loads that have been folded equally often are folded into one.
+# So many loads are rewritten as one.
 LOADS_PER_FOLD = 8
 
 
@@ -44,7 +44,6 @@ class Load:
 
     folder: str
     partitioned: bool = False
-    folds: int = 0
 
     @property
     def borrowed(self) -> bool:
@@ -70,7 +69,7 @@ class Table:
 
     @property
     def loads(self) -> list[Load]:
-        return [Load(**load) for load in self._state["loads"]]
+        return _loads(self._state)
 
     @property
     def marks(self) -> Marks:
@@ -88,7 +87,7 @@ class Table:
     def superseded_folders(self) -> list[str]:
         """The table's own loads that later commits have replaced, for a retention policy to remove in its own time."""
         states = map(self._state_at, range(1, self.version))
-        once_listed = {Load(**load) for state in states for load in state["loads"]}
+        once_listed = {load for state in states for load in _loads(state)}
         return sorted(self.folders([load for load in once_listed - set(self.loads) if not load.borrowed]))
 
     def require(self) -> None:
@@ -123,14 +122,13 @@ class Table:
     def fold(self, arrange: Callable[[DataFrame], DataFrame]) -> None:
         """Merge Parquet loads that have piled up. ``arrange`` may sort or combine their rows, but not change types.
 
-        Called after every append, it keeps the number of loads, and of rewrites per row, logarithmic.
+        One job rewrites all of the table's own unpartitioned loads. Called after every append, it keeps them fewer
+        than ``LOADS_PER_FOLD``.
         """
-        for folds in range(max((load.folds for load in self.loads), default=0) + 1):
-            alike = [load for load in self.loads if load.folds == folds and not (load.partitioned or load.borrowed)]
-            if len(alike) >= LOADS_PER_FOLD:
-                merged = self.stage(arrange(self.spark.read.parquet(*self.folders(alike), mergeSchema=True)))
-                others = [load for load in self.loads if load not in alike]
-                self.commit([*others, Load(merged.folder, folds=folds + 1)], self._state["schema"])
+        piled = [load for load in self.loads if not (load.partitioned or load.borrowed)]
+        if len(piled) >= LOADS_PER_FOLD:
+            merged = self.stage(arrange(self.spark.read.parquet(*self.folders(piled), mergeSchema=True)))
+            self.commit([*(load for load in self.loads if load not in piled), merged], self._state["schema"])
 
     def stage(
         self, rows: DataFrame, file_format: str = "parquet", partition_by: str | None = None, **options: str
@@ -164,6 +162,11 @@ class Table:
         return json.loads(self._commits.read_text(_commit_name(version)))
 
 
+def _loads(state: dict) -> list[Load]:
+    """Further fields, which older commits hold, are ignored."""
+    return [Load(load["folder"], load["partitioned"]) for load in state["loads"]]
+
+
 def _latest_version(commits: Folder) -> int:
     """Commits are numbered without gaps, so the last is found by bisection and they are never listed."""
 

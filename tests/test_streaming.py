@@ -1,5 +1,6 @@
 """Neither batching, nor arrival order, nor a crash at any commit changes what the streams store."""
 
+import json
 from itertools import count
 from random import Random
 
@@ -71,6 +72,26 @@ def test_upserts_are_folded_once_they_pile_up(spark, tmp_path, monkeypatch):
     assert sorted(rows(table.read())) == [(0, 3), (1, 2), (2, 1), (3, 0)]
 
 
+def test_the_number_of_loads_does_not_grow_with_the_appends(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("reelbook.sources.table.LOADS_PER_FOLD", 3)
+    table = Table(spark, tmp_path)
+    for n in range(8):
+        table.append(spark.range(n, n + 1))
+        table.fold(lambda piled: piled)
+        assert len(table.loads) < 3
+    assert sorted(rows(table.read())) == [(n,) for n in range(8)]
+
+
+def test_an_older_commit_with_fold_counts_is_still_read(spark, tmp_path):
+    Table(spark, tmp_path).append(spark.range(2))
+    state = json.loads((tmp_path / "_commits/0000000001.json").read_text())
+    state["loads"][0]["folds"] = 1
+    (tmp_path / "_commits/0000000002.json").write_text(json.dumps(state))
+
+    table = Table(spark, tmp_path)
+    assert table.version == 2 and table.read().count() == 2
+
+
 def test_small_imports_are_folded_and_keep_their_audit_columns(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("reelbook.sources.table.LOADS_PER_FOLD", 2)
     warehouse = Warehouse(spark, tmp_path).create()
