@@ -3,11 +3,12 @@
 Each different set of traits is searched once, in two ways that together miss nothing.
 
 A set of few traits is filed under every subset that a match could share with it, and is compared only with the few
-smallest holders of each: of all that hold a subset, the smallest differ least. That work is linear in the sets.
+smallest holders of each: of all that hold a subset, the smallest differ least. The sizes of the two sets and the subset
+give the similarity, so no traits travel with a pair. That work is linear in the sets.
 
 A pair with a set of many traits meets under the rarest trait that the two share, which has to be among the rarer ones of
 both. See Xiao, Wang, Lin and Yu, "Efficient similarity joins for near duplicate detection" (2008). Where even those are
-common, the work grows with the square of their holders, and is divided evenly among tasks.
+common, the comparisons grow with the square of their holders of like size, and are divided evenly among tasks.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from reelbook.functions.lists import item_set
 from reelbook.functions.sql import named
-from reelbook.operators.joins import lookup_join
+from reelbook.operators.joins import Salting, lookup_join
 from reelbook.operators.staging import materialize
 
 # The most traits of which all subsets are listed.
@@ -24,6 +25,11 @@ FEW_TRAITS = 9
 # The sets that are filed under one trait are compared in blocks of about this many.
 SETS_PER_BLOCK = 1_000
 
+# A set is sent once to each block that it meets. Beyond this many, blocks get larger instead of more numerous.
+MAX_BLOCKS = 16
+
+# A subset is known by its size and 96 bits of hash. Among a billion, the odds that any two agree are below 1e-11.
+_SUBSET = ["long_hash", "short_hash", "shared"]
 _SKETCH = [f"sketch_{word}" for word in range(4)]
 
 
@@ -40,13 +46,18 @@ def similar_movies(movies: DataFrame, *, limit: int = 5, min_similarity: float =
 
     # Movies with equal traits share one list. It has a spare place, as each of them leaves itself out.
     places = limit + 1
-    holders = _first(described, places, "traits", "id").groupBy("traits")
+    holders = _first(described, places, ["traits"], "id").groupBy("traits")
     sets = materialize(holders.agg(*named(set_id="min(id)", ids="collect_list(id)", size="size(traits)")))
 
-    matches = _matches_among_few(sets, places, least).unionByName(_matches_with_many(sets, least))
+    ranking = F.desc("similarity"), "similar_id"
+    equal = sets.selectExpr("set_id", "explode(ids) AS similar_id", "1D AS similarity")
+    with_many = _first(_matches_with_many(sets, least), places, ["set_id"], *ranking).drop("place")
+    matches = equal.unionByName(_matches_among_few(sets, places, least)).unionByName(with_many)
     if min_similarity <= 0:
         matches = matches.unionByName(_unrelated(sets, described, places))
-    best = _first(matches.where(f"similarity >= {least}"), places, "set_id", F.desc("similarity"), "similar_id")
+    # Each set has a bounded number of matches by now, so one shuffle serves to merge, rank and list them.
+    pairs = matches.where(f"similarity >= {least}").repartition("set_id").groupBy("set_id", "similar_id")
+    best = _first(pairs.agg(*named(similarity="max(similarity)")), places, ["set_id"], *ranking)
     lists = best.groupBy("set_id").agg(*named(best="sort_array(collect_list(struct(place, similar_id, similarity)))"))
     lists = materialize(lists.join(sets, "set_id").select("traits", "best"))
 
@@ -55,9 +66,9 @@ def similar_movies(movies: DataFrame, *, limit: int = 5, min_similarity: float =
     return listed.selectExpr("id", "other.similar_id", "ahead + 1 AS place", "other.similarity")
 
 
-def _first(rows: DataFrame, places: int, key: str, *order: Column | str) -> DataFrame:
+def _first(rows: DataFrame, places: int, keys: list[str], *order: Column | str) -> DataFrame:
     """Spark applies this bound in each task before the shuffle, so a hot key sends on only a few rows per task."""
-    place = F.row_number().over(Window.partitionBy(key).orderBy(*order))
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn("place", place).where(f"place <= {places:d}")
 
 
@@ -66,32 +77,45 @@ def _similarity(shared: str) -> str:
 
 
 def _matches_among_few(sets: DataFrame, places: int, least: str) -> DataFrame:
-    """For each set of few traits, the related movies of few traits that can take one of its places."""
-    few = sets.where(f"size <= {FEW_TRAITS}")
-    subsets = """aggregate(traits, array(named_struct('hash', 0L, 'size', 0)), (subsets, trait) -> concat(subsets,
-        transform(subsets, subset -> named_struct('hash', subset.hash ^ xxhash64(trait), 'size', subset.size + 1))))"""
-    shareable = f"filter({subsets}, subset -> subset.size / size(traits) >= {least}).hash"
-    filed = materialize(few.selectExpr("set_id", "ids", "size", f"explode({shareable}) AS signature"))
+    """For each set of few traits, the related movies of few traits that can take one of its places.
+
+    A pair comes once for each subset under which it meets, rated as if it shared nothing else. A movie that deserves a
+    place is among the smallest holders of all that it shares with the set, so its highest rating is its similarity.
+    """
+    few = sets.where(f"size <= {FEW_TRAITS}").selectExpr("*", "explode(ids) AS id")
+    choices = few.selectExpr("*", "id = set_id AS leads", "explode(sequence(1, shiftleft(1, size) - 1)) AS chosen")
+    subset = ", ".join(f"IF(bit_get(chosen, {at}) = 1, get(traits, {at}), NULL)" for at in range(FEW_TRAITS))
+    signature = named(long_hash=f"xxhash64({subset})", short_hash=f"hash({subset})", shared="bit_count(chosen)")
+    filed = choices.select("id", "leads", "size", *signature).where(f"shared / size >= {least}")
+    hot, ordinary = Salting(filed, _SUBSET).split(filed)
 
-    holders = filed.selectExpr("signature", "size", "explode(ids) AS similar_id")
-    smallest = _first(holders, places, "signature", "size", "similar_id").select("signature", "similar_id")
-    met = lookup_join(filed, smallest, ["signature"], spread_by=["set_id"])
-    candidates = materialize(met.select("set_id", "similar_id").distinct())
+    # The smallest holders of the few hot subsets go to every task, so that their other holders need not move.
+    other = "size AS other_size", "id AS similar_id"
+    smallest = _first(hot, places, _SUBSET, "size", "id").selectExpr(*_SUBSET, *other)
+    met_in_place = hot.join(F.broadcast(smallest), _SUBSET)
 
-    others = few.selectExpr("explode(ids) AS similar_id", "traits AS other_traits", "size AS other_size")
-    pairs = lookup_join(candidates, others, ["similar_id"], spread_by=["set_id"]).join(few, "set_id")
-    similarity = _similarity("size(array_intersect(traits, other_traits))")
-    return pairs.select("set_id", "similar_id", *named(similarity=similarity)).where("similarity > 0")
+    holders = Window.partitionBy(*_SUBSET)
+    ranked = ordinary.withColumn("place", F.row_number().over(holders.orderBy("size", "id")))
+    others = F.collect_list(F.expr(f"IF(place <= {places:d}, struct({', '.join(other)}), NULL)")).over(holders)
+    gathered = ranked.withColumn("others", others).selectExpr(*filed.columns, "inline(others)")
+
+    met = met_in_place.unionByName(gathered).where("leads AND similar_id != id")
+    return met.select(*named(set_id="id"), "similar_id", *named(similarity=_similarity("shared")))
 
 
 def _matches_with_many(sets: DataFrame, least: str) -> DataFrame:
-    """Every related set and movie that are similar enough, where at least one of the two has many traits."""
+    """Every related set and movie that differ but are similar enough, where at least one has many traits."""
     ordered = _rarest_first(sets.where(f"size / {FEW_TRAITS + 1} >= {least}"))
     # If a trait is the rarest that two sets share, the ``skipped`` ones before it all count against them.
     filed = ordered.selectExpr("*", "posexplode(traits) AS (skipped, trait)")
     larger = filed.where(f"size > {FEW_TRAITS} AND (size - skipped) / size >= {least}")
     smaller = filed.where(f"(size - skipped) / (size + skipped) >= {least}")
 
+    # Sizes fall into bands that double in width. A set visits only the bands in which a match is large enough.
+    bands = f"sequence(int(log2(greatest(floor(size * {least}), 1))), int(log2(size)))"
+    larger = larger.selectExpr("*", f"explode({bands}) AS band")
+    smaller = smaller.selectExpr("*", "int(log2(size)) AS band")
+
     # Each bit in which two sketches differ stands for at least one trait that is not shared.
     unshared = " + ".join(f"bit_count({word} ^ other_{word})" for word in _SKETCH)
     most_shared = f"least(size - skipped, other_size - other_skipped, shiftright(size + other_size - ({unshared}), 1))"
@@ -103,8 +127,7 @@ def _matches_with_many(sets: DataFrame, least: str) -> DataFrame:
                           named_struct('set_id', other_set_id, 'ids', ids))"""
     once = f"inline(IF(shared[0] = trait AND {similarity} >= {least}, {both_ways}, NULL))"
     compared = pairs.withColumn("shared", F.array_intersect("traits", "other_traits"))
-    equal = sets.where(f"size > {FEW_TRAITS}").selectExpr("set_id", "ids", "1D AS similarity")
-    matches = compared.selectExpr(once, f"{similarity} AS similarity").unionByName(equal)
+    matches = compared.selectExpr(once, f"{similarity} AS similarity")
     return matches.selectExpr("set_id", "explode(ids) AS similar_id", "similarity")
 
 
@@ -123,21 +146,22 @@ def _rarest_first(sets: DataFrame) -> DataFrame:
 
 
 def _pairs_per_trait(sets: DataFrame, others: DataFrame) -> DataFrame:
-    """Join on ``trait``. Both sides of a common trait are dealt into blocks, and every two blocks meet on their own."""
-    blocks = f"int(ceil(count(*) / {SETS_PER_BLOCK}))"
-    others = others.withColumnsRenamed({name: f"other_{name}" for name in others.columns if name != "trait"})
-    grid = sets.groupBy("trait").agg(*named(blocks=blocks))
-    grid = materialize(grid.join(others.groupBy("trait").agg(*named(other_blocks=blocks)), "trait"))
+    """Join on ``trait`` and ``band``. Common ones are dealt into blocks, and every two blocks meet on their own."""
+    keys = ["trait", "band"]
+    blocks = f"int(least(ceil(count(*) / {SETS_PER_BLOCK}), {MAX_BLOCKS}))"
+    others = others.withColumnsRenamed({name: f"other_{name}" for name in others.columns if name not in keys})
+    grid = sets.groupBy(*keys).agg(*named(blocks=blocks))
+    grid = materialize(grid.join(others.groupBy(*keys).agg(*named(other_blocks=blocks)), keys))
 
     def dealt(side: DataFrame, own: str, opposite: str) -> DataFrame:
-        return lookup_join(side, grid, ["trait"], spread_by=[f"{own}set_id"]).selectExpr(
+        return lookup_join(side, grid, keys, spread_by=[f"{own}set_id"]).selectExpr(
             *side.columns,
             f"pmod(hash({own}set_id), {own}blocks) AS {own}block",
             f"explode(sequence(0, {opposite}blocks - 1)) AS {opposite}block",
         )
 
     # Spark's size estimates overlook the repeated rows, and would have them broadcast.
-    return dealt(sets, "", "other_").join(dealt(others, "other_", "").hint("merge"), ["trait", "block", "other_block"])
+    return dealt(sets, "", "other_").join(dealt(others, "other_", "").hint("merge"), [*keys, "block", "other_block"])
 
 
 def _unrelated(sets: DataFrame, described: DataFrame, places: int) -> DataFrame:

@@ -88,6 +88,32 @@ def physical_plan(result):
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def bytes_moved(spark, folder, job):
+    """How much Spark shuffles, spills and writes while ``job`` runs, by an event log that is kept in ``folder``."""
+    context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
+    plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "events", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), plain, context.hadoopConfiguration()
+    )
+    log.start()
+    context.listenerBus().waitUntilEmpty()
+    context.addSparkListener(log)
+    try:
+        job()
+        context.listenerBus().waitUntilEmpty()
+    finally:
+        context.removeSparkListener(log)
+        log.stop()
+    events = map(json.loads, (folder / "events").read_bytes().splitlines())
+    return sum(
+        task["Shuffle Write Metrics"]["Shuffle Bytes Written"]
+        + task["Disk Bytes Spilled"]
+        + task["Output Metrics"]["Bytes Written"]
+        for event in events
+        if (task := event.get("Task Metrics"))
+    )
+
+
 @contextmanager
 def settings(spark, values):
     before = {name: spark.conf.get(name) for name in values}

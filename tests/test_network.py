@@ -13,7 +13,7 @@ from reelbook.schemas import MOVIES, STAR_COLUMNS
 from reelbook.sources.dataset import read_table
 from reelbook.sources.warehouse import Warehouse
 from tests.by_hand import items_of
-from tests.support import assert_same_rows, frame, read_records, rows
+from tests.support import assert_same_rows, bytes_moved, frame, read_records, rows, settings
 
 
 def flood_fill(nodes, edges):
@@ -173,3 +173,22 @@ def test_no_match_is_missed_across_sizes_copies_and_blocks(spark, as_if_large, m
     keywords = [random.sample(range(20), random.randint(1, 14)) for _ in range(200)]
     keywords += [*keywords[:6] * 24, range(100, 300), range(150, 310), range(400, 420), [999]]
     assert_lists_equal_those_of_all_pairs(spark, keywords, limit, min_similarity)
+
+
+def test_no_match_is_missed_under_hot_subsets_or_in_enlarged_blocks(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr("reelbook.network.similar.SETS_PER_BLOCK", 4)
+    monkeypatch.setattr("reelbook.network.similar.MAX_BLOCKS", 2)
+    random = Random(3)
+    keywords = [["common", *random.sample(range(25), random.choice([0, 1, 2, 2, 2, 3, 6, 7]))] for _ in range(500)]
+    assert_lists_equal_those_of_all_pairs(spark, keywords, min_similarity=0.3)
+
+
+def test_movies_with_many_candidates_move_little_data(spark, tmp_path):
+    random = Random(4)
+    names = [random.randbytes(12).hex() for _ in range(25)]
+    records = [(movie, "Drama", ",".join(random.sample(names, 5))) for movie in range(2_000)]
+    movies = spark.createDataFrame(records, "id bigint, genres string, keywords string")
+
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        moved = bytes_moved(spark, tmp_path, lambda: similar_movies(movies).collect())
+    assert 0 < moved < 3_500 * len(records)
