@@ -3,8 +3,14 @@
 The model is complement naive Bayes over word counts, which unlike the plain kind does not favour the common genres.
 See Rennie et al., "Tackling the poor assumptions of naive Bayes text classifiers" (2003). It is a table with one weight
 for each word and genre that occur together, and is applied by a join, so it holds any number of either.
+
+A common word has a weight for every genre. The weights are therefore joined to blocks of movies, once for each word
+that a block uses, and the scores are summed where the block lies.
 """
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +18,9 @@ from reelbook.functions.sql import literal, named
 from reelbook.operators.joins import lookup_join
 from reelbook.operators.staging import materialize, measured
 
+# Movies are scored in blocks with about this much overview text.
+BYTES_PER_BLOCK = 4 << 20
+
 _WORDS = f"regexp_extract_all(lower(overview), {literal(r'[\p{L}\p{M}\p{N}]+|\S')}, 0)"
 
 # Logarithms are summed as whole numbers of this unit, so that no prediction depends on the order of a sum.
@@ -25,9 +34,8 @@ def genre_from_overview(movies: DataFrame, *, first_scored_year: int = 2020) ->
     that share a word with it, or else the commonest. Raises ``ValueError`` if there are movies to score but none to
     learn from.
     """
-    described = movies.where("overview != ''").select(
-        "id", "release_year", *named(words=_WORDS, main_genre="nullif(trim(substring_index(genres, ',', 1)), '')")
-    )
+    main_genre = "nullif(trim(substring_index(genres, ',', 1)), '')"
+    described = movies.where("overview != ''").select("id", "release_year", "overview", *named(main_genre=main_genre))
     is_training = f"coalesce(main_genre IS NOT NULL AND release_year < {first_scored_year:d}, false)"
     training, scored = described.where(is_training), described.where(f"NOT {is_training}")
 
@@ -37,21 +45,57 @@ def genre_from_overview(movies: DataFrame, *, first_scored_year: int = 2020) ->
             raise ValueError(f"no movie before {first_scored_year} has both an overview and a genre to learn from")
         return scored.selectExpr("id", "main_genre", "main_genre AS predicted_genre")
 
-    words = scored.selectExpr("id", "size(words) AS length", "explode(words) AS word")
-    evidence = lookup_join(words, _weights(training), ["word"], spread_by=["id"]).groupBy("id", "genre")
-    scores = evidence.agg(*named(score="sum(weight) + max(length * base)"))
-    best = scores.groupBy("id").agg(*named(genre="min_by(genre, struct(-score, genre))"))
+    best = _best_genres(scored, _weights(training))
     predicted = F.coalesce("genre", F.lit(commonest.main_genre)).alias("predicted_genre")
     return scored.join(best, "id", "left").select("id", "main_genre", predicted)
 
 
+def _best_genres(scored: DataFrame, weights: DataFrame) -> DataFrame:
+    """``(id, genre)`` for the movies that share a word with any genre. Of genres that tie, the first by name wins."""
+
+    def choose(texts: pa.Table, model: pa.Table) -> pa.Table:
+        if not model.num_rows:
+            return pa.table({"id": texts["id"][:0], "genre": model["genre"]})
+        texts = texts.filter(pc.greater(pc.list_value_length(texts["words"]), 0)).sort_by("id")
+        words = pc.list_flatten(texts["words"]).combine_chunks().dictionary_encode()
+        uses = words.indices.to_numpy().astype(np.intp)
+        lengths = pc.list_value_length(texts["words"]).to_numpy().astype(np.int64)
+        starts = np.cumsum(lengths) - lengths
+        # Rows with the same id are scored together.
+        _, firsts = np.unique(texts["id"].to_numpy(), return_index=True)
+
+        model = model.sort_by("genre")
+        slots = pc.index_in(model["word"], words.dictionary).to_numpy()
+        gains, bases = model["weight"].to_numpy(), model["base"].to_numpy()
+        ends = pc.run_end_encode(model["genre"].combine_chunks()).run_ends.to_pylist()
+
+        unrelated = np.iinfo(np.int64).min
+        best, winner = np.full(len(firsts), unrelated), np.zeros(len(firsts), np.int64)
+        for start, end in zip([0, *ends], ends):
+            known, gain = np.zeros(len(words.dictionary), bool), np.zeros(len(words.dictionary), np.int64)
+            known[slots[start:end]], gain[slots[start:end]] = True, gains[start:end]
+            base = np.where(np.logical_or.reduceat(known[uses], starts), lengths * bases[start], unrelated)
+            score = np.maximum.reduceat(base, firsts) + np.add.reduceat(gain[uses], starts[firsts])
+            winner[score > best] = start
+            best = np.maximum(best, score)
+        return pa.table({"id": texts["id"].take(firsts), "genre": model["genre"].take(winner)}).filter(best > unrelated)
+
+    scored = scored.where("id IS NOT NULL")
+    text_bytes = scored.selectExpr("coalesce(sum(octet_length(overview)), 0)").first()[0]
+    block = f"pmod(xxhash64(id), {text_bytes // BYTES_PER_BLOCK + 1}) AS block"
+    blocks = scored.selectExpr(block, "id", f"{_WORDS} AS words").groupBy("block")
+    wanted = scored.selectExpr(block, f"explode({_WORDS}) AS word").distinct()
+    models = wanted.join(weights, "word").select("block", *weights.columns).groupBy("block")
+    return blocks.cogroup(models).applyInArrow(choose, f"id {dict(scored.dtypes)['id']}, genre string")
+
+
 def _weights(training: DataFrame) -> DataFrame:
     """A word speaks for a genre by minus the logarithm of its smoothed share among all other genres.
 
     Apart from a term that is the same for all genres, that is the genre's ``base``, plus a ``weight`` which is zero
     unless the genre has the word.
     """
-    uses = training.selectExpr("main_genre AS genre", "explode(words) AS word")
+    uses = training.selectExpr("main_genre AS genre", f"explode({_WORDS}) AS word")
     counts = materialize(uses.groupBy("genre", "word").count())
     words = measured(counts.groupBy("word").agg(*named(of_word="sum(count)")))
     genres = measured(counts.groupBy("genre").agg(*named(of_genre="sum(count)")))

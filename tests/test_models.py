@@ -1,8 +1,9 @@
 """The models are judged on the recent movies, which they never see in training."""
 
 import os
-from collections import Counter
+from collections import Counter, defaultdict
 from pathlib import Path
+from random import Random
 
 import numpy as np
 import pytest
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from reelbook.models import finance, genre, queries
 from reelbook.sources.dataset import read_table
-from tests.support import frame, read_records, rows
+from tests.support import bytes_moved, frame, read_records, rows, settings
 
 
 @pytest.fixture(params=["sf0.01", "sf0.1"])
@@ -101,6 +102,43 @@ def test_no_genre_and_no_word_is_too_rare_to_be_learned(spark):
     assert genre.genre_from_overview(movies).where("predicted_genre = main_genre").count() == 60_000
 
 
+def test_words_of_every_genre_do_not_multiply_the_data_moved(spark, tmp_path):
+    texts = "'Genre ' || id % 100 AS genres", "'The tale of a word' || id % 100 AS overview"
+    movies = spark.range(6_000).selectExpr("id", "2019 + id DIV 1000 AS release_year", *texts)
+
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        moved = bytes_moved(spark, tmp_path, lambda: genre.genre_from_overview(movies).collect())
+    assert 0 < moved < 200 * 6_000
+
+
+@pytest.mark.parametrize("bytes_per_block", [10, 1_000, 1_000_000])
+def test_genres_are_those_of_the_plain_model_in_blocks_of_any_size(spark, monkeypatch, bytes_per_block):
+    monkeypatch.setattr(genre, "BYTES_PER_BLOCK", bytes_per_block)
+    random = Random(5)
+    texts = [" ".join(f"w{random.randrange(90)}" for _ in range(random.randint(1, 7))) for _ in range(200)]
+    training = [(f"Genre {n % 7}", text) for n, text in enumerate(texts[:50])] + [("Épopée", "tie"), ("Zoo", "tie")]
+    scored = [*texts[50:], "tie", "unheard", " "]
+
+    counts = defaultdict(Counter)
+    for name, text in training:
+        counts[name].update(text.split())
+    smoothed = Counter({word: n + 1 for word, n in sum(counts.values(), Counter()).items()})
+
+    def predict(words):
+        def score(name):
+            own = counts[name]
+            gains = (np.log(smoothed[word] / (smoothed[word] - own[word])) for word in words if word in own)
+            return sum(gains) + len(words) * np.log(1 - own.total() / smoothed.total())
+
+        return max(sorted(name for name in counts if counts[name].keys() & words), key=score, default="Genre 0")
+
+    records = [(-1 - n, 2000, *movie) for n, movie in enumerate(training)]
+    records += [(n, 2021, None, text) for n, text in enumerate(scored)]
+    movies = spark.createDataFrame(records, "id bigint, release_year int, genres string, overview string")
+    found = rows(genre.genre_from_overview(movies), "id", "predicted_genre")
+    assert sorted(found) == [(n, predict(text.split())) for n, text in enumerate(scored)]
+
+
 def test_a_fit_that_has_not_converged_is_an_error(spark, sample_dir, monkeypatch):
     monkeypatch.setattr(finance, "MAX_ITERATIONS", 2)
     with pytest.raises(ArithmeticError, match="not converged"):
