upsert_latest_movies: shuffle the stored movies once, not twice

Symptom: Merging a delivery shuffled about five times the size of its input.
Evidence: On 0.065 GB, the 45-column rows were shuffled by movie_id to meet the arrivals (157 MB) and again by year to be written (167 MB), out of 337 MB in all.
Fix: Match the arrivals with the stored keys alone, send the changes to the task that writes each movie, and merge there. Tasks are cut evenly from row counts per year, and no table is forced into a broadcast. A delivery that scatters movies over many other years still takes the second shuffle, to keep the files few.
Effect: at 1 GB of input CPU 554 -> 634 s, shuffle 3.48 -> 1.86 GB, spill 0.00 -> 0.00 GB, read 0.95 -> 1.04 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 386 -> 176 MB; at 6 GB of input CPU 1886 -> 1921 s, shuffle 20.91 -> 11.21 GB, spill 0.00 -> 0.00 GB, read 5.66 -> 6.18 GB, longest task 13 -> 16 s, peak JVM execution memory of a task 386 -> 386 MB; with hot keys, at 1 GB of input CPU 635 -> 572 s, shuffle 3.46 -> 1.85 GB, spill 0.00 -> 0.00 GB, read 0.94 -> 1.03 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 386 -> 176 MB.

@@ -86,9 +86,12 @@ class WarehouseTable:
         self.commit(staged, marks)
         return self._scan([staged.load], self._audit_columns(rows))
 
-    def replace(self, rows: DataFrame) -> DataFrame:
-        """Rewrite the table in one commit and return it as stored. Rows keep their id, or get one if they have none."""
-        staged = self._write(rows, partitioned=True)
+    def replace(self, rows: DataFrame, *, rebalance: bool = True) -> DataFrame:
+        """Rewrite the table in one commit and return it as stored. Rows keep their id, or get one if they have none.
+
+        Turn ``rebalance`` off for rows that are already in even partitions, each with those of few folders.
+        """
+        staged = self._write(rows, partitioned=True, rebalance=rebalance)
         self.storage.commit([staged.load], ddl(self.schema), {_LAST_ID: staged.last_id})
         return self.read(**self._audit_columns(rows))
 
@@ -105,10 +108,12 @@ class WarehouseTable:
         """Merge the loads of frequent small appends, sorted by ``movie_id`` so that a lookup skips most of them."""
         self.storage.fold(lambda rows: rows.orderBy("movie_id", "id"))
 
-    def _write(self, rows: DataFrame, partitioned: bool) -> StagedRows:
+    def _write(self, rows: DataFrame, partitioned: bool, rebalance: bool = True) -> StagedRows:
         column, folder = self._layout.column, self._layout.folder_column
-        # Rebalancing, unlike repartitioning, splits a hot year or key over many tasks and merges the small ones.
-        arranged = conform(rows, self.schema).hint("rebalance", column)
+        arranged = conform(rows, self.schema)
+        if rebalance:
+            # Rebalancing, unlike repartitioning, splits a hot year or key over many tasks and merges the small ones.
+            arranged = arranged.hint("rebalance", column)
         order = [column, "movie_id"]
         if partitioned:
             arranged = arranged.withColumn(folder, F.expr(f"IF({self._layout.own_folder}, {column}, NULL)"))
