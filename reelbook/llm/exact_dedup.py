@@ -27,6 +27,9 @@ DIGESTS_PER_BUCKET = 500_000
 _DIGEST = "unhex(sha2(normalised, 256))"
 _FILTERS = "bucket bigint, buckets bigint, seed bigint, segment_length bigint, slots binary"
 
+# Joins over all rows use this much of a digest. After a chance match, the whole digest and the bytes still decide.
+_PREFIX = "substring(digest, 1, 8)"
+
 
 class Snapshot:
     """The stored index of one batch: its distinct digests with their numbers of rows, and the filters over them."""
@@ -88,12 +91,14 @@ def find_copies(
         shared.append(batch.digests.where("count > 1").select("digest"))
         shared += [snapshot.digests.select("digest").join(snapshot.screen(batch), "digest") for snapshot in seen]
         seen.append(batch)
-    suspects = materialize(reduce(DataFrame.union, shared).distinct())
+    suspects = materialize(_with_prefix(reduce(DataFrame.union, shared)).select("prefix").distinct())
+    digested = _with_prefix(digested)
     if earlier:
         # Rows of earlier snapshots are known by their digests only, so all texts are digested again.
-        texts = _by_digest(_normalised(corpus), suspects, "left_semi", probe=digested)
+        texts = _by_digest(_with_prefix(_normalised(corpus)), suspects, "left_semi", probe=digested).drop("prefix")
     else:
-        texts = _normalised(documents_named(corpus, materialize(_by_digest(digested, suspects, "left_semi"))))
+        names = materialize(_by_digest(digested.drop("digest"), suspects, "left_semi"))
+        texts = _normalised(documents_named(corpus, names))
     compared = _compare_bytes(digested, texts)
     keep_id = "IF(group_size IS NULL, doc_id, keep_id)"
     return compared.select(
@@ -128,8 +133,14 @@ def _normalised(documents: DataFrame) -> DataFrame:
     return texts.withColumn("digest", F.expr(_DIGEST))
 
 
-def _by_digest(rows: DataFrame, lookup: DataFrame, how: str, probe: DataFrame | None = None) -> DataFrame:
-    return lookup_join(rows, lookup, ["digest"], how, spread_by=["doc_id"], probe=probe)
+def _with_prefix(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("prefix", F.expr(_PREFIX))
+
+
+def _by_digest(
+    rows: DataFrame, lookup: DataFrame, how: str, probe: DataFrame | None = None, on: str = "prefix"
+) -> DataFrame:
+    return lookup_join(rows, lookup, [on], how, spread_by=["doc_id"], probe=probe)
 
 
 def _compare_bytes(digested: DataFrame, suspects: DataFrame) -> DataFrame:
@@ -140,7 +151,9 @@ def _compare_bytes(digested: DataFrame, suspects: DataFrame) -> DataFrame:
     """
     groups = suspects.groupBy("digest", "normalised").agg(*named(keep_id="max(doc_id)", group_size="count(*)"))
     without_texts = materialize(groups.drop("normalised"))
-    if without_texts.groupBy("digest").count().where("count > 1").isEmpty():
-        return _by_digest(digested, without_texts, "left")
+    shortened = materialize(_with_prefix(without_texts).drop("digest"))
+    for column, lookup in (("prefix", shortened), ("digest", without_texts)):
+        if lookup.groupBy(column).count().where("count > 1").isEmpty():
+            return _by_digest(digested, lookup, "left", on=column)
     spellings = suspects.drop("doc_id").distinct().join(groups, ["digest", "normalised"]).drop("normalised")
     return lookup_join(digested, materialize(spellings), ["digest", "text_hash"], "left", spread_by=["doc_id"])

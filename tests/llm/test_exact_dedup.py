@@ -7,7 +7,7 @@ from reelbook.llm.exact_dedup import Snapshot, digest_documents, drop_exact_dupl
 from reelbook.llm.fuse_filter import FuseFilter
 from reelbook.llm.plain_sql import EXACT_COPIES
 from tests.llm.corpus import run_sql
-from tests.support import assert_same_rows, rows
+from tests.support import assert_same_rows, bytes_moved, rows, settings
 
 
 @pytest.mark.parametrize("size", [0, 1, 2, 3, 10, 1_000, 100_000])
@@ -34,6 +34,24 @@ def test_bytes_decide_where_digests_collide(spark, awkward_corpus, monkeypatch):
     assert_same_rows(rows(found, "doc_id", "keep_id", "group_size", "kept"), expected)
 
 
+def test_digests_that_only_begin_alike_stay_apart(spark, as_if_large_corpus, monkeypatch):
+    monkeypatch.setattr(exact_dedup, "_PREFIX", "substring(digest, 1, 0)")
+    records = [(1, "a"), (2, "A"), (2, "a"), (2, "a"), (1, "b"), (None, "c"), (None, "d"), (3, None), (4, "")]
+    found = exact_duplicates(spark.createDataFrame(records, "doc_id bigint, text string"))
+
+    expected = [(1, 2, 4), *[(2, 2, 4)] * 3, (1, 1, 1), *[(None, None, 1)] * 2, (3, 4, 2), (4, 4, 2)]
+    assert_same_rows(rows(found, "doc_id", "keep_id", "group_size"), expected)
+
+
+def test_picking_the_suspects_moves_less_than_a_digest_for_each_row(spark, tmp_path):
+    documents = spark.range(20_000).selectExpr("id AS doc_id", "'text ' || id % 19990 AS text")
+    digested = digest_documents(documents)
+    batch = Snapshot.take(digested, f"{tmp_path}/batch")
+
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert bytes_moved(spark, tmp_path, lambda: find_copies(documents, digested, [batch])) < 32 * 20_000
+
+
 @pytest.mark.parametrize(("stored", "incoming"), [(3_000, 300), (300, 3_000)])
 def test_a_later_batch_is_screened_against_a_stored_snapshot(spark, tmp_path, monkeypatch, stored, incoming):
     monkeypatch.setattr(exact_dedup, "DIGESTS_PER_BUCKET", 250)
